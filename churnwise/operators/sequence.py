@@ -117,3 +117,31 @@ def _neutral(df: DataFrame, name: str) -> Column:
 def day_chunk(c: str) -> Column:
     """Days since 1970 of a time: the default chunk of an event log."""
     return F.datediff(F.to_date(F.col(c)), F.lit("1970-01-01").cast("date"))
+
+
+def running_max_before(
+    df: DataFrame, key: str, order: str, value: str, out: str, chunks: int = 4096
+) -> DataFrame:
+    """The greatest ``value`` among earlier rows of the same key (``order`` ascending, unique).
+
+    ``order`` is numeric.  Its range is cut into at most ``chunks`` equal
+    slices: a window over (key, slice) gives the running maximum inside the
+    slice, and a window over the per-slice maxima of each key (at most
+    ``chunks`` rows per key) gives the maximum of all earlier slices.  NULL
+    keys are not grouped (the key must be non-NULL).
+    """
+    bounds = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
+    lo, hi = bounds["lo"], bounds["hi"]
+    if lo is None:
+        return df.withColumn(out, F.lit(None).cast(df.schema[value].dataType))
+    width = max(1, -(-(hi - lo + 1) // chunks))
+    sliced = df.withColumn(_CHUNK, F.floor((F.col(order) - F.lit(lo)) / F.lit(width)))
+    w = Window.partitionBy(key, _CHUNK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = sliced.withColumn("_seq_local", F.max(value).over(w))
+    per_slice = sliced.groupBy(key, _CHUNK).agg(F.max(value).alias("_seq_max"))
+    ws = Window.partitionBy(key).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    per_slice = per_slice.select(key, _CHUNK, F.max("_seq_max").over(ws).alias("_seq_before"))
+    joined = local.join(per_slice, [key, _CHUNK], "inner")
+    return joined.withColumn(out, F.greatest("_seq_local", "_seq_before")).drop(
+        _CHUNK, "_seq_local", "_seq_before"
+    )
