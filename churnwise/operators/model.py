@@ -11,6 +11,7 @@ ones included.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
@@ -113,24 +114,28 @@ def _assemble(df: DataFrame, used: list[str]) -> DataFrame:
 
 
 def out_of_fold_scores(
-    data: DataFrame, k: int = 10, max_iter: int = 25, tol: float = 1e-8
+    data: DataFrame, k: int = 10, max_iter: int = 25, tol: float = 1e-8, parallelism: int = 4
 ) -> tuple[DataFrame, list[FoldModel]]:
     """Score every row with the model fitted on the other folds.
 
     ``data`` is the model matrix with a ``fold`` column; it should be
     persisted or written, as each fit scans it.  Rows with a NULL predictor
     are neither used for training nor scored (their scores stay NULL).
+    The k fits are independent, so up to ``parallelism`` of them are
+    submitted at once and their Spark jobs share the cluster.  The solver
+    stops after ``max_iter`` iterations or when coefficients move less
+    than ``tol``.
     """
-    models: list[FoldModel] = []
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, k))) as pool:
+        fitted = list(pool.map(lambda i: _fit_fold(data, i, max_iter, tol), range(k)))
+    models: list[FoldModel] = [fm for fm in fitted if fm is not None]
     parts = []
     keep = ["user_id", "start_date", "fold", "churn"]
-    for i in range(k):
-        fm = _fit_fold(data, i, max_iter, tol)
+    for i, fm in enumerate(fitted):
         test = data.filter(F.col("fold") == i)
         if fm is None:
             parts.append(test.select(*keep, F.lit(None).cast("double").alias("prob_1")))
             continue
-        models.append(fm)
         scored = fm.model.transform(_assemble(test.filter(F.col("complete") == 1), fm.predictors))
         parts.append(scored.select(*keep, "prob_1"))
         parts.append(test.filter(F.col("complete") != 1).select(*keep, F.lit(None).cast("double").alias("prob_1")))

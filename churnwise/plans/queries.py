@@ -52,7 +52,7 @@ def mobile_boundary_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mobile_periods(spark: SparkSession, root: str) -> DataFrame:
-    return P.mobile_periods(workspace(spark, root).sources.mobile_log)
+    return workspace(spark, root).mobile_periods
 
 
 def mobile_open_periods(spark: SparkSession, root: str) -> DataFrame:
@@ -85,13 +85,8 @@ def web_legacy_periods(spark: SparkSession, root: str) -> DataFrame:
     return P.web_legacy_periods(workspace(spark, root).sources.legacy_log)
 
 
-def _web(ws: Workspace) -> DataFrame:
-    s = ws.sources
-    return P.web_periods(P.web_legacy_periods(s.legacy_log), P.web_payload_periods(s.payload_log))
-
-
 def web_periods(spark: SparkSession, root: str) -> DataFrame:
-    return _web(workspace(spark, root))
+    return workspace(spark, root).web_periods
 
 
 def web_period_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -112,7 +107,7 @@ def period_duration_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cancel_lead_days(spark: SparkSession, root: str) -> DataFrame:
-    return D.cancel_lead_days(_web(workspace(spark, root)))
+    return D.cancel_lead_days(workspace(spark, root).web_periods)
 
 
 def resubscription_gaps(spark: SparkSession, root: str) -> DataFrame:

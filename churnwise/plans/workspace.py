@@ -58,11 +58,23 @@ class Workspace:
     # -- stage 1: periods -------------------------------------------------
 
     @property
-    def periods(self) -> DataFrame:
+    def mobile_periods(self) -> DataFrame:
+        return self._stage("mobile_periods", lambda: P.mobile_periods(self.sources.mobile_log, self.cfg))
+
+    @property
+    def web_periods(self) -> DataFrame:
         s, cfg = self.sources, self.cfg
+        return self._stage(
+            "web_periods",
+            lambda: P.web_periods(P.web_legacy_periods(s.legacy_log, cfg), P.web_payload_periods(s.payload_log, cfg), cfg),
+        )
+
+    @property
+    def periods(self) -> DataFrame:
+        """The period table, assembled from the written mobile and web period tables."""
         return self._stage(
             "subscription_periods",
-            lambda: P.periods_from_logs(s.mobile_log, s.payload_log, s.legacy_log, s.plans, cfg),
+            lambda: P.subscription_periods(self.mobile_periods, self.web_periods, self.sources.plans, self.cfg),
         )
 
     # -- stage 2: cohort and activity ---------------------------------------
