@@ -54,14 +54,12 @@ def ordered_neighbours(
     sources = sorted(set(lag.values()) | set(lead.values()))
     # Keys are made NULL-free (flag plus value) so that the join back is a
     # plain equi-join on the columns the data is already partitioned by.
-    key_cols = []
-    keyed = df
+    key_cols: list[str] = []
+    key_exprs = []
     for i, k in enumerate(key):
-        keyed = keyed.withColumn(f"_seq_k{i}n", F.col(k).isNull()).withColumn(
-            f"_seq_k{i}v", F.coalesce(F.col(k), _neutral(df, k))
-        )
+        key_exprs += [F.col(k).isNull().alias(f"_seq_k{i}n"), F.coalesce(F.col(k), _neutral(df, k)).alias(f"_seq_k{i}v")]
         key_cols += [f"_seq_k{i}n", f"_seq_k{i}v"]
-    keyed = keyed.withColumn(_CHUNK, chunk)
+    keyed = df.select("*", *key_exprs, chunk.alias(_CHUNK))
 
     part = [*key_cols, _CHUNK]
     w = Window.partitionBy(*part).orderBy(*order)
@@ -91,14 +89,15 @@ def ordered_neighbours(
     joined = local.join(chunks, on=[*key_cols, _CHUNK], how="inner")
     is_first = F.col(_POS) == 1
     is_last = F.col(_POS) == F.col("_seq_n")
-    out = joined
-    for name, src in lag.items():
-        out = out.withColumn(name, F.when(is_first, F.col("_seq_prev")[src]).otherwise(F.col(f"_seq_lag_{name}")))
-    for name, src in lead.items():
-        out = out.withColumn(name, F.when(is_last, F.col("_seq_next")[src]).otherwise(F.col(f"_seq_lead_{name}")))
+    outputs = [
+        *[F.when(is_first, F.col("_seq_prev")[src]).otherwise(F.col(f"_seq_lag_{name}")).alias(name)
+          for name, src in lag.items()],
+        *[F.when(is_last, F.col("_seq_next")[src]).otherwise(F.col(f"_seq_lead_{name}")).alias(name)
+          for name, src in lead.items()],
+    ]
     if position:
-        out = out.withColumn(position, (F.col("_seq_off") + F.col(_POS)).cast("bigint"))
-    return out.select(*df.columns, *lag.keys(), *lead.keys(), *([position] if position else []))
+        outputs.append((F.col("_seq_off") + F.col(_POS)).cast("bigint").alias(position))
+    return joined.select(*df.columns, *outputs)
 
 
 def _neutral(df: DataFrame, name: str) -> Column:
