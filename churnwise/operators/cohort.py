@@ -313,3 +313,36 @@ FROM (SELECT CAST(range AS DATE) AS day FROM range(DATE '2016-01-01', DATE '2016
 LEFT JOIN subscription_periods p
   ON {local_day('p.start_date')} < d.day AND {local_day('p.end_date')} >= d.day
 GROUP BY d.day""")
+
+
+TENURE_EDGES = (30, 90, 180, 365)
+
+
+def churn_by_tenure(cohort: DataFrame, edges: tuple[int, ...] = TENURE_EDGES) -> DataFrame:
+    """Churn rate of the cohort by tenure band (days of the running period) and prior periods.
+
+    Bands are right-closed ('0-30', '30-90', ... , '365-inf'); prior periods
+    are '0', '1' or '2+'.  Reads the label against tenure without a model.
+    """
+    days = F.col("sub_days")
+    band = F.when(days.isNull(), F.lit("unknown"))
+    lower = 0
+    for edge in edges:
+        band = band.when(days <= edge, F.lit(f"{lower}-{edge}"))
+        lower = edge
+    band = band.otherwise(F.lit(f"{lower}-inf"))
+    prior = F.when(F.col("prev_sub") >= 2, F.lit("2+")).otherwise(F.col("prev_sub").cast("string"))
+    return (
+        cohort.groupBy(band.alias("tenure_band"), prior.alias("prior_periods"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("churn") == 1).alias("churned"))
+        .withColumn("churn_rate", F.col("churned") / F.col("rows"))
+    )
+
+
+CHURN_BY_TENURE_SQL = with_parts(*_P, *_C, _COHORT, final="""
+SELECT CASE WHEN sub_days IS NULL THEN 'unknown' WHEN sub_days <= 30 THEN '0-30' WHEN sub_days <= 90 THEN '30-90'
+            WHEN sub_days <= 180 THEN '90-180' WHEN sub_days <= 365 THEN '180-365' ELSE '365-inf' END AS tenure_band,
+  CASE WHEN prev_sub >= 2 THEN '2+' ELSE CAST(prev_sub AS VARCHAR) END AS prior_periods,
+  count(*) AS rows, count(*) FILTER (WHERE churn = 1) AS churned,
+  (count(*) FILTER (WHERE churn = 1)) / count(*) AS churn_rate
+FROM labelled_cohort GROUP BY ALL""")

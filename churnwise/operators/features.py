@@ -107,6 +107,46 @@ def category_levels(features: DataFrame) -> DataFrame:
     )
 
 
+def index_categories(features: DataFrame) -> DataFrame:
+    """Add ``gender_index``, ``age_index`` and ``country_index`` (baseline 0, then byte order).
+
+    The level lists are read from :func:`category_levels`; they hold one row
+    per distinct category value, so they are small enough to build Spark ML
+    indexers from.
+    """
+    from pyspark.ml.feature import StringIndexerModel
+
+    levels = category_levels(features).collect()
+    out = features
+    source = {"gender": "gender", "age": "age", "country": "last_country"}
+    for attr, _ in CATEGORIES:
+        labels = [r.value for r in sorted((r for r in levels if r.attribute == attr), key=lambda r: r.level)]
+        indexer = StringIndexerModel.from_labels(
+            labels, inputCol=source[attr], outputCol=f"{attr}_index", handleInvalid="keep"
+        )
+        out = indexer.transform(out)
+    return out
+
+
+def coverage(features: DataFrame) -> DataFrame:
+    """Per channel: cohort rows with any long-window viewing, short-window viewing and engagement.
+
+    Watches how sparse the behaviour features are from run to run.
+    """
+    any_eng = F.greatest(*[F.col(f) > 0 for f in ENGAGEMENT_FEATURES])
+    agg = features.groupBy("sub_method").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("visit_freq") > 0).alias("with_viewing_long"),
+        F.count_if(F.col("visit_freq" + SHORT) > 0).alias("with_viewing_short"),
+        F.count_if(any_eng).alias("with_engagement"),
+    )
+    return agg.select(
+        "*",
+        *[(F.col(c) / F.col("rows")).alias(c.replace("with_", "share_"))
+          for c in ("with_viewing_long", "with_viewing_short", "with_engagement")],
+    )
+
+
 def feature_means_by_label(matrix: DataFrame) -> DataFrame:
     """Mean, rows and NULL count of every predictor, for churners and stayers.
 
@@ -182,3 +222,13 @@ FEATURE_MEANS_BY_LABEL_SQL = with_parts(*FEATURE_PARTS, _MATRIX, final="\nUNION
     f"AS nulls FROM model_matrix GROUP BY churn"
     for p in PREDICTORS
 ))
+
+COHORT_FEATURE_COVERAGE_SQL = with_parts(*FEATURE_PARTS, final=f"""
+SELECT sub_method, count(*) AS rows,
+  count(*) FILTER (WHERE visit_freq > 0) AS with_viewing_long,
+  count(*) FILTER (WHERE visit_freq_7daysbefore > 0) AS with_viewing_short,
+  count(*) FILTER (WHERE {" OR ".join(f"{f} > 0" for f in ENGAGEMENT_FEATURES)}) AS with_engagement,
+  (count(*) FILTER (WHERE visit_freq > 0)) / count(*) AS share_viewing_long,
+  (count(*) FILTER (WHERE visit_freq_7daysbefore > 0)) / count(*) AS share_viewing_short,
+  (count(*) FILTER (WHERE {" OR ".join(f"{f} > 0" for f in ENGAGEMENT_FEATURES)})) / count(*) AS share_engagement
+FROM feature_table GROUP BY sub_method""")

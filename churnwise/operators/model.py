@@ -217,6 +217,26 @@ def classification_metrics(confusion: DataFrame) -> DataFrame:
     return _metrics(_cells(confusion)).select("accuracy", "recall", "precision", "f1")
 
 
+def score_calibration(scores: DataFrame, bands: int = 10) -> DataFrame:
+    """Scored rows in equal-width score bands with their mean score and observed churn rate.
+
+    Band b holds scores in [b/bands, (b+1)/bands); a score of 1 falls in the
+    top band.  Rows without a score are left out.
+    """
+    p = F.col("prob_1")
+    band = F.least(F.floor(p * bands), F.lit(bands - 1)).cast("int")
+    return (
+        scores.filter(p.isNotNull())
+        .groupBy(band.alias("band"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.avg(p).alias("mean_score"),
+            F.count_if(F.col("churn") == 1).alias("churned"),
+        )
+        .withColumn("churn_rate", F.col("churned") / F.col("rows"))
+    )
+
+
 def churn_report(classified: DataFrame) -> DataFrame:
     """One row: rows, prevalence, the four confusion counts and the four metrics.
 

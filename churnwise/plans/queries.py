@@ -182,6 +182,10 @@ def overlapping_active_periods(spark: SparkSession, root: str) -> DataFrame:
     return C.overlapping_active_periods(workspace(spark, root).periods)
 
 
+def churn_by_tenure(spark: SparkSession, root: str) -> DataFrame:
+    return C.churn_by_tenure(workspace(spark, root).cohort)
+
+
 def active_subscribers_daily(spark: SparkSession, root: str) -> DataFrame:
     return C.active_subscribers_daily(workspace(spark, root).periods, dt.date(2016, 1, 1), dt.date(2016, 7, 31))
 
@@ -288,6 +292,10 @@ def category_levels(spark: SparkSession, root: str) -> DataFrame:
     return FT.category_levels(workspace(spark, root).features)
 
 
+def cohort_feature_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return FT.coverage(workspace(spark, root).features)
+
+
 def model_matrix(spark: SparkSession, root: str) -> DataFrame:
     return FT.model_matrix(workspace(spark, root).features)
 
@@ -324,6 +332,10 @@ def classification_metrics(spark: SparkSession, root: str) -> DataFrame:
     return M.classification_metrics(M.confusion_matrix(workspace(spark, root).classified))
 
 
+def score_calibration(spark: SparkSession, root: str) -> DataFrame:
+    return M.score_calibration(workspace(spark, root).scores)
+
+
 def churn_report(spark: SparkSession, root: str) -> DataFrame:
     return workspace(spark, root).report
 
