@@ -14,7 +14,9 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -87,8 +89,9 @@ class FoldModel:
 
 def _fit_fold(data: DataFrame, fold: int, max_iter: int, tol: float) -> FoldModel | None:
     train = data.filter((F.col("fold") != fold) & (F.col("complete") == 1))
-    # Predictors constant in the training rows carry no information and
-    # would make the normal equations singular; they get no coefficient.
+    # Predictors constant in the training rows, or aliased with earlier
+    # ones, carry no information and would make the normal equations
+    # singular; they get no coefficient.
     stats = train.agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.min(p).alias(f"lo{i}") for i, p in enumerate(PREDICTORS)],
@@ -97,7 +100,8 @@ def _fit_fold(data: DataFrame, fold: int, max_iter: int, tol: float) -> FoldMode
     rows = stats["_rows"]
     if not rows:
         return None
-    used = [p for i, p in enumerate(PREDICTORS) if stats[f"lo{i}"] != stats[f"hi{i}"]]
+    varying = [p for i, p in enumerate(PREDICTORS) if stats[f"lo{i}"] != stats[f"hi{i}"]]
+    used = _independent_predictors(train, varying)
     if not used:
         return None
     dropped = [p for p in PREDICTORS if p not in used]
@@ -109,6 +113,30 @@ def _fit_fold(data: DataFrame, fold: int, max_iter: int, tol: float) -> FoldMode
     return FoldModel(fold, rows, used, dropped, glm.fit(assembled))
 
 
+def _independent_predictors(train: DataFrame, candidates: list[str], tol: float = 1e-7) -> list[str]:
+    """Keep predictors, in order, that are not linear combinations of those kept before.
+
+    Aliased predictors leave the fitted probabilities unchanged but make the
+    normal equations singular.  The correlation matrix of the training rows
+    is one distributed pass (Spark ML); the greedy test on it is a small
+    matrix on the driver (one row and column per predictor).
+    """
+    if len(candidates) <= 1:
+        return list(candidates)
+    matrix = Correlation.corr(_assemble(train, candidates), "features").first()[0].toArray()
+    kept: list[int] = []
+    for j in range(len(candidates)):
+        if not kept:
+            kept.append(j)
+            continue
+        c_kk = matrix[np.ix_(kept, kept)]
+        c_kj = matrix[kept, j]
+        residual = matrix[j, j] - c_kj @ np.linalg.solve(c_kk, c_kj)
+        if residual > tol:
+            kept.append(j)
+    return [candidates[j] for j in kept]
+
+
 def _assemble(df: DataFrame, used: list[str]) -> DataFrame:
     return VectorAssembler(inputCols=used, outputCol="features").transform(df)
 
