@@ -142,7 +142,7 @@ def _assemble(df: DataFrame, used: list[str]) -> DataFrame:
 
 
 def out_of_fold_scores(
-    data: DataFrame, k: int = 10, max_iter: int = 25, tol: float = 1e-8, parallelism: int = 4
+    data: DataFrame, k: int = 10, max_iter: int = 25, tol: float = 1e-8, parallelism: int = 10
 ) -> tuple[DataFrame, list[FoldModel]]:
     """Score every row with the model fitted on the other folds.
 
