@@ -89,6 +89,27 @@ def resubscription_gaps(periods: DataFrame, cfg: RetentionConfig = DEFAULT) -> D
     return pairs.select("user_id", "rank", "next_sub_method", gap.alias("gap_days"))
 
 
+def reactivation_rates(periods: DataFrame, horizons: tuple[int, ...] = (30, 90, 180),
+                       cfg: RetentionConfig = DEFAULT) -> DataFrame:
+    """Per channel: periods with an end, and how many of their users start the next period soon after.
+
+    The next period is the user's next by rank (an equi-join on rank + 1);
+    ``returned_N`` counts periods whose next period starts at most N local
+    days after this one ends (overlaps count as returned).
+    """
+    cur = periods.filter(F.col("end_date").isNotNull()).select(
+        "user_id", "sub_method", "end_date", (F.col("rank") + 1).alias("_next_rank")
+    )
+    nxt = periods.select("user_id", F.col("rank").alias("_next_rank"), F.col("start_date").alias("_next_start"))
+    pairs = null_safe_join(cur, nxt, ["user_id", "_next_rank"], "left")
+    gap = days_between(local_date("end_date", cfg.offset_hours), local_date("_next_start", cfg.offset_hours))
+    agg = pairs.groupBy("sub_method").agg(
+        F.count(F.lit(1)).alias("periods"),
+        *[F.count_if(gap <= h).alias(f"returned_{h}") for h in horizons],
+    )
+    return agg.select("*", *[(F.col(f"returned_{h}") / F.col("periods")).alias(f"rate_{h}") for h in horizons])
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the tests
 # --------------------------------------------------------------------------
@@ -130,3 +151,16 @@ SELECT a.user_id, a.rank, b.sub_method AS next_sub_method,
   CAST({local_day('b.start_date')} - {local_day('a.end_date')} AS BIGINT) AS gap_days
 FROM subscription_periods a JOIN subscription_periods b
   ON a.user_id IS NOT DISTINCT FROM b.user_id AND b.rank = a.rank + 1""")
+
+REACTIVATION_RATES_SQL = with_parts(*PERIOD_PARTS, final=f"""
+SELECT sub_method, count(*) AS periods,
+  count(*) FILTER (WHERE gap <= 30) AS returned_30, count(*) FILTER (WHERE gap <= 90) AS returned_90,
+  count(*) FILTER (WHERE gap <= 180) AS returned_180,
+  (count(*) FILTER (WHERE gap <= 30)) / count(*) AS rate_30, (count(*) FILTER (WHERE gap <= 90)) / count(*) AS rate_90,
+  (count(*) FILTER (WHERE gap <= 180)) / count(*) AS rate_180
+FROM (
+  SELECT a.sub_method, {local_day('b.start_date')} - {local_day('a.end_date')} AS gap
+  FROM subscription_periods a LEFT JOIN subscription_periods b
+    ON a.user_id IS NOT DISTINCT FROM b.user_id AND b.rank = a.rank + 1
+  WHERE a.end_date IS NOT NULL
+) t GROUP BY sub_method""")

@@ -197,6 +197,23 @@ def fold_models_frame(spark, models: list[FoldModel]) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def fold_stability(models: DataFrame) -> DataFrame:
+    """Per predictor: how many fold models use it and the spread of its coefficient across them.
+
+    ``models`` is :func:`fold_models_frame`.  A predictor whose sign flips
+    between folds has no stable effect.
+    """
+    coefs = models.select("fold", F.explode("coefficients").alias("predictor", "coefficient"))
+    return coefs.groupBy("predictor").agg(
+        F.count(F.lit(1)).alias("folds"),
+        F.avg("coefficient").alias("mean_coefficient"),
+        F.stddev("coefficient").alias("std_coefficient"),
+        F.min("coefficient").alias("min_coefficient"),
+        F.max("coefficient").alias("max_coefficient"),
+        F.count_if(F.col("coefficient") > 0).alias("positive_folds"),
+    )
+
+
 def classify_at_prevalence(scores: DataFrame, prevalence: float) -> DataFrame:
     """Predict churn when the score reaches the prevalence (not one half); NULL stays NULL."""
     p = F.col("prob_1")

@@ -114,6 +114,10 @@ def resubscription_gaps(spark: SparkSession, root: str) -> DataFrame:
     return D.resubscription_gaps(workspace(spark, root).periods)
 
 
+def reactivation_rates(spark: SparkSession, root: str) -> DataFrame:
+    return D.reactivation_rates(workspace(spark, root).periods)
+
+
 def billing_event_volume(spark: SparkSession, root: str) -> DataFrame:
     s = workspace(spark, root).sources
     return D.billing_event_volume(s.mobile_log, s.payload_log, s.legacy_log)
@@ -320,6 +324,10 @@ def fold_models(spark: SparkSession, root: str) -> DataFrame:
     return M.fold_models_frame(spark, workspace(spark, root).models)
 
 
+def fold_stability(spark: SparkSession, root: str) -> DataFrame:
+    return M.fold_stability(M.fold_models_frame(spark, workspace(spark, root).models))
+
+
 def classify_at_prevalence(spark: SparkSession, root: str) -> DataFrame:
     return workspace(spark, root).classified
 
