@@ -93,7 +93,8 @@ def mobile_boundary_events(mobile_log: DataFrame, cfg: RetentionConfig = DEFAULT
     )
 
 
-def _mobile_openings(mobile_log: DataFrame, cfg: RetentionConfig) -> DataFrame:
+def mobile_openings(mobile_log: DataFrame, cfg: RetentionConfig = DEFAULT) -> DataFrame:
+    """Every opening boundary with its start and end (NULL when no end was found)."""
     b = _mobile_boundaries(mobile_log, cfg)
     # The end is the later of the next boundary's paid-to time (or this
     # row's own, when there is none) and the next boundary's event time.
@@ -114,14 +115,22 @@ def mobile_periods(mobile_log: DataFrame, cfg: RetentionConfig = DEFAULT) -> Dat
     two ``ended`` events in a row shift the later pairs.  Periods without
     any end are dropped (see :func:`mobile_open_periods`).
     """
-    return _mobile_openings(mobile_log, cfg).filter(F.col("end_date").isNotNull())
+    return closed_periods(mobile_openings(mobile_log, cfg))
 
 
 def mobile_open_periods(mobile_log: DataFrame, cfg: RetentionConfig = DEFAULT) -> DataFrame:
     """Opening boundaries for which no end could be found."""
-    return _mobile_openings(mobile_log, cfg).filter(F.col("end_date").isNull()).select(
-        "user_id", "plan_id", "start_date"
-    )
+    return open_periods(mobile_openings(mobile_log, cfg))
+
+
+def closed_periods(openings: DataFrame) -> DataFrame:
+    """Openings with an end: the mobile periods."""
+    return openings.filter(F.col("end_date").isNotNull())
+
+
+def open_periods(openings: DataFrame) -> DataFrame:
+    """Openings without any end."""
+    return openings.filter(F.col("end_date").isNull()).select("user_id", "plan_id", "start_date")
 
 
 # --------------------------------------------------------------------------

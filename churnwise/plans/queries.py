@@ -56,7 +56,7 @@ def mobile_periods(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mobile_open_periods(spark: SparkSession, root: str) -> DataFrame:
-    return P.mobile_open_periods(workspace(spark, root).sources.mobile_log)
+    return P.open_periods(workspace(spark, root).mobile_openings)
 
 
 def payload_fields(spark: SparkSession, root: str) -> DataFrame:

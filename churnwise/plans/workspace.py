@@ -57,9 +57,14 @@ class Workspace:
 
     # -- stage 1: periods -------------------------------------------------
 
+    @property
+    def mobile_openings(self) -> DataFrame:
+        """Every opening boundary of the mobile log, with or without an end."""
+        return self._stage("mobile_openings", lambda: P.mobile_openings(self.sources.mobile_log, self.cfg))
+
     @property
     def mobile_periods(self) -> DataFrame:
-        return self._stage("mobile_periods", lambda: P.mobile_periods(self.sources.mobile_log, self.cfg))
+        return P.closed_periods(self.mobile_openings)
 
     @property
     def web_periods(self) -> DataFrame:
