@@ -39,3 +39,19 @@ def test_missing_or_retyped_column_fails(spark):
 def test_source_row_counts(spark, data_root):
     counts = {r.table_name: (r.rows, r.null_first) for r in Q.source_row_counts(spark, os.path.join(data_root, "odd")).collect()}
     assert len(counts) == 12 and counts["plans"][0] == 30
+
+
+@pytest.mark.parametrize("name", ["mobile_boundary_events", "payload_cancel_events", "subscription_periods",
+                                  "late_arrivals", "daily_viewing", "session_rollup", "daily_engagement",
+                                  "feature_changes", "web_period_duplicates"])
+def test_no_single_partition_step(spark, data_root, name):
+    # Ordered steps over users or events must stay partitioned by key.
+    plan = _plan(getattr(Q, name)(spark, os.path.join(data_root, "sf0.001")))
+    assert "SinglePartition" not in plan
+
+
+def test_partitioned_jdbc_read_needs_bounds(spark):
+    from churnwise.sources.jdbc import scan_jdbc
+
+    with pytest.raises(ValueError):
+        scan_jdbc(spark, "jdbc:none", "t", partition_column="id", num_partitions=4)
