@@ -23,7 +23,6 @@ from churnwise.operators import periods as P
 from churnwise.operators import viewing as V
 from churnwise.plans.workspace import Workspace, run_retention_job
 from churnwise.session import new_work_dir
-from churnwise.sources.sinks import persist_stage
 from churnwise.sources.tables import source_row_counts as _source_row_counts
 
 _WORKSPACES: dict[tuple[str, str], Workspace] = {}
@@ -65,8 +64,7 @@ def payload_fields(spark: SparkSession, root: str) -> DataFrame:
 
 def payload_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Rejected web events, written to the run's quarantine folder and read back."""
-    ws = workspace(spark, root)
-    return persist_stage(P.payload_rejects(ws.sources.payload_log), ws.path("quarantine/payload_rejects"))
+    return workspace(spark, root).payload_rejects
 
 
 def payload_cancel_events(spark: SparkSession, root: str) -> DataFrame:

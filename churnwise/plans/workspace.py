@@ -5,7 +5,8 @@ work folder on shared storage.  Each stage table (periods, cohort, daily
 engagement, daily viewing, feature table, model table, scores) is built on
 first use, written as Parquet and read back, so later stages scan files
 rather than recompute the lineage, and a lost executor only repeats the
-tasks of the current stage.
+tasks of the current stage.  Every run writes its tables as a new version
+(``<table>/run=<id>``); ``sources.sinks.read_latest`` reads the newest.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from churnwise.operators import model as M
 from churnwise.operators import periods as P
 from churnwise.operators import viewing as V
 from churnwise.session import new_work_dir
-from churnwise.sources.sinks import persist_stage
+from churnwise.sources.sinks import new_run_id, persist_stage
 from churnwise.sources.tables import Sources
 
 
@@ -37,6 +38,7 @@ class Workspace:
         self.cfg = cfg
         self.sources = Sources(spark, root)
         self.out_dir = (out_dir or new_work_dir(spark, "run")).rstrip("/")
+        self.run_id = new_run_id()
         self._tables: dict[str, DataFrame] = {}
         self._models: list[M.FoldModel] | None = None
 
@@ -47,7 +49,7 @@ class Workspace:
 
     def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = persist_stage(build(), self.path(name))
+            self._tables[name] = persist_stage(build(), self.path(name), self.run_id)
         return self._tables[name]
 
     def _memo(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -82,6 +84,11 @@ class Workspace:
             lambda: P.subscription_periods(self.mobile_periods, self.web_periods, self.sources.plans, self.cfg),
         )
 
+    @property
+    def payload_rejects(self) -> DataFrame:
+        """Web events left out of period building, written to the run's quarantine folder."""
+        return self._stage("quarantine/payload_rejects", lambda: P.payload_rejects(self.sources.payload_log, self.cfg))
+
     # -- stage 2: cohort and activity ---------------------------------------
 
     @property
@@ -166,7 +173,7 @@ class Workspace:
     def _fit(self) -> None:
         if "out_of_fold_scores" not in self._tables:
             scores, models = M.out_of_fold_scores(self.model_table, self.cfg.folds)
-            self._tables["out_of_fold_scores"] = persist_stage(scores, self.path("out_of_fold_scores"))
+            self._tables["out_of_fold_scores"] = persist_stage(scores, self.path("out_of_fold_scores"), self.run_id)
             self._models = models
 
     @property
@@ -206,8 +213,9 @@ def run_retention_job(
 ) -> DataFrame:
     """Billing logs and activity to periods, cohort, features, scores and the report row.
 
-    Writes every stage table below ``out_dir`` (replacing an earlier run) and
-    returns the one-row churn report.
+    Writes every stage table below ``out_dir`` as a new version (readers of
+    the latest version see this run's tables only; earlier runs are kept,
+    never deleted) and returns the one-row churn report.
     """
     ws = Workspace(spark, root, out_dir, cfg)
     ws.build_all()

@@ -1,19 +1,40 @@
-"""Writing stage tables and reading them back."""
+"""Writing stage tables as versions and reading the latest one."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+import uuid
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-def persist_stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write a stage table as Parquet (replacing any earlier run) and reopen it.
+VERSION_COLUMN = "run"
+
+
+def new_run_id() -> str:
+    """A run id that sorts by start time: UTC timestamp plus a random suffix."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+
+
+def persist_stage(df: DataFrame, path: str, run_id: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write a stage table as version ``run_id`` below ``path`` and reopen that version.
 
     The written table is the hand-over to the next stage: it cuts the
     lineage, so a lost executor recomputes from these files rather than from
-    the raw logs, and later stages scan it with pushdown and pruning.
+    the raw logs.  Each run writes a new ``run=<id>`` folder and never
+    deletes anything; :func:`read_latest` gives the newest version, so a
+    rerun replaces the table as readers see it.
     """
-    writer = df.write.mode("overwrite")
+    target = f"{path.rstrip('/')}/{VERSION_COLUMN}={run_id}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer.parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a stage table written by :func:`persist_stage`."""
+    table = spark.read.parquet(path)
+    latest = table.agg(F.max(VERSION_COLUMN)).first()[0]
+    return table.filter(F.col(VERSION_COLUMN) == latest).drop(VERSION_COLUMN)

@@ -4,9 +4,10 @@ New activity files land in a folder; each micro-batch is reduced to partial
 counts per (user, day) and written under its own batch folder.  Reading the
 counters sums the partials.  Late rows (written days after their event)
 simply add to their day's partial sums, so nothing is dropped, which a
-watermark-based windowed aggregation would have to do.  Rewriting a batch
-folder is idempotent, so a batch retried after a failure is not counted
-twice.
+watermark-based windowed aggregation would have to do.  A batch retried
+after a failure writes a new attempt folder, and the reader keeps only the
+latest attempt of each batch, so nothing is counted twice and nothing is
+deleted.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from churnwise.config import DEFAULT
 from churnwise.operators.engagement import daily_community_counts
 from churnwise.sources.schemas import SCHEMAS
+from churnwise.sources.sinks import new_run_id
 
 COUNT_COLUMNS = ["num_reviews", "num_timed_comments", "num_follows"]
 
@@ -41,7 +43,7 @@ def start_daily_community_counts(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         partial = daily_community_counts(batch, since)
-        partial.write.mode("overwrite").parquet(f"{partials_dir}/batch={batch_id}")
+        partial.write.mode("errorifexists").parquet(f"{partials_dir}/batch={batch_id}/attempt={new_run_id()}")
 
     writer = events.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -49,6 +51,9 @@ def start_daily_community_counts(
 
 
 def read_daily_community_counts(spark: SparkSession, partials_dir: str) -> DataFrame:
-    """The current daily counters: the partial counts of all batches summed per (user, day)."""
+    """The current daily counters: the latest attempt of every batch, summed per (user, day)."""
     partials = spark.read.parquet(partials_dir)
-    return partials.groupBy("user_id", "day").agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS])
+    attempts = partials.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    # One row per batch: small, bounded by the number of micro-batches run.
+    latest = partials.join(F.broadcast(attempts), ["batch", "attempt"], "left_semi")
+    return latest.groupBy("user_id", "day").agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS])

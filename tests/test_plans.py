@@ -55,3 +55,13 @@ def test_partitioned_jdbc_read_needs_bounds(spark):
 
     with pytest.raises(ValueError):
         scan_jdbc(spark, "jdbc:none", "t", partition_column="id", num_partitions=4)
+
+
+def test_stage_versions_are_kept_and_latest_is_read(spark):
+    from churnwise.sources.sinks import persist_stage, read_latest
+
+    folder = tempfile.mkdtemp(prefix="churnwise-stage-")
+    persist_stage(spark.range(3), f"{folder}/t", "20160101T000000-a")
+    persist_stage(spark.range(5), f"{folder}/t", "20160102T000000-b")
+    assert read_latest(spark, f"{folder}/t").count() == 5
+    assert spark.read.parquet(f"{folder}/t").count() == 8

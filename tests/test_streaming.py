@@ -23,6 +23,9 @@ def test_stream_matches_batch_with_late_rows(spark):
     spark.createDataFrame(late, schema).write.parquet(f"{source}/part2")
     start_daily_community_counts(spark, f"{source}/*", partials, ckpt).awaitTermination()
 
+    # A retried batch writes a second attempt; only the latest attempt counts.
+    retry = spark.read.parquet(f"{partials}/batch=0")
+    retry.filter("attempt IS NOT NULL").drop("attempt").write.parquet(f"{partials}/batch=0/attempt=99999999T999999-retry")
     got = sorted(map(tuple, read_daily_community_counts(spark, partials).collect()), key=str)
     want = sorted(map(tuple, daily_community_counts(spark.createDataFrame(first + late, schema)).collect()), key=str)
     assert got == want
