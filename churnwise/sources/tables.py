@@ -38,20 +38,17 @@ def read_table(spark: SparkSession, root: str | None, name: str, schema: T.Struc
     """Read one source table and check it against its declared schema.
 
     ``root`` is a folder of ``<name>.parquet`` datasets; ``None`` reads the
-    catalog table ``name`` instead.  The footer schema is compared with the
-    declaration first (a metadata read only), so a missing column or a
-    changed type fails at once rather than turning into silent NULLs.  The
-    scan then uses the declared schema, so only the columns a query touches
-    are read and its filters are pushed into the Parquet reader.
+    catalog table ``name`` instead.  The stored schema (file footers or the
+    catalog) is compared with the declaration before any job runs, so a
+    missing column or a changed type fails at once rather than turning into
+    silent NULLs.  The same relation is then narrowed to the declared
+    columns: files are listed once, only the columns a query touches are
+    read, and its filters are pushed into the Parquet reader.
     """
     declared = schema or SCHEMAS[name]
-    if root is None:
-        df = spark.table(name)
-        _check(name, df.schema, declared)
-        return df.select(*declared.fieldNames())
-    path = table_path(root, name)
-    _check(name, spark.read.parquet(path).schema, declared)
-    return spark.read.schema(declared).parquet(path)
+    df = spark.table(name) if root is None else spark.read.parquet(table_path(root, name))
+    _check(name, df.schema, declared)
+    return df.select(*declared.fieldNames())
 
 
 class Sources:
