@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.config import DEFAULT, RetentionConfig
@@ -25,6 +25,7 @@ from churnwise.functions.columns import (
     membership_flag,
 )
 from churnwise.operators.periods import PERIOD_PARTS
+from churnwise.operators.sequence import running_max_before
 from churnwise.operators.sqltext import local_day, with_parts
 
 PROFILE_COLUMNS = [
@@ -185,39 +186,67 @@ def active_subscribers_daily(
 ) -> DataFrame:
     """Running periods and distinct subscribers on each day of [start, end].
 
-    Each period is expanded only over the days it runs inside the range, so
-    the work is linear in the periods and bounded by the range length.  The
-    (day, user) pairs are reduced first (a user with overlapping periods is
-    one subscriber), which also spreads a busy user over many keys.  Days
-    without any running period come from the small calendar of the range.
+    Work is linear in the periods, not in periods times days.  Each period
+    runs on the days (local start, local end] clipped to the range and
+    becomes two events, +1 on its first day and -1 after its last; a running
+    sum over the calendar gives the counts.  For distinct subscribers, a
+    user's periods are taken in start order and each one contributes only
+    the days after the latest end of the user's earlier periods, so the
+    user's contributions never overlap and sum to 1 on every day the user is
+    running.  The latest earlier end comes from a running maximum that stays
+    balanced on users with very many periods.
     """
     ls = local_date("start_date", cfg.offset_hours)
     le = local_date("end_date", cfg.offset_hours)
-    first = F.greatest(F.date_add(ls, 1), F.lit(start))
-    last = F.least(le, F.lit(end))
-    days = periods.where(ls.isNotNull() & le.isNotNull() & (first <= last)).select(
-        "user_id", "sub_method", F.explode(F.sequence(first, last)).alias("day")
-    )
-    per_user = days.groupBy("day", "user_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count_if(F.col("sub_method") == "mobile").alias("_m"),
-        F.count_if(F.col("sub_method") == "web").alias("_w"),
-    )
-    per_day = per_user.groupBy("day").agg(
-        F.sum("_n").alias("periods"),
-        F.count("user_id").alias("subscribers"),
-        F.sum("_m").alias("mobile_periods"),
-        F.sum("_w").alias("web_periods"),
+    origin = F.lit(start)
+    first = F.datediff(F.greatest(F.date_add(ls, 1), origin), origin)
+    last = F.datediff(F.least(le, F.lit(end)), origin)
+    spans = periods.select(
+        "user_id", "sub_method", "rank", first.alias("_first"), last.alias("_last")
+    ).filter(ls.isNotNull() & le.isNotNull() & (F.col("_first") <= F.col("_last")))
+
+    def events(df: DataFrame, lo: str, hi: str, weights: dict[str, F.Column]) -> DataFrame:
+        ups = df.select(F.col(lo).alias("_day"), *[w.alias(k) for k, w in weights.items()])
+        downs = df.select((F.col(hi) + 1).alias("_day"), *[(-w).alias(k) for k, w in weights.items()])
+        return ups.unionByName(downs)
+
+    one = F.lit(1)
+    period_events = events(spans, "_first", "_last", {
+        "periods": one,
+        "mobile_periods": (F.col("sub_method") == "mobile").cast("int"),
+        "web_periods": (F.col("sub_method") == "web").cast("int"),
+        "subscribers": F.lit(0),
+    })
+    # Start order within a user: first day, then last day, then rank (unique),
+    # packed into one bigint; day offsets need only as many bits as the range.
+    day_bits = ((end - start).days + 2).bit_length()
+    rank_bits = 62 - 2 * day_bits
+    if rank_bits < 20:
+        raise ValueError("date range too long for the packed period order")
+    ordered = spans.filter(F.col("user_id").isNotNull()).withColumn(
+        "_order",
+        F.shiftleft(F.shiftleft(F.col("_first").cast("bigint"), day_bits) + F.col("_last"), rank_bits)
+        + F.col("rank"),
     )
+    covered = running_max_before(ordered, "user_id", "_order", "_last", "_before")
+    fresh = covered.select(
+        F.greatest(F.col("_first"), F.coalesce(F.col("_before") + 1, F.col("_first"))).alias("_lo"), "_last"
+    ).filter(F.col("_lo") <= F.col("_last"))
+    user_events = events(fresh, "_lo", "_last", {
+        "periods": F.lit(0), "mobile_periods": F.lit(0), "web_periods": F.lit(0), "subscribers": one,
+    })
+    cols = ["periods", "subscribers", "mobile_periods", "web_periods"]
+    deltas = period_events.unionByName(user_events).groupBy("_day").agg(*[F.sum(c).alias(c) for c in cols])
     spark = periods.sparkSession
-    calendar = spark.range(0, (end - start).days + 1).select(
-        F.date_add(F.lit(start), F.col("id").cast("int")).alias("day")
-    )
-    out = F.broadcast(calendar).join(per_day, "day", "left")
-    return out.select(
-        "day",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-          for c in ("periods", "subscribers", "mobile_periods", "web_periods")],
+    days = (end - start).days + 1
+    calendar = spark.range(0, days).select(F.col("id").cast("int").alias("_day"))
+    # The calendar and the per-day deltas hold one row per day of the range,
+    # so the running sum over them is small by construction.
+    joined = F.broadcast(calendar).join(deltas, "_day", "left")
+    w = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, 0)
+    return joined.select(
+        F.date_add(origin, F.col("_day")).alias("day"),
+        *[F.coalesce(F.sum(F.coalesce(F.col(c), F.lit(0))).over(w), F.lit(0)).cast("bigint").alias(c) for c in cols],
     )
 
 

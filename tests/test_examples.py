@@ -244,3 +244,29 @@ def test_sample_pattern_and_categories(spark):
     ages = {r.user_id: (r.num_age, r.age) for r in C.age_bands(users).collect()}
     assert ages["0u"] == (10, "0-10") and ages["1u"] == (None, "unknown")
     assert ages["2u"][1] == "50-inf" and ages["3u"][1] == "0-10" and ages["3u"][0] <= 0
+
+
+def test_active_subscribers_daily_brute_force(spark):
+    import random
+
+    rnd = random.Random(7)
+    rows = []
+    for i in range(120):
+        user = rnd.choice(["1u", "1u", "1u", "2u", "3u", None])  # one busy user with overlapping periods
+        s = dt.datetime(2016, 1, 1) + dt.timedelta(hours=rnd.randrange(0, 24 * 200))
+        e = s + dt.timedelta(hours=rnd.randrange(-48, 24 * 90))
+        if i % 17 == 0:
+            s = None
+        rows.append(("1p", user, s, e, 0, rnd.choice(["web", "mobile"]), None, i + 1, 1))
+    periods = periods_frame(spark, rows)
+    lo, hi = dt.date(2016, 2, 1), dt.date(2016, 6, 30)
+    got = {r.day: (r.periods, r.subscribers, r.mobile_periods, r.web_periods)
+           for r in C.active_subscribers_daily(periods, lo, hi).collect()}
+    assert len(got) == (hi - lo).days + 1
+    local = dt.timedelta(hours=8)
+    for k in range(0, (hi - lo).days + 1, 7):
+        day = lo + dt.timedelta(days=k)
+        running = [r for r in rows if r[2] is not None and (r[2] + local).date() < day <= (r[3] + local).date()]
+        want = (len(running), len({r[1] for r in running if r[1] is not None}),
+                sum(r[5] == "mobile" for r in running), sum(r[5] == "web" for r in running))
+        assert got[day] == want, day
