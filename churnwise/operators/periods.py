@@ -43,7 +43,12 @@ def _mobile_kept(mobile_log: DataFrame, cfg: RetentionConfig) -> DataFrame:
     return mobile_log.filter(provider.isNotNull() & (provider != cfg.web_provider))
 
 
-def _mobile_boundaries(mobile_log: DataFrame, cfg: RetentionConfig) -> DataFrame:
+def mobile_boundaries(mobile_log: DataFrame, cfg: RetentionConfig = DEFAULT) -> DataFrame:
+    """Boundary events with their number and the next boundary's paid-to and event times.
+
+    The table behind :func:`mobile_boundary_events` and
+    :func:`mobile_openings`; a job writes it once and derives both.
+    """
     kept = _mobile_kept(mobile_log, cfg).select(
         "event_id", "user_id", "plan_id", "status", "end_date", "created_at"
     )
@@ -75,7 +80,7 @@ def _mobile_boundaries(mobile_log: DataFrame, cfg: RetentionConfig) -> DataFrame
         key=["user_id"],
         order=["created_at", "event_id"],
         chunk=day_chunk("created_at"),
-        lead={"_next_end": "end_date", "_next_created": "created_at"},
+        lead={"next_end_date": "end_date", "next_created_at": "created_at"},
         position="boundary_no",
     )
 
@@ -88,18 +93,27 @@ def mobile_boundary_events(mobile_log: DataFrame, cfg: RetentionConfig = DEFAULT
     right after ``ended``).  Boundaries are numbered per user in
     (created_at, event_id) order.
     """
-    return _mobile_boundaries(mobile_log, cfg).select(
+    return boundary_events_from(mobile_boundaries(mobile_log, cfg))
+
+
+def boundary_events_from(boundaries: DataFrame) -> DataFrame:
+    """The reported columns of :func:`mobile_boundaries`."""
+    return boundaries.select(
         "event_id", "user_id", "boundary_no", "is_first", "is_last", "is_resub", "status", "created_at"
     )
 
 
 def mobile_openings(mobile_log: DataFrame, cfg: RetentionConfig = DEFAULT) -> DataFrame:
     """Every opening boundary with its start and end (NULL when no end was found)."""
-    b = _mobile_boundaries(mobile_log, cfg)
+    return openings_from(mobile_boundaries(mobile_log, cfg))
+
+
+def openings_from(b: DataFrame) -> DataFrame:
+    """Odd-numbered boundaries of :func:`mobile_boundaries` as periods (end may be NULL)."""
     # The end is the later of the next boundary's paid-to time (or this
     # row's own, when there is none) and the next boundary's event time.
-    end_a = F.coalesce(F.col("_next_end"), F.col("end_date"))
-    end_b = F.col("_next_created")
+    end_a = F.coalesce(F.col("next_end_date"), F.col("end_date"))
+    end_b = F.col("next_created_at")
     return b.filter(F.col("boundary_no") % 2 == 1).select(
         "user_id",
         "plan_id",
@@ -224,7 +238,7 @@ def web_payload_periods(payload_log: DataFrame, cfg: RetentionConfig = DEFAULT)
     The end is the greatest end text (compared as text, then read as a
     time) and the cancel date the latest cancellation event.
     """
-    return _payload_periods_with_id(payload_log, cfg).drop("_rid")
+    return _payload_periods_with_id(payload_log, cfg).drop("source_key")
 
 
 def _payload_periods_with_id(payload_log: DataFrame, cfg: RetentionConfig) -> DataFrame:
@@ -240,7 +254,7 @@ def _payload_periods_with_id(payload_log: DataFrame, cfg: RetentionConfig) -> Da
         parse_time_text("start_text").alias("start_date"),
         parse_time_text("_end_text").alias("end_date"),
         whole_seconds("_cancel").alias("cancel_date"),
-        F.struct(F.col("subscription_id").alias("a"), F.col("start_text").alias("b")).alias("_rid"),
+        F.struct(F.col("subscription_id"), F.col("start_text")).alias("source_key"),
     )
 
 
@@ -294,7 +308,7 @@ def legacy_final_status_end(legacy_log: DataFrame, cfg: RetentionConfig = DEFAUL
 
 def web_legacy_periods(legacy_log: DataFrame, cfg: RetentionConfig = DEFAULT) -> DataFrame:
     """One period per (user, plan, start), cut short on a failed last payment."""
-    return _legacy_periods_with_id(legacy_log, cfg).drop("_rid")
+    return _legacy_periods_with_id(legacy_log, cfg).drop("source_key")
 
 
 def _legacy_periods_with_id(legacy_log: DataFrame, cfg: RetentionConfig) -> DataFrame:
@@ -306,7 +320,8 @@ def _legacy_periods_with_id(legacy_log: DataFrame, cfg: RetentionConfig) -> Data
         whole_seconds("start").alias("start_date"),
         whole_seconds(end).alias("end_date"),
         whole_seconds("_cancel").alias("cancel_date"),
-        F.struct(F.lit(None).cast("string").alias("a"), F.col("start").cast("string").alias("b")).alias("_rid"),
+        F.struct(F.lit(None).cast("string").alias("subscription_id"), F.col("start").cast("string").alias("start_text"))
+        .alias("source_key"),
     )
 
 
@@ -318,16 +333,42 @@ def _legacy_periods_with_id(legacy_log: DataFrame, cfg: RetentionConfig) -> Data
 def stacked_web_periods(legacy_periods: DataFrame, payload_periods: DataFrame) -> DataFrame:
     """Legacy periods stacked before payload periods, with their source.
 
-    An optional ``_rid`` column (unique within a source, user and plan) is
-    carried along when present.
+    An optional ``source_key`` column (the group key each period was built
+    from: subscription and start text, or the raw legacy start) is carried
+    along when present; with user, plan and source it identifies a period.
     """
     cols = ["user_id", "plan_id", "start_date", "end_date", "cancel_date"]
+    key_type = "struct<subscription_id:string,start_text:string>"
+
+    def part(df: DataFrame, source: str) -> DataFrame:
+        key = F.col("source_key") if "source_key" in df.columns else F.lit(None).cast(key_type)
+        return df.select(*cols, F.lit(source).alias("source"), key.alias("source_key"))
+
+    return part(legacy_periods, "legacy").unionByName(part(payload_periods, "payload"))
+
+
+def web_period_candidates(legacy_log: DataFrame, payload_log: DataFrame, cfg: RetentionConfig = DEFAULT) -> DataFrame:
+    """All legacy and payload periods with their source and source key, before deduplication.
+
+    A job writes this once; legacy periods, payload periods, web periods and
+    the removed duplicates are all read off it.
+    """
+    return stacked_web_periods(_legacy_periods_with_id(legacy_log, cfg), _payload_periods_with_id(payload_log, cfg))
+
+
+def legacy_from_candidates(candidates: DataFrame) -> DataFrame:
+    """The legacy periods of :func:`web_period_candidates`."""
+    return candidates.filter(F.col("source") == "legacy").select(
+        "user_id", "plan_id", "start_date", "end_date", "cancel_date"
+    )
 
-    def part(df: DataFrame, source: str, order: int) -> DataFrame:
-        rid = F.col("_rid") if "_rid" in df.columns else F.lit(None).cast("struct<a:string,b:string>")
-        return df.select(*cols, F.lit(source).alias("source"), F.lit(order).alias("_src"), rid.alias("_rid"))
 
-    return part(legacy_periods, "legacy", 0).unionByName(part(payload_periods, "payload", 1))
+def payload_from_candidates(candidates: DataFrame) -> DataFrame:
+    """The payload periods of :func:`web_period_candidates`, with their subscription."""
+    return candidates.filter(F.col("source") == "payload").select(
+        "user_id", "plan_id", F.col("source_key.subscription_id").alias("subscription_id"),
+        "start_date", "end_date", "cancel_date",
+    )
 
 
 def _dedupe_order() -> list:
@@ -337,7 +378,7 @@ def _dedupe_order() -> list:
         F.col("start_date").isNull(), F.coalesce(epoch_micros("start_date"), F.lit(0)),
         F.col("end_date").isNull(), F.coalesce(-epoch_micros("end_date"), F.lit(0)),
         F.col("cancel_date").isNull(), F.coalesce(-epoch_micros("cancel_date"), F.lit(0)),
-        F.col("_src"),
+        F.when(F.col("source") == "legacy", 0).otherwise(1),
         F.col("plan_id").isNull(), F.coalesce(F.col("plan_id"), F.lit("")),
     ]
 
@@ -351,14 +392,19 @@ def _dedupe(stacked: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = stacked.withColumn("_day", F.to_date("start_date")).withColumn(
         "_key", F.struct(*[c.alias(f"k{i}") for i, c in enumerate(_dedupe_order())])
     )
-    cols = ["user_id", "plan_id", "start_date", "end_date", "cancel_date", "source", "_src", "_key", "_rid"]
+    cols = ["user_id", "plan_id", "start_date", "end_date", "cancel_date", "source", "_key", "source_key"]
     kept = rows.groupBy("user_id", "_day").agg(F.min_by(F.struct(*cols), F.col("_key")).alias("_kept"))
     return rows, kept
 
 
 def web_periods(legacy_periods: DataFrame, payload_periods: DataFrame, cfg: RetentionConfig = DEFAULT) -> DataFrame:
     """One web period per user and UTC start day, with its duration in local days."""
-    _, kept = _dedupe(stacked_web_periods(legacy_periods, payload_periods))
+    return web_periods_from_candidates(stacked_web_periods(legacy_periods, payload_periods), cfg)
+
+
+def web_periods_from_candidates(candidates: DataFrame, cfg: RetentionConfig = DEFAULT) -> DataFrame:
+    """:func:`web_periods` over already stacked candidates."""
+    _, kept = _dedupe(candidates)
     k = F.col("_kept")
     return kept.select(
         k["user_id"].alias("user_id"),
@@ -382,14 +428,18 @@ def web_period_duplicates(legacy_log: DataFrame, payload_log: DataFrame, cfg: Re
     plan, and the raw start or the subscription and start text), so even
     two periods with equal values are told apart.
     """
-    stacked = stacked_web_periods(_legacy_periods_with_id(legacy_log, cfg), _payload_periods_with_id(payload_log, cfg))
-    rows, kept = _dedupe(stacked)
+    return duplicates_from_candidates(web_period_candidates(legacy_log, payload_log, cfg))
+
+
+def duplicates_from_candidates(candidates: DataFrame) -> DataFrame:
+    """:func:`web_period_duplicates` over already stacked candidates."""
+    rows, kept = _dedupe(candidates)
     joined = null_safe_join(rows, kept, ["user_id", "_day"], "inner")
     removed = joined.filter(
         ~(
-            F.col("_rid").eqNullSafe(F.col("_kept._rid"))
+            F.col("source_key").eqNullSafe(F.col("_kept.source_key"))
             & F.col("plan_id").eqNullSafe(F.col("_kept.plan_id"))
-            & (F.col("_src") == F.col("_kept._src"))
+            & (F.col("source") == F.col("_kept.source"))
         )
     )
     return removed.select(

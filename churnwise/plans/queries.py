@@ -47,7 +47,7 @@ def source_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mobile_boundary_events(spark: SparkSession, root: str) -> DataFrame:
-    return P.mobile_boundary_events(workspace(spark, root).sources.mobile_log)
+    return P.boundary_events_from(workspace(spark, root).mobile_boundaries)
 
 
 def mobile_periods(spark: SparkSession, root: str) -> DataFrame:
@@ -72,7 +72,7 @@ def payload_cancel_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def web_payload_periods(spark: SparkSession, root: str) -> DataFrame:
-    return P.web_payload_periods(workspace(spark, root).sources.payload_log)
+    return P.payload_from_candidates(workspace(spark, root).web_candidates)
 
 
 def legacy_final_status_end(spark: SparkSession, root: str) -> DataFrame:
@@ -80,7 +80,7 @@ def legacy_final_status_end(spark: SparkSession, root: str) -> DataFrame:
 
 
 def web_legacy_periods(spark: SparkSession, root: str) -> DataFrame:
-    return P.web_legacy_periods(workspace(spark, root).sources.legacy_log)
+    return P.legacy_from_candidates(workspace(spark, root).web_candidates)
 
 
 def web_periods(spark: SparkSession, root: str) -> DataFrame:
@@ -88,8 +88,7 @@ def web_periods(spark: SparkSession, root: str) -> DataFrame:
 
 
 def web_period_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    s = workspace(spark, root).sources
-    return P.web_period_duplicates(s.legacy_log, s.payload_log)
+    return P.duplicates_from_candidates(workspace(spark, root).web_candidates)
 
 
 def period_rank(spark: SparkSession, root: str) -> DataFrame:

@@ -59,22 +59,29 @@ class Workspace:
 
     # -- stage 1: periods -------------------------------------------------
 
+    @property
+    def mobile_boundaries(self) -> DataFrame:
+        """Boundary events of the mobile log with their next-boundary times, written once."""
+        return self._stage("mobile_boundaries", lambda: P.mobile_boundaries(self.sources.mobile_log, self.cfg))
+
     @property
     def mobile_openings(self) -> DataFrame:
         """Every opening boundary of the mobile log, with or without an end."""
-        return self._stage("mobile_openings", lambda: P.mobile_openings(self.sources.mobile_log, self.cfg))
+        return P.openings_from(self.mobile_boundaries)
 
     @property
     def mobile_periods(self) -> DataFrame:
         return P.closed_periods(self.mobile_openings)
 
     @property
-    def web_periods(self) -> DataFrame:
+    def web_candidates(self) -> DataFrame:
+        """Legacy and payload periods before deduplication, written once."""
         s, cfg = self.sources, self.cfg
-        return self._stage(
-            "web_periods",
-            lambda: P.web_periods(P.web_legacy_periods(s.legacy_log, cfg), P.web_payload_periods(s.payload_log, cfg), cfg),
-        )
+        return self._stage("web_period_candidates", lambda: P.web_period_candidates(s.legacy_log, s.payload_log, cfg))
+
+    @property
+    def web_periods(self) -> DataFrame:
+        return self._stage("web_periods", lambda: P.web_periods_from_candidates(self.web_candidates, self.cfg))
 
     @property
     def periods(self) -> DataFrame:
