@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.config import DEFAULT, RetentionConfig
@@ -179,9 +180,15 @@ class Workspace:
 
     def _fit(self) -> None:
         if "out_of_fold_scores" not in self._tables:
-            scores, models = M.out_of_fold_scores(self.model_table, self.cfg.folds)
-            self._tables["out_of_fold_scores"] = persist_stage(scores, self.path("out_of_fold_scores"), self.run_id)
-            self._models = models
+            # Each fold scans the model table several times (bounds,
+            # correlations, solver passes); keep it cached for this stage only.
+            table = self.model_table.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                scores, models = M.out_of_fold_scores(table, self.cfg.folds)
+                self._tables["out_of_fold_scores"] = persist_stage(scores, self.path("out_of_fold_scores"), self.run_id)
+                self._models = models
+            finally:
+                table.unpersist()
 
     @property
     def scores(self) -> DataFrame:
