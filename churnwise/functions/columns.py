@@ -1,7 +1,9 @@
 """Column expressions shared by the jobs.
 
 All are built-in Spark expressions, so they run inside whole-stage code
-generation.  Timestamps are ``timestamp_ntz`` (UTC wall clock).
+generation.  Timestamps are ``timestamp_ntz`` (UTC wall clock); every
+helper works on their fields directly, so results do not depend on the
+session time zone (no value is passed through a zoned timestamp).
 """
 
 from __future__ import annotations
@@ -14,7 +16,9 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# The only text layout read as a time: 'yyyy-MM-dd HH:mm:ss'.
+TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+EPOCH = "1970-01-01"
 
 
 def _c(c: ColumnOrName) -> Column:
@@ -28,12 +32,25 @@ def suffix_id(c: ColumnOrName, suffix: str = "u") -> Column:
 
 def whole_seconds(c: ColumnOrName) -> Column:
     """Drop the fraction of a second, keeping the same wall clock."""
-    return F.date_trunc("second", _c(c)).cast("timestamp_ntz")
+    t = _c(c)
+    return F.make_timestamp_ntz(
+        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t)
+    )
 
 
 def parse_time_text(c: ColumnOrName) -> Column:
-    """Text to a time from its first 19 characters; unparsable text gives NULL."""
-    return F.try_to_timestamp(F.substring(_c(c), 1, 19), F.lit(TIME_FORMAT)).cast("timestamp_ntz")
+    """Text to a time from its first 19 characters as 'yyyy-MM-dd HH:mm:ss'.
+
+    Anything else (other layout, impossible date or time) gives NULL.
+    """
+    t = F.substring(_c(c), 1, 19)
+
+    def part(pos: int, size: int) -> Column:
+        return F.substring(t, pos, size).cast("int")
+
+    sec = part(18, 2)
+    stamp = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), sec)
+    return F.when(t.rlike(TIME_TEXT) & (sec < 60), stamp)
 
 
 def local_date(c: ColumnOrName, offset_hours: int) -> Column:
@@ -105,8 +122,21 @@ def safe_ratio(num: ColumnOrName, den: ColumnOrName) -> Column:
 
 
 def epoch_micros(c: ColumnOrName) -> Column:
-    """Microseconds since 1970-01-01 of a wall-clock time (session zone UTC)."""
-    return F.unix_micros(_c(c).cast("timestamp"))
+    """Microseconds since 1970-01-01 00:00 of a wall-clock time."""
+    t = _c(c)
+    days = F.datediff(F.to_date(t), F.lit(EPOCH).cast("date")).cast("bigint")
+    seconds = F.date_part(F.lit("SECOND"), t)  # seconds with their fraction
+    return (
+        days * 86_400_000_000
+        + F.hour(t).cast("bigint") * 3_600_000_000
+        + F.minute(t).cast("bigint") * 60_000_000
+        + (seconds * 1_000_000).cast("bigint")
+    )
+
+
+def month_key(c: ColumnOrName) -> Column:
+    """'yyyyMM' of a time."""
+    return F.format_string("%04d%02d", F.year(_c(c)), F.month(_c(c)))
 
 
 def sort_key_asc(c: ColumnOrName) -> list[Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.config import DEFAULT, RetentionConfig
-from churnwise.functions.columns import collapse_categories, relative_change
+from churnwise.functions.columns import collapse_categories, month_key, relative_change
 from churnwise.operators.engagement import AVERAGES
 from churnwise.operators.sqltext import with_parts
 from churnwise.operators.viewing import FEATURES
@@ -68,7 +68,7 @@ def feature_table(
     return filled.select(
         "*",
         *[relative_change(f + SHORT, f).alias(f"{f}_change") for f in CHANGE_FEATURES],
-        F.date_format("start_date", "yyyyMM").alias("start_month"),
+        month_key("start_date").alias("start_month"),
     )
 
 
