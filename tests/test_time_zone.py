@@ -56,6 +56,6 @@ def test_parse_and_truncate_inside_a_daylight_saving_gap(spark, new_york):
     assert [r.p for r in got] == [dt.datetime(2016, 3, 13, 2, 30), None, None]
     ts = new_york.createDataFrame([(dt.datetime(2016, 3, 13, 2, 30, 0, 750000),)], "t timestamp_ntz")
     row = ts.select(whole_seconds("t").alias("w"), epoch_micros("t").alias("m"),
-                    F.lit(dt.datetime(2016, 3, 13, 1, 30)).cast("timestamp_ntz").alias("b")).select(
+                    F.lit("2016-03-13 01:30:00").cast("timestamp_ntz").alias("b")).select(
         "w", "m", epoch_micros("b").alias("mb")).first()
     assert row.w == dt.datetime(2016, 3, 13, 2, 30) and row.m - row.mb == 3_600_750_000
