@@ -18,6 +18,7 @@ from churnwise.operators import cohort as C
 from churnwise.operators import diagnostics as D
 from churnwise.operators import engagement as E
 from churnwise.operators import features as FT
+from churnwise.operators import leavers as L
 from churnwise.operators import model as M
 from churnwise.operators import periods as P
 from churnwise.operators import viewing as V
@@ -187,6 +188,11 @@ def churn_by_tenure(spark: SparkSession, root: str) -> DataFrame:
     return C.churn_by_tenure(workspace(spark, root).cohort)
 
 
+def churned_user_activity(spark: SparkSession, root: str) -> DataFrame:
+    ws = workspace(spark, root)
+    return L.churned_user_activity(ws.cohort, ws.daily_viewing, ws.daily_engagement(), ws.cfg)
+
+
 def active_subscribers_daily(spark: SparkSession, root: str) -> DataFrame:
     return C.active_subscribers_daily(workspace(spark, root).periods, dt.date(2016, 1, 1), dt.date(2016, 7, 31))
 
