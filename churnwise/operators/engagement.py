@@ -90,6 +90,26 @@ def daily_external_comments(resolved: DataFrame, since: dt.date = DEFAULT.since)
     )
 
 
+def daily_external_comments_by_email(
+    external_comments: DataFrame, user_profiles: DataFrame, since: dt.date = DEFAULT.since
+) -> DataFrame:
+    """Credited forum comments per user and day, counted per e-mail before the join.
+
+    Equal to :func:`daily_external_comments` over :func:`resolve_comment_authors`:
+    each profile with the author's e-mail gets the (e-mail, day) count.  The
+    count is combined map-side, so a prolific author reaches the join by
+    e-mail as one row per day, not as every comment.
+    """
+    per_email = (
+        external_comments.filter(F.col("author_email").isNotNull() & (F.col("created_at") >= F.lit(since)))
+        .groupBy("author_email", F.col("created_at").alias("day"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    emails = user_profiles.filter(F.col("email").isNotNull()).select(F.col("id").alias("user_id"), "email")
+    joined = per_email.join(emails, per_email["author_email"] == emails["email"], "inner")
+    return joined.groupBy("user_id", "day").agg(F.sum("_n").alias("num_external_comments"))
+
+
 def daily_engagement(
     contributions: DataFrame,
     community_log: DataFrame,
@@ -109,7 +129,7 @@ def daily_engagement(
         daily_contribution_counts(contributions, since),
         daily_community_counts(community_log, since),
         daily_messages(message_threads, since).withColumnRenamed("sender_id", "user_id"),
-        daily_external_comments(resolve_comment_authors(external_comments, user_profiles), since),
+        daily_external_comments_by_email(external_comments, user_profiles, since),
     ]
     stacked = parts[0]
     for part in parts[1:]:

@@ -219,7 +219,7 @@ def resolve_comment_authors(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_external_comments(spark: SparkSession, root: str) -> DataFrame:
     s = workspace(spark, root).sources
-    return E.daily_external_comments(E.resolve_comment_authors(s.external_comments, s.user_profiles), DEFAULT.since)
+    return E.daily_external_comments_by_email(s.external_comments, s.user_profiles, DEFAULT.since)
 
 
 def daily_engagement(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from churnwise.operators import engagement as E
@@ -67,3 +68,12 @@ def test_shares_and_folds_are_well_formed(spark, data_root):
     folds = Q.contiguous_folds(spark, root)
     assert folds.count() == Q.labelled_cohort(spark, root).count()
     assert folds.groupBy("user_id", "start_date").count().filter("count > 1").count() == 0
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_comment_counts_per_email_equal_row_level_resolution(spark, data_root, scale):
+    s = Sources(spark, os.path.join(data_root, scale))
+    since = dt.date(2016, 5, 1)
+    by_row = E.daily_external_comments(E.resolve_comment_authors(s.external_comments, s.user_profiles), since)
+    by_email = E.daily_external_comments_by_email(s.external_comments, s.user_profiles, since)
+    assert rows(by_email) == rows(by_row) and by_row.count() > 0
