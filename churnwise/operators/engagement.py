@@ -183,21 +183,30 @@ def engagement_activity_summary(daily: DataFrame) -> DataFrame:
 def unmatched_comment_authors(external_comments: DataFrame, user_profiles: DataFrame) -> DataFrame:
     """Forum addresses matching no profile e-mail, with comment counts and first/last day."""
     emails = user_profiles.select(F.col("email").alias("_email")).filter(F.col("_email").isNotNull())
-    comments = external_comments.filter(F.col("author_email").isNotNull())
-    unmatched = comments.join(emails, comments["author_email"] == emails["_email"], "left_anti")
-    return unmatched.groupBy("author_email").agg(
-        F.count(F.lit(1)).alias("comments"),
-        F.min("created_at").alias("first_day"),
-        F.max("created_at").alias("last_day"),
+    # Whether an address matches depends on the address only, so the
+    # comments are summarised per address (combined map-side) first and the
+    # anti join reuses that partitioning.
+    per_address = (
+        external_comments.filter(F.col("author_email").isNotNull())
+        .groupBy("author_email")
+        .agg(
+            F.count(F.lit(1)).alias("comments"),
+            F.min("created_at").alias("first_day"),
+            F.max("created_at").alias("last_day"),
+        )
     )
+    return per_address.join(emails, per_address["author_email"] == emails["_email"], "left_anti")
 
 
 def orphan_contributions(contributions: DataFrame, user_profiles: DataFrame) -> DataFrame:
     """Contribution rows whose user number matches no profile, counted per user number."""
     ids = user_profiles.select(F.col("id").alias("_id"))
-    keyed = contributions.withColumn("_text_id", suffix_id("user_id"))
+    # Counted per user number first (combined map-side), so a busy user
+    # reaches the anti join as one row.
+    counts = contributions.groupBy("user_id").agg(F.count(F.lit(1)).alias("rows"))
+    keyed = counts.withColumn("_text_id", suffix_id("user_id"))
     orphans = keyed.join(ids, keyed["_text_id"] == ids["_id"], "left_anti")
-    return orphans.groupBy("user_id").agg(F.count(F.lit(1)).alias("rows"))
+    return orphans.select("user_id", "rows")
 
 
 # --------------------------------------------------------------------------
