@@ -7,13 +7,16 @@ resends thousands of receipts would make that task hold a large share of the
 log.  Here each key is cut into chunks of a coarse, order-preserving value
 (for example the day of the event):
 
-1. a window over (key, chunk) gives the local previous/next values, the
-   local position, and the chunk's size, first and last event;
-2. one row per (key, chunk) carries that summary, and a window over these
-   small rows per key links each chunk to the neighbouring chunks and sums
-   the sizes of the chunks before it;
-3. the chunk rows are joined back, which fixes the first and last event of
-   each chunk and turns local positions into positions within the key.
+1. a window over (key, chunk) gives the local previous/next values and the
+   local position;
+2. an aggregate gives one row per (key, chunk) with the chunk's size, first
+   and last event (combined map-side, so only partial summaries are
+   shuffled, not the events a second time), and a window over these small
+   rows per key links each chunk to the neighbouring chunks and sums the
+   sizes of the chunks before it;
+3. the chunk rows are joined back on (key, chunk), the partitioning the
+   events already have, which fixes the first and last event of each chunk
+   and turns local positions into positions within the key.
 
 The result equals a window over the key ordered by ``order``, while the
 largest unit of work is one chunk of one key.
@@ -63,24 +66,27 @@ def ordered_neighbours(
 
     part = [*key_cols, _CHUNK]
     w = Window.partitionBy(*part).orderBy(*order)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     payload = F.struct(*[F.col(c) for c in sources]) if sources else F.lit(None)
     # One shuffle of the rows on (key, chunk); every function below shares
     # that partitioning and sort, so they run in a single window operator.
     local = keyed.select(
         "*",
         F.row_number().over(w).alias(_POS),
-        F.count(F.lit(1)).over(whole).alias("_seq_n"),
-        F.first(payload).over(whole).alias("_seq_first"),
-        F.last(payload).over(whole).alias("_seq_last"),
         *[F.lag(src).over(w).alias(f"_seq_lag_{out}") for out, src in lag.items()],
         *[F.lead(src).over(w).alias(f"_seq_lead_{out}") for out, src in lead.items()],
     )
-    # The chunk summary is read off the same rows (their first row per
-    # chunk), so both branches reuse one exchange.
+    # The chunk summary is an aggregate: each input split sends one partial
+    # row per (key, chunk), so the events are shuffled only once.
+    by = F.struct(*[F.col(c) for c in order])
+    summary = keyed.groupBy(*part).agg(
+        F.count(F.lit(1)).alias("_seq_n"),
+        F.min_by(payload, by).alias("_seq_first"),
+        F.max_by(payload, by).alias("_seq_last"),
+    )
     wk = Window.partitionBy(*key_cols).orderBy(_CHUNK)
-    chunks = local.filter(F.col(_POS) == 1).select(
+    chunks = summary.select(
         *part,
+        "_seq_n",
         F.lag("_seq_last").over(wk).alias("_seq_prev"),
         F.lead("_seq_first").over(wk).alias("_seq_next"),
         F.coalesce(F.sum("_seq_n").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_seq_off"),
