@@ -12,7 +12,9 @@ tasks of the current stage.  Every run writes its tables as a new version
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -42,21 +44,31 @@ class Workspace:
         self.run_id = new_run_id()
         self._tables: dict[str, DataFrame] = {}
         self._models: list[M.FoldModel] | None = None
+        # Stages may be requested from several threads (see build_all); each
+        # stage is built under its own lock, so it is written exactly once.
+        self._guard = threading.Lock()
+        self._locks: dict[str, threading.Lock] = {}
 
     # -- stage plumbing ---------------------------------------------------
 
     def path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
 
+    def _lock(self, name: str) -> threading.Lock:
+        with self._guard:
+            return self._locks.setdefault(name, threading.Lock())
+
     def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        if name not in self._tables:
-            self._tables[name] = persist_stage(build(), self.path(name), self.run_id)
-        return self._tables[name]
+        with self._lock(name):
+            if name not in self._tables:
+                self._tables[name] = persist_stage(build(), self.path(name), self.run_id)
+            return self._tables[name]
 
     def _memo(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        if name not in self._tables:
-            self._tables[name] = build()
-        return self._tables[name]
+        with self._lock(name):
+            if name not in self._tables:
+                self._tables[name] = build()
+            return self._tables[name]
 
     # -- stage 1: periods -------------------------------------------------
 
@@ -215,11 +227,26 @@ class Workspace:
     def report(self) -> DataFrame:
         return M.churn_report(self.classified)
 
-    def build_all(self) -> None:
-        """Write every stage table in order: periods, cohort, daily tables, features, scores."""
-        for name in ("periods", "cohort", "daily_viewing", "features", "scores"):
+    def build_all(self, parallelism: int = 4) -> None:
+        """Write every stage table: periods, cohort, daily tables, features, scores.
+
+        The first stages read disjoint sources (mobile log, web logs, viewing
+        log, community logs), so they are submitted as concurrent Spark jobs
+        that share the cluster; the later stages depend on all of them and
+        run in order.
+        """
+        first = [
+            lambda: self.mobile_boundaries,
+            lambda: self.web_periods,
+            lambda: self.daily_viewing,
+            lambda: self.show_popularity,
+            self.daily_engagement,
+        ]
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            for done in [pool.submit(step) for step in first]:
+                done.result()
+        for name in ("periods", "cohort", "features", "scores"):
             getattr(self, name)
-        self.daily_engagement()
 
 
 def run_retention_job(
