@@ -89,6 +89,35 @@ def resubscription_gaps(periods: DataFrame, cfg: RetentionConfig = DEFAULT) -> D
     return pairs.select("user_id", "rank", "next_sub_method", gap.alias("gap_days"))
 
 
+def plan_transitions(periods: DataFrame, cfg: RetentionConfig = DEFAULT) -> DataFrame:
+    """How users move between plans and channels from one period to their next (by rank).
+
+    One row per (from channel, from plan, to channel, to plan): transitions,
+    distinct users, the mean local-day gap from the end of one period to the
+    start of the next, and how many next periods start before the previous
+    one ends (overlaps).  A NULL plan is its own group.  The next period is
+    an equi-join on (user, rank + 1); the grouping is combined map-side, so
+    the most common pair (renewing the same plan) costs one partial row per
+    input split.
+    """
+    cur = periods.select(
+        "user_id", (F.col("rank") + 1).alias("_next_rank"), F.col("sub_method").alias("from_method"),
+        F.col("plan_id").alias("from_plan"), "end_date",
+    )
+    nxt = periods.select(
+        "user_id", F.col("rank").alias("_next_rank"), F.col("sub_method").alias("to_method"),
+        F.col("plan_id").alias("to_plan"), F.col("start_date").alias("_next_start"),
+    )
+    pairs = null_safe_join(cur, nxt, ["user_id", "_next_rank"], "inner")
+    gap = days_between(local_date("end_date", cfg.offset_hours), local_date("_next_start", cfg.offset_hours))
+    return pairs.withColumn("_gap", gap).groupBy("from_method", "from_plan", "to_method", "to_plan").agg(
+        F.count(F.lit(1)).alias("transitions"),
+        F.count_distinct("user_id").alias("users"),
+        F.avg("_gap").alias("avg_gap_days"),
+        F.count_if(F.col("_gap") < 0).alias("overlaps"),
+    )
+
+
 def reactivation_rates(periods: DataFrame, horizons: tuple[int, ...] = (30, 90, 180),
                        cfg: RetentionConfig = DEFAULT) -> DataFrame:
     """Per channel: periods with an end, and how many of their users start the next period soon after.
@@ -164,3 +193,12 @@ FROM (
     ON a.user_id IS NOT DISTINCT FROM b.user_id AND b.rank = a.rank + 1
   WHERE a.end_date IS NOT NULL
 ) t GROUP BY sub_method""")
+
+PLAN_TRANSITIONS_SQL = with_parts(*PERIOD_PARTS, final=f"""
+SELECT a.sub_method AS from_method, a.plan_id AS from_plan, b.sub_method AS to_method, b.plan_id AS to_plan,
+  count(*) AS transitions, count(DISTINCT a.user_id) AS users,
+  avg({local_day('b.start_date')} - {local_day('a.end_date')}) AS avg_gap_days,
+  count(*) FILTER (WHERE {local_day('b.start_date')} - {local_day('a.end_date')} < 0) AS overlaps
+FROM subscription_periods a JOIN subscription_periods b
+  ON a.user_id IS NOT DISTINCT FROM b.user_id AND b.rank = a.rank + 1
+GROUP BY ALL""")

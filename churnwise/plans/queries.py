@@ -112,6 +112,10 @@ def resubscription_gaps(spark: SparkSession, root: str) -> DataFrame:
     return D.resubscription_gaps(workspace(spark, root).periods)
 
 
+def plan_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return D.plan_transitions(workspace(spark, root).periods)
+
+
 def reactivation_rates(spark: SparkSession, root: str) -> DataFrame:
     return D.reactivation_rates(workspace(spark, root).periods)
 
