@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from churnwise.config import DEFAULT
 from churnwise.functions.columns import suffix_id
 from churnwise.operators.cohort import COHORT_PARTS
+from churnwise.operators.common import bounded_broadcast
 from churnwise.operators.periods import PERIOD_PARTS
 from churnwise.operators.sqltext import with_parts
 
@@ -139,15 +140,27 @@ def daily_engagement(
     )
 
 
+# Cohort periods (a user id and two dates per row) are broadcast up to this many rows.
+COHORT_BROADCAST_ROWS = 1_000_000
+
+
 def within_period(facts: DataFrame, cohort: DataFrame, day_col: str) -> DataFrame:
     """Facts of a user dated inside one of the user's cohort periods (UTC dates, both ends).
 
     A user with two cohort periods covering a day gets that fact twice.
+    The periods are narrow rows; up to ``COHORT_BROADCAST_ROWS`` of them are
+    broadcast, so the facts are not shuffled by user for the join and the
+    aggregates that follow spread a heavy user over its own finer keys.
+    Above the bound the join is shuffled and adaptive skew splitting
+    handles a heavy user.
     """
-    periods = cohort.select(
-        F.col("user_id").alias("_u"),
-        F.to_date("start_date").alias("_lo"),
-        F.to_date("end_date").alias("_hi"),
+    periods = bounded_broadcast(
+        cohort.select(
+            F.col("user_id").alias("_u"),
+            F.to_date("start_date").alias("_lo"),
+            F.to_date("end_date").alias("_hi"),
+        ),
+        COHORT_BROADCAST_ROWS,
     )
     joined = facts.join(
         periods,

@@ -7,13 +7,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the job relies on: UTC wall clock, ANSI arithmetic, adaptive
-# execution with skew splitting, and no web UI.
+# execution with skew splitting (also where the split join is followed by an
+# aggregate on the same key, at the price of one more shuffle), and no web UI.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
 }
 
