@@ -1,10 +1,11 @@
-"""What churned subscribers do after their period ends.
+"""Cohort activity around churn: before the cut-off by label, and after a churned period ends.
 
 A churned cohort row is a running period on the cut-off day whose local end
-falls before the horizon.  For each such row this module measures the
-viewing (credited to the device owner, as in the feature job) and the
-community engagement of the user on the days after the end: do leavers keep
-watching for free, or go quiet?
+falls before the horizon.  This module measures the viewing (credited to
+the device owner, as in the feature job) and the community engagement of
+cohort users in the weeks before the cut-off, by label (do churners fade
+before they leave?), and on the days after a churned period ends (do
+leavers keep watching for free, or go quiet?).
 """
 
 from __future__ import annotations
@@ -102,6 +103,72 @@ def churned_user_activity(
     return out.withColumn("active_after_end", active).select(*OUTPUT_COLUMNS)
 
 
+WEEKLY_COLUMNS = [
+    "churn", "week_before", "cohort_rows", "viewing_rows", "play_minutes", "engaged_rows", "engagement_actions",
+    "minutes_per_row",
+]
+
+
+def weekly_activity_by_label(
+    cohort: DataFrame,
+    daily_viewing: DataFrame,
+    daily_engagement: DataFrame,
+    cfg: RetentionConfig = DEFAULT,
+    weeks: int | None = None,
+) -> DataFrame:
+    """Per churn label and week before the cut-off day: cohort rows with viewing or engagement, and their totals.
+
+    ``week_before`` 1 is the seven days before the cut-off day, 2 the seven
+    before those, up to ``weeks``; by default as many whole weeks as lie
+    between ``cfg.since`` (where the daily tables start) and the cut-off
+    day, so no reported week is cut short.  A user's activity counts for each of
+    the user's cohort rows, whether or not the period had started.
+    ``minutes_per_row`` divides the week's minutes by all cohort rows of the
+    label.  Every (label, week) is reported, with zeros when nobody was
+    active.
+    """
+    weeks = weeks or (cfg.as_of - cfg.since).days // 7
+    lo, hi = cfg.as_of - dt.timedelta(days=7 * weeks), cfg.as_of - dt.timedelta(days=1)
+    none = F.lit(None).cast("bigint")
+    viewing = (
+        daily_viewing.filter(F.col("date_d").between(F.lit(lo), F.lit(hi)))
+        .groupBy("user_id", F.col("date_d").alias("day"))
+        .agg(F.sum("num_play_minutes").alias("_minutes"))
+        .select("user_id", "day", F.lit(1).alias("_v"), "_minutes", none.alias("_actions"))
+    )
+    engagement = daily_engagement.filter(F.col("day").between(F.lit(lo), F.lit(hi))).select(
+        "user_id", "day", F.lit(0).alias("_v"), none.alias("_minutes"), sum(F.col(c) for c in ACTIONS).alias("_actions")
+    )
+    week = F.ceil(F.datediff(F.lit(cfg.as_of), F.col("day")) / F.lit(7)).cast("int")
+    # At most `weeks` rows per user leave this aggregate, so the join by
+    # user below carries a bounded number of rows for any user.
+    per_week = viewing.unionByName(engagement).groupBy("user_id", week.alias("week_before")).agg(
+        F.max("_v").alias("_viewed"),
+        F.coalesce(F.sum("_minutes"), F.lit(0).cast("bigint")).alias("_minutes"),
+        F.max(F.when(F.col("_actions") > 0, 1).otherwise(0)).alias("_engaged"),
+        F.coalesce(F.sum("_actions"), F.lit(0).cast("bigint")).alias("_actions"),
+    )
+    rows = cohort.select("user_id", "churn")
+    active = rows.join(per_week, "user_id", "inner").groupBy("churn", "week_before").agg(
+        F.count_if(F.col("_viewed") == 1).alias("viewing_rows"),
+        F.sum("_minutes").alias("play_minutes"),
+        F.count_if(F.col("_engaged") == 1).alias("engaged_rows"),
+        F.sum("_actions").alias("engagement_actions"),
+    )
+    # Two labels times `weeks` rows: the full grid comes from a generator
+    # over the per-label counts.
+    grid = rows.groupBy("churn").agg(F.count(F.lit(1)).alias("cohort_rows")).select(
+        "churn", "cohort_rows", F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("week_before")
+    )
+    zero = F.lit(0).cast("bigint")
+    out = grid.join(active, ["churn", "week_before"], "left").select(
+        "churn", "week_before", "cohort_rows",
+        *[F.coalesce(F.col(c), zero).cast("bigint").alias(c)
+          for c in ["viewing_rows", "play_minutes", "engaged_rows", "engagement_actions"]],
+    )
+    return out.withColumn("minutes_per_row", F.col("play_minutes") / F.col("cohort_rows")).select(*WEEKLY_COLUMNS)
+
+
 # -- reference SQL ---------------------------------------------------------
 
 _ACTIVITY = ("after_end_activity", f"""
@@ -125,3 +192,32 @@ LEFT JOIN after_end_activity a
   ON a.user_id = c.user_id AND a.day > CAST(c.end_date AS DATE) AND a.day <= CAST(c.end_date AS DATE) + {AFTER_DAYS}
 WHERE c.churn = 1
 GROUP BY c.user_id, c.rank, c.plan_id, c.start_date, c.end_date, c.sub_method""")
+
+_WEEKLY = ("weekly_activity", f"""
+SELECT user_id, CAST(ceil((DATE '2016-06-15' - day) / 7.0) AS INT) AS week_before, max(v) AS viewed,
+  CAST(coalesce(sum(minutes), 0) AS BIGINT) AS minutes,
+  max(CASE WHEN actions > 0 THEN 1 ELSE 0 END) AS engaged, CAST(coalesce(sum(actions), 0) AS BIGINT) AS actions
+FROM (
+  SELECT user_id, date_d AS day, 1 AS v, sum(num_play_minutes) AS minutes, CAST(NULL AS BIGINT) AS actions
+  FROM daily_viewing WHERE date_d BETWEEN DATE '2016-05-04' AND DATE '2016-06-14' GROUP BY user_id, date_d
+  UNION ALL
+  SELECT user_id, day, 0, NULL, {' + '.join(ACTIONS)} FROM daily_engagement
+  WHERE day BETWEEN DATE '2016-05-04' AND DATE '2016-06-14'
+) t GROUP BY 1, 2""")
+
+WEEKLY_ACTIVITY_BY_LABEL_SQL = with_parts(
+    *PERIOD_PARTS, *COHORT_PARTS, *VIEWING_PARTS[:2], *ENGAGEMENT_PARTS[:-1], _WEEKLY, final="""
+SELECT b.churn, wk.week_before, b.cohort_rows,
+  CAST(coalesce(a.viewing_rows, 0) AS BIGINT) AS viewing_rows, CAST(coalesce(a.play_minutes, 0) AS BIGINT) AS play_minutes,
+  CAST(coalesce(a.engaged_rows, 0) AS BIGINT) AS engaged_rows,
+  CAST(coalesce(a.engagement_actions, 0) AS BIGINT) AS engagement_actions,
+  coalesce(a.play_minutes, 0) / b.cohort_rows AS minutes_per_row
+FROM (SELECT churn, count(*) AS cohort_rows FROM labelled_cohort GROUP BY churn) b
+JOIN (SELECT CAST(range AS INT) AS week_before FROM range(1, 7)) wk ON true
+LEFT JOIN (
+  SELECT c.churn, w.week_before, count(*) FILTER (WHERE w.viewed = 1) AS viewing_rows,
+    sum(w.minutes) AS play_minutes, count(*) FILTER (WHERE w.engaged = 1) AS engaged_rows,
+    sum(w.actions) AS engagement_actions
+  FROM labelled_cohort c JOIN weekly_activity w ON c.user_id = w.user_id
+  GROUP BY c.churn, w.week_before
+) a ON a.churn = b.churn AND a.week_before = wk.week_before""")

@@ -197,6 +197,11 @@ def churned_user_activity(spark: SparkSession, root: str) -> DataFrame:
     return L.churned_user_activity(ws.cohort, ws.daily_viewing, ws.daily_engagement(), ws.cfg)
 
 
+def weekly_activity_by_label(spark: SparkSession, root: str) -> DataFrame:
+    ws = workspace(spark, root)
+    return L.weekly_activity_by_label(ws.cohort, ws.daily_viewing, ws.daily_engagement(), ws.cfg)
+
+
 def active_subscribers_daily(spark: SparkSession, root: str) -> DataFrame:
     return C.active_subscribers_daily(workspace(spark, root).periods, dt.date(2016, 1, 1), dt.date(2016, 7, 31))
 
