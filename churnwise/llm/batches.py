@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 # Texts are worked on in slices of about this many UTF-8 bytes, so the arrays
 # of a task stay small however many rows an Arrow batch has.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 8 << 20
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -40,20 +40,21 @@ def gather_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
 
 
 class TwoGenerationCache:
-    """A dictionary that holds at most twice ``limit`` entries and forgets the least recently filled half."""
+    """Remembers what was made for a key; holds about twice ``limit`` entries and forgets the older half."""
 
-    def __init__(self, limit: int = 300_000):
+    def __init__(self, limit: int = 400_000):
         self.limit, self.young, self.old = limit, {}, {}
 
-    def get(self, key):
-        found = self.young.get(key)
-        if found is None:
-            found = self.old.get(key)
-            if found is not None:
-                self.put(key, found)
-        return found
-
-    def put(self, key, value) -> None:
-        if len(self.young) >= self.limit:
+    def get_all(self, keys: list, make: Callable[[list], Iterable]) -> list:
+        """The value of every key; ``make`` gets the distinct unknown keys at once and returns their values."""
+        found = list(map(self.young.get, keys))
+        unknown = [i for i, value in enumerate(found) if value is None]
+        for i in unknown:
+            found[i] = self.old.get(keys[i])
+        if new := [i for i in unknown if found[i] is None]:
+            for i, value in zip(new, make([keys[i] for i in new])):
+                found[i] = value
+        if len(self.young) + len(unknown) > self.limit:
             self.old, self.young = self.young, {}
-        self.young[key] = value
+        self.young.update((keys[i], found[i]) for i in unknown)
+        return found

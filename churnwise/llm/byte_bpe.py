@@ -71,18 +71,13 @@ class Codec:
         self.cache = TwoGenerationCache()
 
     def _piece_ids(self, piece: bytes) -> bytes:
-        found = self.cache.get(piece)
-        if found is None:
-            ids = merge(piece, self.ranks) if len(piece) <= LONG_PIECE else merge_long(piece, self.ranks)
-            found = np.array(ids, np.uint32).tobytes()
-            if len(piece) <= LONG_PIECE:
-                self.cache.put(piece, found)
-        return found
+        ids = merge(piece, self.ranks) if len(piece) <= LONG_PIECE else merge_long(piece, self.ranks)
+        return np.array(ids, np.uint32).tobytes()
 
     def encode(self, texts: list[str]) -> Encoded:
         found, counts = pieces(texts)
         coded = found.dictionary_encode()
-        distinct = [self._piece_ids(p) for p in coded.dictionary.to_pylist()]
+        distinct = self.cache.get_all(coded.dictionary.to_pylist(), lambda new: map(self._piece_ids, new))
         lengths = np.fromiter(map(len, distinct), np.int64, len(distinct)) // 4
         which = coded.indices.to_numpy(zero_copy_only=False)
         per_piece = lengths[which]

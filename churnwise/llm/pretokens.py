@@ -63,9 +63,9 @@ def _automaton() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
                 known[h] = len(order)
                 order.append(h)
     maps = np.array(order, dtype=np.uint8)
-    compose = np.array([[known[tuple(maps[g][maps[f]])] for g in range(len(order))] for f in range(len(order))], np.int32)
+    compose = np.array([[known[tuple(maps[g][maps[f]])] for g in range(len(order))] for f in range(len(order))], np.uint16)
     begins = np.array([[_step(s, k)[1] for k in range(9)] for s in range(8)])
-    return compose, maps, np.array([known[f] for f in steps], np.int32), begins
+    return compose, maps, np.array([known[f] for f in steps], np.uint16), begins
 
 
 @lru_cache(maxsize=1)
@@ -82,22 +82,24 @@ def _scan(functions: np.ndarray, compose: np.ndarray) -> np.ndarray:
     n, m = len(functions), len(compose)
     flat = compose.ravel()
     if n <= _BLOCK:
-        out, acc = np.zeros(n, np.int32), 0
+        out, acc = np.zeros(n, np.uint16), 0
         for i, f in enumerate(functions.tolist()):
             out[i] = acc
-            acc = flat[acc * m + f]
+            acc = int(flat[acc * m + f])
         return out
     rows = -(-n // _BLOCK)
-    padded = np.zeros(rows * _BLOCK, np.int32)
+    padded = np.zeros(rows * _BLOCK, np.uint16)
     padded[:n] = functions
     columns = np.ascontiguousarray(padded.reshape(rows, _BLOCK).T)
     before = np.empty_like(columns)
-    acc = np.zeros(rows, np.int32)
+    acc = np.zeros(rows, np.uint16)
     for j in range(_BLOCK):  # all blocks advance together
         before[j] = acc
-        acc = flat[acc * m + columns[j]]
-    start = _scan(acc, compose)
-    return flat[start[None, :] * m + before].T.reshape(-1)[:n]
+        acc = flat.take(acc * np.int64(m) + columns[j])
+    start = _scan(acc, compose) * np.int64(m)
+    for j in range(_BLOCK):
+        columns[j] = flat.take(start + before[j])
+    return columns.T.reshape(-1)[:n]
 
 
 def classify(points: np.ndarray, is_end: np.ndarray) -> np.ndarray:

@@ -49,12 +49,8 @@ class Counter:
         self.cache = TwoGenerationCache()
 
     def piece(self, piece: bytes) -> int:
-        count = self.cache.get(piece)
-        if count is None:
-            merges, _ = heap_merge(piece, lambda left, right: self.ranks.get((left, right)))
-            count = len(piece) - merges
-            self.cache.put(piece, count)
-        return count
+        merges, _ = heap_merge(piece, lambda left, right: self.ranks.get((left, right)))
+        return len(piece) - merges
 
     def texts(self, texts: list[str]) -> np.ndarray:
         """Tokens of each text."""
@@ -66,7 +62,8 @@ class Counter:
             parts = [p for s in split for p in s]
         found, per_part = pieces(parts)
         coded = found.dictionary_encode()
-        counts = np.fromiter(map(self.piece, coded.dictionary.to_pylist()), np.int64, len(coded.dictionary))
+        distinct = self.cache.get_all(coded.dictionary.to_pylist(), lambda new: map(self.piece, new))
+        counts = np.array(distinct, np.int64)
         sums = np.append(0, np.cumsum(counts[coded.indices.to_numpy(zero_copy_only=False)]))
         per_part = np.diff(sums[np.cumsum(per_part)], prepend=0)
         if owner is None:
