@@ -1,0 +1,32 @@
+"""Connected components of an edge table, by alternating star contraction."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The smallest node of each node's component: node, component; for every node of ``edges`` (a, b).
+
+    Each round links a node's larger neighbours, then its smaller ones, to the smallest neighbour.  The edge table
+    never grows, and the number of rounds grows with the logarithm of the longest path.  Rounds are checkpointed.
+    """
+    stars = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct()
+    stars = stars.checkpoint()
+    seen = None
+    while True:
+        both = stars.unionAll(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        large = both.join(lowest, "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        joined = large.join(lowest, "a")
+        small = joined.filter("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        stars = small.unionAll(lowest.select("a", F.col("low").alias("b"))).distinct().checkpoint()
+        state = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == seen:
+            break
+        seen = state
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(
+        stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    )
