@@ -41,6 +41,20 @@ def _document_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def _lines(docs: DataFrame, *more: str) -> DataFrame:
+    """doc_id, document, place and leaf of every line of SHORTEST tokens or more; also the ``line`` itself if asked for."""
+
+    def leaf(line: Column) -> Column:
+        of = lambda tokens: F.when(F.size(tokens) >= SHORTEST, F.xxhash64(F.size(tokens), F.slice(tokens, 1, LEAD)))
+        return F.element_at(F.transform(F.array(_tokens(line)), of), 1)  # tokens are made once
+
+    def entry(line: Column, place: Column) -> Column:
+        return F.struct(place.alias("place"), leaf(line).alias("leaf"), *(line.alias(name) for name in more))
+
+    split = docs.select("doc_id", _document_key().alias("document"), F.explode(F.transform(F.split("text", "\n"), entry)).alias("l"))
+    return split.select("doc_id", "document", "l.*").filter("leaf is not null")
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines to leave out: document (key of doc_id and text), places (line numbers from 0)."""
     spark = docs.sparkSession
@@ -50,14 +64,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         table.write.parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
 
-    split = docs.select("doc_id", _document_key().alias("document"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    lines = split.withColumn("tokens", _tokens(F.col("line"))).filter(F.size("tokens") >= SHORTEST)
-    lines = lines.withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEAD))).drop("line")
     several = F.min("document") < F.max("document")
-    leaves = written(lines.groupBy("leaf").agg(several.alias("several")).filter("several").select("leaf"), "leaves")
-    # Only leaves that more than one document reaches are looked at further.
-    lines = lines.join(leaves, "leaf").withColumn("own", F.xxhash64("tokens"))
-    lines = written(lines, "lines")
+    leaves = written(_lines(docs).groupBy("leaf").agg(several.alias("several")).filter("several").select("leaf"), "leaves")
+    # Only lines of leaves that more than one document reaches are looked at further.
+    lines = _lines(docs, "line").join(leaves, "leaf").withColumn("tokens", _tokens(F.col("line"))).drop("line")
+    lines = written(lines.withColumn("own", F.xxhash64("tokens")), "lines")
     commonest = lines.groupBy("leaf", "own").count().groupBy("leaf").agg(F.max(F.struct("count", "own")).getField("own").alias("own"))
     template = lines.join(commonest, ["leaf", "own"]).groupBy("leaf").agg(F.max("tokens").alias("template"))
     equal = F.aggregate(F.zip_with("tokens", "template", lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, x: n + x)
