@@ -175,6 +175,17 @@ def judge(docs: DataFrame) -> DataFrame:
     return passed.unionAll(failed)
 
 
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The documents that :func:`judge` keeps, with all their columns.
+
+    Rows are matched by a key of text, language and source, which decide the verdict alone.
+    """
+    key = F.xxhash64("text", "lang", "source")
+    judged = judge(docs.select(key.alias("doc_id"), "text", "lang", "source"))
+    good = judged.filter("kept").select(F.col("doc_id").alias("__key")).distinct()
+    return docs.withColumn("__key", key).join(good, "__key", "left_semi").select(docs.columns)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on every document, with the statistics behind it."""
     return judge(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -1 +1,59 @@
-"""The text-corpus pipeline: filter, deduplicate, decontaminate and encode documents."""
+"""The text-corpus pipeline: filter, deduplicate, decontaminate and encode documents.
+
+Each stage takes the session, the documents that the stage before it kept, and
+the folder of source tables.  All but the last return the columns of
+``documents``; every result is written and read again, so a lost executor
+repeats the tasks of one stage only.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from churnwise.llm import byte_bpe, decontaminate, line_templates, near_duplicates, quality
+from churnwise.session import new_work_dir
+
+
+def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that pass the fixed rules and are no outliers of their language and source."""
+    return quality.keep_good(docs)
+
+
+def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """All documents, without lines whose template another document had before; n_chars follows the text."""
+    return line_templates.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near-duplicates."""
+    return near_duplicates.keep_one_of_each(docs)
+
+
+def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents without benchmark items in them."""
+    return decontaminate.remove_contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def encoding(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """doc_id, the token ids, each token's byte offset, and the bytes that the ids decode to."""
+    return byte_bpe.encode_decode(docs.select("doc_id", "text"), byte_bpe.multilingual_ranks()).drop("text")
+
+
+STAGES = [
+    ("quality rules", quality_rules),
+    ("line dedup", line_dedup),
+    ("near-duplicates", near_dedup),
+    ("decontamination", decontamination),
+    ("byte-level BPE", encoding),
+]
+
+
+def run(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply all stages to the documents of a folder and return the last one's table."""
+    work = new_work_dir(spark, "corpus")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for i, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, folder).write.parquet(f"{work}/{i}")
+        docs = spark.read.parquet(f"{work}/{i}")
+    return docs
