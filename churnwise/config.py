@@ -8,21 +8,30 @@ calendar.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 from dataclasses import dataclass
 
 
+def _add_month(day: dt.date, months: int) -> dt.date:
+    """The same day some months later; the last of that month where it has no such day."""
+    year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
+    return dt.date(year, month + 1, min(day.day, calendar.monthrange(year, month + 1)[1]))
+
+
 @dataclass(frozen=True)
 class RetentionConfig:
     # Cut-off day: a period must be running on it to enter the cohort.
     as_of: dt.date = dt.date(2016, 6, 15)
-    # A running period that ends (local date) before this day is a churn.
-    horizon: dt.date = dt.date(2016, 7, 15)
-    # First day of activity kept for daily counters and device links.
-    since: dt.date = dt.date(2016, 5, 1)
-    # Look-back windows, both ends included: 32 days and 8 days.
-    long_window: tuple[dt.date, dt.date] = (dt.date(2016, 5, 15), dt.date(2016, 6, 15))
-    short_window: tuple[dt.date, dt.date] = (dt.date(2016, 6, 8), dt.date(2016, 6, 15))
+    # The days below follow the cut-off day where they are None; the properties
+    # without "_day" and "_days" give the days in use.
+    # A running period that ends (local date) before this day is a churn; one month after the cut-off.
+    horizon_day: dt.date | None = None
+    # First day of activity kept for daily counters and device links; the first of the month before.
+    since_day: dt.date | None = None
+    # Look-back windows, both ends included: the month and the week before the cut-off day.
+    long_days: tuple[dt.date, dt.date] | None = None
+    short_days: tuple[dt.date, dt.date] | None = None
     # Hours added to UTC times before taking the local calendar day.
     offset_hours: int = 8
     # Plans billed yearly; their subscribers are left out of the cohort.
@@ -57,6 +66,22 @@ class RetentionConfig:
     # Day used to compute ages; None means as_of.
     today: dt.date | None = None
 
+    @property
+    def horizon(self) -> dt.date:
+        return self.horizon_day or _add_month(self.as_of, 1)
+
+    @property
+    def since(self) -> dt.date:
+        return self.since_day or _add_month(self.as_of.replace(day=1), -1)
+
+    @property
+    def long_window(self) -> tuple[dt.date, dt.date]:
+        return self.long_days or (_add_month(self.as_of, -1), self.as_of)
+
+    @property
+    def short_window(self) -> tuple[dt.date, dt.date]:
+        return self.short_days or (self.as_of - dt.timedelta(days=7), self.as_of)
+
     @property
     def age_day(self) -> dt.date:
         return self.today or self.as_of

@@ -30,11 +30,18 @@ def persist_stage(df: DataFrame, path: str, run_id: str, partition_by: list[str]
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    return df.sparkSession.read.parquet(target)
+    table = df.sparkSession.read.parquet(target)
+    finished = table.sparkSession.createDataFrame([(run_id, table.count())], f"{VERSION_COLUMN} string, rows bigint")
+    finished.coalesce(1).write.mode("append").parquet(_versions(path))
+    return table
+
+
+def _versions(path: str) -> str:
+    """The list of finished versions of a stage table, one row each."""
+    return f"{path.rstrip('/')}-versions"
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version of a stage table written by :func:`persist_stage`."""
-    table = spark.read.parquet(path)
-    latest = table.agg(F.max(VERSION_COLUMN)).first()[0]
-    return table.filter(F.col(VERSION_COLUMN) == latest).drop(VERSION_COLUMN)
+    """The newest finished version of a stage table, an empty one included; a write that broke off is not seen."""
+    latest = spark.read.parquet(_versions(path)).agg(F.max(VERSION_COLUMN)).first()[0]
+    return spark.read.parquet(f"{path.rstrip('/')}/{VERSION_COLUMN}={latest}")
