@@ -116,7 +116,7 @@ def encode_decode(docs: DataFrame, rank_file: str, text: str = "text") -> DataFr
     A null text counts as empty; an empty text has no ids.  Rows keep their other columns; columns of ``docs``
     that are already called like the three new ones are replaced.  Repeated rows are all kept.
     """
-    shared = _share(docs.sparkSession, rank_file)
+    shared = share_file(docs.sparkSession, rank_file)
     new = {"ids": pa.list_(pa.int32()), "token_offsets": pa.list_(pa.int64()), "decoded": pa.binary()}
     rest = docs.drop(*new)
 
@@ -140,7 +140,7 @@ def encoding_digests(docs: DataFrame, rank_file: str) -> DataFrame:
 
     Rows follow the rules of :func:`encode_decode`; ids and bytes are hashed where they are made, so neither travels.
     """
-    shared = _share(docs.sparkSession, rank_file)
+    shared = share_file(docs.sparkSession, rank_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(shared)
@@ -172,7 +172,7 @@ def multilingual_ranks(tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
-def _share(spark: SparkSession, path: str) -> Broadcast:
+def share_file(spark: SparkSession, path: str) -> Broadcast:
     """The vocabulary file, read once and sent to the workers (about a megabyte, whatever the corpus)."""
     with open(path, "rb") as file:
         return spark.sparkContext.broadcast(file.read())
