@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,13 +36,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Stage tables written by the convenience entry points go below it, so they
     survive the loss of any executor.  The folder must be set on the session
-    (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``).
+    (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``), except in
+    local mode.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if root:
             spark.sparkContext.setCheckpointDir(root)
+    if not root and spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master:
+        # Driver and executors are one process here, so a folder of this machine is shared by all.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="churnwise-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for stage tables")
     return root.rstrip("/")
