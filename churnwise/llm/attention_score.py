@@ -7,30 +7,38 @@ and last subword.  The words within a class are counted over all training
 documents by Spark.  A text is scored in windows that overlap by CONTEXT
 words, and each word is scored once.
 
+Texts are split once and written in slices of about SLICE_BYTES: the distinct
+words of the slice, and for each token the number of its word.  What Spark
+counts, shuffles and joins is the distinct words of slices, so a frequent word
+is one row a slice, however often it occurs.
+
 Weights are fitted by data-parallel rounds: every task starts from the same
-weights, takes one window of each of its training documents, and the results
-are averaged by Spark.  So the fit grows with the corpus, and what reaches the
-driver is one set of weights, whatever the corpus.
+weights, takes its share of the windows of all its training documents, and the
+results are averaged by Spark.  Each window is used in one round.  So the fit
+grows with the corpus, and what reaches the driver is one set of weights,
+whatever the corpus.
 """
 
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm.batches import text_slices
 from churnwise.llm.byte_bpe import Codec, codec_of, share_file
+from churnwise.session import new_work_dir
 
 CLASSES, SUBWORDS, WIDTH, WINDOW, CONTEXT = 32, 1024, 16, 64, 16
-ROUNDS, RATE, BATCH = 2, 0.5, 16
+ROUNDS, RATE, BATCH = 2, 0.5, 32
+SLICE_BYTES = 4 << 20
 SHAPES = {"first": (SUBWORDS, WIDTH), "last": (SUBWORDS, WIDTH), "place": (WINDOW, WIDTH), "q": (WIDTH, WIDTH), "k": (WIDTH, WIDTH), "v": (WIDTH, WIDTH), "out": (WIDTH, CLASSES), "bias": (CLASSES,)}
+_SLICE = "slice bigint, doc_ids array<bigint>, held_out array<boolean>, counts array<bigint>, words array<string>, trained array<bigint>, subwords binary, tokens binary"
 
 
 def initial_weights() -> dict[str, np.ndarray]:
@@ -39,29 +47,50 @@ def initial_weights() -> dict[str, np.ndarray]:
     return {n: np.zeros(s, np.float32) if n in zero else draw.normal(0, 0.2, s).astype(np.float32) for n, s in SHAPES.items()}
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Lower-case words of every text and an end for each, and the number of tokens of each text."""
-    lower = pc.ascii_lower(pc.fill_null(texts, ""))
-    lists = [[w for w in t.translate(_SPACES).split(" ") if w] + ["\n"] for t in lower.to_pylist()]
-    return pa.array([w for words in lists for w in words], pa.string()), np.array([len(x) for x in lists], np.int64)
-
+    # On bytes, lower and split know A-Z and the six ASCII spaces only.
+    lists = [(t or b"").lower().split() + [b"\n"] for t in texts.cast(pa.binary()).to_pylist()]
+    return pa.array([w for words in lists for w in words], pa.binary()).dictionary_encode(), np.array([len(x) for x in lists], np.int64)
 
-_SPACES = {c: " " for c in range(0x09, 0x0E)}
 
+def word_ends(words: list[bytes], codec: Codec) -> np.ndarray:
+    """(first, last) subword id of each word, folded into SUBWORDS."""
+    coded = codec.encode([" " + w.decode() for w in words])
+    ends = np.cumsum(coded.counts)
+    return np.stack([coded.ids[ends - coded.counts], coded.ids[ends - 1]], 1) % SUBWORDS
 
-def word_features(words: pa.Array, codec: Codec) -> tuple[np.ndarray, np.ndarray]:
-    """(first, last) subword id of each word, folded into SUBWORDS, and its class."""
-    coded = words.dictionary_encode()
-    ids = codec.encode([" " + w for w in coded.dictionary.to_pylist()])
-    ends = np.cumsum(ids.counts)
-    pair = np.stack([ids.ids[ends - ids.counts], ids.ids[ends - 1]], 1).astype(np.int64) % SUBWORDS
-    kinds = np.array([_class(w) for w in coded.dictionary.to_pylist()], np.int64)
-    which = coded.indices.to_numpy(zero_copy_only=False)
-    return pair[which], kinds[which]
 
+def write_slices(docs: DataFrame, codec_file: str, path: str) -> DataFrame:
+    """Split the texts of docs (doc_id, text, held_out) into words and write them in slices, one a row."""
+    shared = share_file(docs.sparkSession, codec_file)
 
-def _class(word: str) -> int:
-    return zlib.crc32(word.encode()) % CLASSES
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec, part = codec_of(shared), TaskContext.get().partitionId()
+        for i, batch in enumerate(text_slices(batches, "text", SLICE_BYTES)):
+            coded, counts = split_words(batch.column("text"))
+            words, tokens = coded.dictionary, coded.indices.to_numpy().astype("<i4")
+            learnt = ~np.repeat(batch.column("held_out").to_numpy(zero_copy_only=False), counts)
+            values = {
+                "slice": (part << 32) + i,
+                "doc_ids": batch.column("doc_id").to_pylist(),
+                "held_out": batch.column("held_out").to_pylist(),
+                "counts": counts,
+                "words": words.cast(pa.string()).to_pylist(),
+                "trained": np.bincount(tokens[learnt], minlength=len(words)),
+                "subwords": word_ends(words.to_pylist(), codec).astype("<i2").tobytes(),
+                "tokens": tokens.tobytes(),
+            }
+            yield pa.RecordBatch.from_pylist([values], _ARROW_SLICE)
+
+    docs.mapInArrow(run, _SLICE).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+_ARROW_SLICE = pa.schema(
+    [("slice", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("counts", pa.list_(pa.int64()))]
+    + [("words", pa.list_(pa.string())), ("trained", pa.list_(pa.int64())), ("subwords", pa.binary()), ("tokens", pa.binary())]
+)
 
 
 def forward(w: dict, pairs: np.ndarray) -> dict:
@@ -91,66 +120,94 @@ def gradients(w: dict, pairs: np.ndarray, kinds: np.ndarray) -> dict[str, np.nda
     dx = dy + dq @ w["q"].T + dk @ w["k"].T + dv @ w["v"].T
     product = lambda a, b: np.tensordot(a, b, ((0, 1), (0, 1)))
     g = {"q": product(f["x"], dq), "k": product(f["x"], dk), "v": product(f["x"], dv), "out": product(f["y"], d), "bias": d.sum((0, 1))}
-    g |= {n: np.zeros(SHAPES[n], np.float32) for n in ("first", "last", "place")}
-    np.add.at(g["first"], pairs[..., 0], dx)
-    np.add.at(g["last"], pairs[..., 1], dx)
+    g["place"] = np.zeros(SHAPES["place"], np.float32)
+    for i, name in enumerate(("first", "last")):
+        at = pairs[..., i, None] * WIDTH + np.arange(WIDTH)
+        g[name] = np.bincount(at.ravel(), dx.ravel(), SUBWORDS * WIDTH).reshape(SHAPES[name]).astype(np.float32)
     g["place"][: dx.shape[1]] = dx.sum(0)
     return g
 
 
-def log_probabilities(w: dict, pairs: np.ndarray, kinds: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Sum over each text of log10 of the probability of its words' classes; each word is scored in one window."""
-    before = np.concatenate([np.zeros((1, 2), np.int64), pairs[:-1]])
-    ends = np.cumsum(counts)
-    before[ends - counts] = 0
+def windows_of(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows over texts of so many tokens each: the text, the number within it, and the first token of each window."""
     step = WINDOW - CONTEXT
     windows = np.maximum(1, -(-(counts - CONTEXT) // step))
     owner = np.repeat(np.arange(len(counts)), windows)
-    number = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
-    start = (ends - counts)[owner] + number * step
-    total = np.zeros(len(counts))
-    for i in range(0, len(start), 512):
-        at = start[i : i + 512, None] + np.arange(WINDOW)
-        real = (at < ends[owner[i : i + 512], None]) & ((np.arange(WINDOW) >= CONTEXT) | (number[i : i + 512, None] == 0))
-        at = np.minimum(at, len(kinds) - 1)
-        p = np.take_along_axis(forward(w, before[at])["p"], kinds[at][..., None], 2)[..., 0]
-        total += np.bincount(owner[i : i + 512], (np.log10(p) * real).sum(1), len(counts))
+    number = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+    return owner, number, (np.cumsum(counts) - counts)[owner] + number * step
+
+
+class SliceTokens:
+    """The tokens of one slice: for each its word, the class, and the subwords of the word before it in the text."""
+
+    def __init__(self, tokens: bytes, subwords: bytes, kinds: np.ndarray, counts: np.ndarray):
+        self.word = np.frombuffer(tokens, "<i4")
+        self.counts, self.ends = counts, np.cumsum(counts)
+        self.kind = kinds[self.word]
+        self.before = np.zeros((len(self.word), 2), np.int64)
+        self.before[1:] = np.frombuffer(subwords, "<i2").reshape(-1, 2)[self.word[:-1]]
+        self.before[self.ends - counts] = 0
+
+    def window(self, owner: np.ndarray, number: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Subwords before, class, and whether it counts, for each place; a place counts in one window only."""
+        at = start[:, None] + np.arange(WINDOW)
+        real = (at < self.ends[owner, None]) & ((np.arange(WINDOW) >= CONTEXT) | (number[:, None] == 0))
+        at = np.minimum(at, len(self.word) - 1)
+        return self.before[at], self.kind[at], real
+
+
+def log_probabilities(w: dict, tokens: SliceTokens) -> np.ndarray:
+    """Sum over each text of log10 of the probability of its words' classes; each word is scored in one window."""
+    windows = windows_of(tokens.counts)
+    total = np.zeros(len(tokens.counts))
+    for i in range(0, len(windows[0]), 2 * BATCH):
+        some = [x[i : i + 2 * BATCH] for x in windows]
+        before, kinds, real = tokens.window(*some)
+        p = np.take_along_axis(forward(w, before)["p"], kinds[..., None], 2)[..., 0]
+        total += np.bincount(some[0], (np.log10(p) * real).sum(1), len(total))
     return total
 
 
-def fit(docs: DataFrame, codec_file: str, class_shares: np.ndarray) -> dict[str, np.ndarray]:
-    """Weights from one window of every document a round, starting from the classes' shares of all words."""
-    shared, weights = share_file(docs.sparkSession, codec_file), initial_weights()
+def fit(slices: DataFrame, class_shares: np.ndarray) -> dict[str, np.ndarray]:
+    """Weights from all windows of the training documents, starting from the classes' shares of all words."""
+    weights = initial_weights()
     weights["bias"] = np.log(class_shares).astype(np.float32)
     sizes = [int(np.prod(s)) for s in SHAPES.values()]
     for turn in range(ROUNDS):
 
         def run(batches: Iterator[pa.RecordBatch], turn=turn, start=weights) -> Iterator[pa.RecordBatch]:
-            codec, w, seen = codec_of(shared), {n: x.copy() for n, x in start.items()}, 0
-            for batch in text_slices(batches, "text", 1 << 20):
-                words, counts = split_words(batch.column("text"))
-                first = np.cumsum(counts) - counts + np.maximum(0, counts - WINDOW) * turn // max(1, ROUNDS - 1)
-                at = first[:, None] + np.arange(WINDOW)
-                real = at < np.cumsum(counts)[:, None]
-                at = np.minimum(at, len(words) - 1)
-                pairs, kinds = word_features(words.take(pa.array(at.ravel())), codec)
-                pairs, kinds = pairs.reshape(*at.shape, 2), np.where(real, kinds.reshape(at.shape), -1)
-                pairs = np.concatenate([np.zeros_like(pairs[:, :1]), pairs[:, :-1]], 1)
-                for i in range(0, len(at), BATCH):
-                    for n, g in gradients(w, pairs[i : i + BATCH], kinds[i : i + BATCH]).items():
+            w, seen = {n: x.copy() for n, x in start.items()}, 0
+            for row in (row for batch in batches for row in _rows(batch)):
+                tokens = SliceTokens(row["tokens"], row["subwords"], row["kinds"], row["counts"])
+                windows = windows_of(tokens.counts)
+                own = np.flatnonzero(~row["held_out"][windows[0]] & (windows[1] % ROUNDS == turn))
+                for i in range(0, len(own), BATCH):
+                    before, kinds, real = tokens.window(*(x[own[i : i + BATCH]] for x in windows))
+                    for n, g in gradients(w, before, np.where(real, kinds, -1)).items():
                         w[n] -= RATE * g
-                seen += len(at)
+                seen += len(own)
             if seen:
                 flat = np.concatenate([w[n].ravel() for n in SHAPES]).astype(np.float64)
                 yield pa.RecordBatch.from_pydict({"i": np.arange(len(flat)), "value": flat * seen, "n": np.full(len(flat), seen)})
 
-        means = docs.select("text").mapInArrow(run, "i bigint, value double, n bigint").groupBy("i").agg((F.sum("value") / F.sum("n")).alias("value"))
+        means = slices.mapInArrow(run, "i bigint, value double, n bigint").groupBy("i").agg((F.sum("value") / F.sum("n")).alias("value"))
         if rows := means.orderBy("i").collect():  # one set of weights, of fixed size
             parts = np.split(np.array([r.value for r in rows], np.float32), np.cumsum(sizes)[:-1])
             weights = {n: x.reshape(s) for (n, s), x in zip(SHAPES.items(), parts)}
     return weights
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """Rows of a batch; lists as numpy arrays, but for doc_ids, which may have nulls."""
+    for i in range(batch.num_rows):
+        row = {name: batch.column(name)[i] for name in batch.schema.names}
+        yield {n: x.values.to_numpy(zero_copy_only=False) if isinstance(x, pa.ListScalar) and n != "doc_ids" else x.as_py() for n, x in row.items()}
+
+
+def _kind(word: Column) -> Column:
+    return (F.crc32(word.cast("binary")) % CLASSES).cast("int")
+
+
 def score(docs: DataFrame, held_out: Column, codec_file: str) -> DataFrame:
     """Per document: doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score (log10 probabilities).
 
@@ -158,39 +215,42 @@ def score(docs: DataFrame, held_out: Column, codec_file: str) -> DataFrame:
     Repeated rows get a row each.  Without training documents every word is unknown.
     """
     spark = docs.sparkSession
-    own = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-
-    lower = F.translate(F.coalesce("text", F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = F.concat(F.array_remove(F.split(lower, r"[ \t-\r]+"), ""), F.array(F.lit("\n")))
-    words = own.select("row", "held_out", F.explode(words).alias("w"))
-    words = words.select("row", "held_out", F.xxhash64("w").alias("word"), (F.crc32(F.col("w").cast("binary")) % CLASSES).alias("kind"))
-    known = words.filter("not held_out").groupBy("word", "kind").agg(F.count("*").alias("c"))
-    kinds = {r.kind: (r.n, r.v) for r in known.groupBy("kind").agg(F.sum("c").alias("n"), F.count("*").alias("v")).collect()}
+    work = new_work_dir(spark, "attention-scores")
+    own = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    slices = write_slices(own, codec_file, f"{work}/slices")
+
+    entries = slices.select("slice", F.posexplode(F.arrays_zip("words", "trained")).alias("place", "w")).select("slice", "place", "w.*")
+    known = entries.groupBy(F.col("words").alias("word")).agg(F.sum("trained").alias("c")).filter("c > 0")
+    known.write.parquet(f"{work}/known")
+    known = spark.read.parquet(f"{work}/known")
+    kinds = {r.kind: (r.n, r.v) for r in known.groupBy(_kind(F.col("word")).alias("kind")).agg(F.sum("c").alias("n"), F.count("*").alias("v")).collect()}
     n, v = (sum(x[i] for x in kinds.values()) for i in (0, 1))
-    sizes = np.array([sum(kinds.get(k, (0, 0))) + 1.0 for k in range(CLASSES)])
-    room = F.element_at(F.array(*map(F.lit, sizes.tolist())), (F.col("kind") + 1).cast("int"))
-    weights = fit(own.filter("not held_out"), codec_file, sizes / sizes.sum())
-    shared = share_file(spark, codec_file)
+    room = np.array([sum(kinds.get(k, (0, 0))) + 1.0 for k in range(CLASSES)])
+    with_kinds = slices.withColumn("kinds", F.transform("words", _kind))
+    weights = fit(with_kinds.select("held_out", "counts", "kinds", "subwords", "tokens"), room / room.sum())
+
+    # A word is one row a slice, and a slice has at most as many words as its text.
+    found = entries.select("slice", "place", F.col("words").alias("word")).join(known, "word", "left")
+    found = found.groupBy("slice").agg(F.sort_array(F.collect_list(F.struct("place", F.coalesce("c", F.lit(0)).alias("c")))).getField("c").alias("known"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = codec_of(shared)
-        for batch in text_slices(batches, "text", 2 << 20):
-            words, counts = split_words(batch.column("text"))
-            total = log_probabilities(weights, *word_features(words, codec), counts)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("row", "doc_id", "held_out")), pa.array(counts), pa.array(total)], ["row", "doc_id", "held_out", "n_tokens", "context"])
-
-    scored = own.mapInArrow(run, "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, context double")
-    c = F.coalesce("c", F.lit(0)) + 1
-    joined = words.groupBy("row", "word", "kind").agg(F.count("*").alias("m")).join(known.drop("kind"), "word", "left")
-    # Rows that agree in doc_id and text were summed together; each has one end token, which tells their number.
-    copies = F.sum(F.when(F.col("word") == F.xxhash64(F.lit("\n")), F.col("m")))
-    sums = joined.groupBy("row").agg(
-        (F.sum(F.when(F.col("c") > 0, F.col("m")).otherwise(0)) / copies).cast("bigint").alias("n_known"),
-        (F.sum(F.col("m") * F.log10(c / F.lit(float(n + v + 1)))) / copies).alias("base_score"),
-        (F.sum(F.col("m") * F.log10(c / room)) / copies).alias("within"),
-    )
-    result = scored.join(sums, "row")
-    return result.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(n).cast("bigint").alias("train_tokens"), "base_score", (F.col("context") + F.col("within")).alias("score"))
+        for row in (row for batch in batches for row in _rows(batch)):
+            tokens, c = SliceTokens(row["tokens"], row["subwords"], row["kinds"], row["counts"]), row["known"]
+            total = lambda per_word: np.add.reduceat(per_word[tokens.word], tokens.ends - tokens.counts)
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "doc_id": pa.array(row["doc_ids"], pa.int64()),
+                    "held_out": row["held_out"],
+                    "n_tokens": tokens.counts,
+                    "n_known": total((c > 0).astype(np.int64)),
+                    "train_tokens": np.full(len(tokens.counts), n),
+                    "base_score": total(np.log10((c + 1) / (n + v + 1))),
+                    "score": log_probabilities(weights, tokens) + total(np.log10((c + 1) / room[row["kinds"]])),
+                }
+            )
+
+    joined = with_kinds.drop("words", "trained").join(found, "slice").drop("slice")
+    return joined.mapInArrow(run, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

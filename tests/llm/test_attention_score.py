@@ -48,3 +48,18 @@ def test_scores(spark):
         assert math.isclose(rows[i].base_score, sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in t))
     held = [r for r in rows.values() if r.held_out and r.n_tokens > 9]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)  # it has learnt what follows what
+
+
+def test_windows_count_each_token_once():
+    counts = np.array([1, 16, 17, 64, 65, 112, 113, 500])
+    slice_of = A.SliceTokens(np.zeros(counts.sum(), "<i4").tobytes(), np.zeros(2, "<i2").tobytes(), np.zeros(1, np.int64), counts)
+    owner, number, start = A.windows_of(counts)
+    real = slice_of.window(owner, number, start)[2]
+    places = (start[:, None] + np.arange(A.WINDOW))[real]
+    assert sorted(places.tolist()) == list(range(counts.sum()))
+
+
+def test_empty_table(spark):
+    table = spark.createDataFrame([], "doc_id bigint, text string")
+    path = english_tokenizer().replace(".json", ".tiktoken")
+    assert A.score(table, F.col("doc_id") % 7 == 2, path).collect() == []
