@@ -14,28 +14,32 @@ is one row a slice, however often it occurs.
 
 Weights are fitted by data-parallel rounds: every task starts from the same
 weights, takes its share of the windows of all its training documents, and the
-results are averaged by Spark.  Each window is used in one round.  So the fit
+results are averaged by Spark.  These windows don't overlap, and each is used in
+one round, so every token is learnt from once.  So the fit
 grows with the corpus, and what reaches the driver is one set of weights,
 whatever the corpus.
 """
 
 from __future__ import annotations
 
+import base64
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 
-from churnwise.llm.batches import text_slices
-from churnwise.llm.byte_bpe import Codec, codec_of, share_file
+from churnwise.llm.batches import TwoGenerationCache, text_slices
+from churnwise.llm.byte_bpe import share_file
 from churnwise.session import new_work_dir
 
 CLASSES, SUBWORDS, WIDTH, WINDOW, CONTEXT = 32, 1024, 16, 64, 16
-ROUNDS, RATE, BATCH = 2, 0.5, 32
+ROUNDS, RATE, BATCH = 2, 0.5, 16
 SLICE_BYTES = 4 << 20
 SHAPES = {"first": (SUBWORDS, WIDTH), "last": (SUBWORDS, WIDTH), "place": (WINDOW, WIDTH), "q": (WIDTH, WIDTH), "k": (WIDTH, WIDTH), "v": (WIDTH, WIDTH), "out": (WIDTH, CLASSES), "bias": (CLASSES,)}
 _SLICE = "slice bigint, doc_ids array<bigint>, held_out array<boolean>, counts array<bigint>, words array<string>, trained array<bigint>, subwords binary, tokens binary"
@@ -54,11 +58,21 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return pa.array([w for words in lists for w in words], pa.binary()).dictionary_encode(), np.array([len(x) for x in lists], np.int64)
 
 
-def word_ends(words: list[bytes], codec: Codec) -> np.ndarray:
+@lru_cache(maxsize=1)
+def subword_library(rank_file: bytes) -> tuple[Encoding, TwoGenerationCache]:
+    """The tokenizer library over a rank file, and a cache; a word is cut every 32 characters, so long ones take no longer."""
+    ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in rank_file.splitlines() if line.strip())}
+    return Encoding("words", pat_str="(?s).{1,32}", mergeable_ranks=ranks, special_tokens={}), TwoGenerationCache(200_000)
+
+
+def word_ends(words: list[str], library: Encoding, cache: TwoGenerationCache) -> np.ndarray:
     """(first, last) subword id of each word, folded into SUBWORDS."""
-    coded = codec.encode([" " + w.decode() for w in words])
-    ends = np.cumsum(coded.counts)
-    return np.stack([coded.ids[ends - coded.counts], coded.ids[ends - 1]], 1) % SUBWORDS
+
+    def ends(word: str) -> int:
+        ids = library.encode_ordinary(" " + word)
+        return ids[0] % SUBWORDS * SUBWORDS + ids[-1] % SUBWORDS
+
+    return np.stack(np.divmod(np.array(cache.get_all(words, lambda new: map(ends, new)), np.int64), SUBWORDS), 1)
 
 
 def write_slices(docs: DataFrame, codec_file: str, path: str) -> DataFrame:
@@ -66,20 +80,20 @@ def write_slices(docs: DataFrame, codec_file: str, path: str) -> DataFrame:
     shared = share_file(docs.sparkSession, codec_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec, part = codec_of(shared), TaskContext.get().partitionId()
+        library, part = subword_library(shared.value), TaskContext.get().partitionId()
         for i, batch in enumerate(text_slices(batches, "text", SLICE_BYTES)):
             coded, counts = split_words(batch.column("text"))
-            words, tokens = coded.dictionary, coded.indices.to_numpy().astype("<i4")
+            words, tokens = coded.dictionary.cast(pa.string()).to_pylist(), coded.indices.to_numpy().astype("<i4")
             learnt = ~np.repeat(batch.column("held_out").to_numpy(zero_copy_only=False), counts)
             values = {
                 "slice": (part << 32) + i,
                 "doc_ids": batch.column("doc_id").to_pylist(),
                 "held_out": batch.column("held_out").to_pylist(),
                 "counts": counts,
-                "words": words.cast(pa.string()).to_pylist(),
+                "words": words,
                 "trained": np.bincount(tokens[learnt], minlength=len(words)),
-                "subwords": word_ends(words.to_pylist(), codec).astype("<i2").tobytes(),
-                "tokens": tokens.tobytes(),
+                "subwords": word_ends(words, *library).astype("<i2").tobytes(),
+                "tokens": pa.compress(tokens, "zstd", asbytes=True),
             }
             yield pa.RecordBatch.from_pylist([values], _ARROW_SLICE)
 
@@ -98,27 +112,38 @@ def forward(w: dict, pairs: np.ndarray) -> dict:
     n = pairs.shape[1]
     x = w["first"][pairs[..., 0]] + w["last"][pairs[..., 1]] + w["place"][:n]
     q, k, v = x @ w["q"], x @ w["k"], x @ w["v"]
-    a = q @ k.transpose(0, 2, 1) / np.float32(WIDTH**0.5) + np.triu(np.full((n, n), -1e9, np.float32), 1)
-    a = np.exp(a - a.max(2, keepdims=True))
+    a = _exp((q * _SCALE) @ k.transpose(0, 2, 1))
+    a *= _PAST[:n, :n]
     a /= a.sum(2, keepdims=True)
     y = x + a @ v
-    p = y @ w["out"] + w["bias"]
-    p = np.exp(p - p.max(2, keepdims=True))
-    return {"x": x, "q": q, "k": k, "v": v, "a": a, "y": y, "p": p / p.sum(2, keepdims=True)}
+    p = _exp(y @ w["out"] + w["bias"])
+    p /= p.sum(2, keepdims=True)
+    return {"x": x, "q": q, "k": k, "v": v, "a": a, "y": y, "p": p}
+
+
+_SCALE = np.float32(WIDTH**-0.5)
+_PAST = np.tri(WINDOW, dtype=np.float32)
+
+
+def _exp(x: np.ndarray) -> np.ndarray:
+    """Exponentials in place; beyond 40 either way they stay as they are there, so no sum over- or underflows."""
+    return np.exp(np.clip(x, -40, 40, out=x), out=x)
 
 
 def gradients(w: dict, pairs: np.ndarray, kinds: np.ndarray) -> dict[str, np.ndarray]:
     """Gradients of the mean negative log probability of the classes; places with a class below 0 don't count."""
-    f, scale = forward(w, pairs), np.float32(WIDTH**-0.5)
-    real = kinds >= 0
-    d = f["p"] - (np.arange(CLASSES) == kinds[..., None])
-    d = (d * real[..., None] / max(1, real.sum())).astype(np.float32)
+    f, real = forward(w, pairs), kinds >= 0
+    d = f["p"]
+    d.reshape(-1, CLASSES)[np.arange(kinds.size), kinds.ravel()] -= 1
+    d *= (real / max(1, real.sum())).astype(d.dtype)[..., None]
     dy = d @ w["out"].T
-    da, dv = dy @ f["v"].transpose(0, 2, 1), f["a"].transpose(0, 2, 1) @ dy
-    ds = f["a"] * (da - (da * f["a"]).sum(2, keepdims=True)) * scale
-    dq, dk = ds @ f["k"], ds.transpose(0, 2, 1) @ f["q"]
+    dv = f["a"].transpose(0, 2, 1) @ dy
+    ds = dy @ f["v"].transpose(0, 2, 1)
+    ds -= (dy * (f["y"] - f["x"])).sum(2, keepdims=True)
+    ds *= f["a"]
+    dq, dk = ds @ f["k"] * _SCALE, ds.transpose(0, 2, 1) @ f["q"] * _SCALE
     dx = dy + dq @ w["q"].T + dk @ w["k"].T + dv @ w["v"].T
-    product = lambda a, b: np.tensordot(a, b, ((0, 1), (0, 1)))
+    product = lambda a, b: a.reshape(-1, a.shape[2]).T @ b.reshape(-1, b.shape[2])
     g = {"q": product(f["x"], dq), "k": product(f["x"], dk), "v": product(f["x"], dv), "out": product(f["y"], d), "bias": d.sum((0, 1))}
     g["place"] = np.zeros(SHAPES["place"], np.float32)
     for i, name in enumerate(("first", "last")):
@@ -128,10 +153,10 @@ def gradients(w: dict, pairs: np.ndarray, kinds: np.ndarray) -> dict[str, np.nda
     return g
 
 
-def windows_of(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Windows over texts of so many tokens each: the text, the number within it, and the first token of each window."""
-    step = WINDOW - CONTEXT
-    windows = np.maximum(1, -(-(counts - CONTEXT) // step))
+def windows_of(counts: np.ndarray, context: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows over texts of so many tokens each, overlapping by ``context``: the text, the number within it, and the first token."""
+    step = WINDOW - context
+    windows = np.maximum(1, -(-(counts - context) // step))
     owner = np.repeat(np.arange(len(counts)), windows)
     number = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
     return owner, number, (np.cumsum(counts) - counts)[owner] + number * step
@@ -141,28 +166,28 @@ class SliceTokens:
     """The tokens of one slice: for each its word, the class, and the subwords of the word before it in the text."""
 
     def __init__(self, tokens: bytes, subwords: bytes, kinds: np.ndarray, counts: np.ndarray):
-        self.word = np.frombuffer(tokens, "<i4")
         self.counts, self.ends = counts, np.cumsum(counts)
+        self.word = np.frombuffer(pa.decompress(tokens, 4 * int(counts.sum()), "zstd"), "<i4")
         self.kind = kinds[self.word]
         self.before = np.zeros((len(self.word), 2), np.int64)
         self.before[1:] = np.frombuffer(subwords, "<i2").reshape(-1, 2)[self.word[:-1]]
         self.before[self.ends - counts] = 0
 
-    def window(self, owner: np.ndarray, number: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def window(self, context: int, owner: np.ndarray, number: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Subwords before, class, and whether it counts, for each place; a place counts in one window only."""
         at = start[:, None] + np.arange(WINDOW)
-        real = (at < self.ends[owner, None]) & ((np.arange(WINDOW) >= CONTEXT) | (number[:, None] == 0))
+        real = (at < self.ends[owner, None]) & ((np.arange(WINDOW) >= context) | (number[:, None] == 0))
         at = np.minimum(at, len(self.word) - 1)
         return self.before[at], self.kind[at], real
 
 
 def log_probabilities(w: dict, tokens: SliceTokens) -> np.ndarray:
     """Sum over each text of log10 of the probability of its words' classes; each word is scored in one window."""
-    windows = windows_of(tokens.counts)
+    windows = windows_of(tokens.counts, CONTEXT)
     total = np.zeros(len(tokens.counts))
     for i in range(0, len(windows[0]), 2 * BATCH):
         some = [x[i : i + 2 * BATCH] for x in windows]
-        before, kinds, real = tokens.window(*some)
+        before, kinds, real = tokens.window(CONTEXT, *some)
         p = np.take_along_axis(forward(w, before)["p"], kinds[..., None], 2)[..., 0]
         total += np.bincount(some[0], (np.log10(p) * real).sum(1), len(total))
     return total
@@ -179,10 +204,10 @@ def fit(slices: DataFrame, class_shares: np.ndarray) -> dict[str, np.ndarray]:
             w, seen = {n: x.copy() for n, x in start.items()}, 0
             for row in (row for batch in batches for row in _rows(batch)):
                 tokens = SliceTokens(row["tokens"], row["subwords"], row["kinds"], row["counts"])
-                windows = windows_of(tokens.counts)
+                windows = windows_of(tokens.counts, 0)
                 own = np.flatnonzero(~row["held_out"][windows[0]] & (windows[1] % ROUNDS == turn))
                 for i in range(0, len(own), BATCH):
-                    before, kinds, real = tokens.window(*(x[own[i : i + BATCH]] for x in windows))
+                    before, kinds, real = tokens.window(0, *(x[own[i : i + BATCH]] for x in windows))
                     for n, g in gradients(w, before, np.where(real, kinds, -1)).items():
                         w[n] -= RATE * g
                 seen += len(own)
@@ -219,19 +244,22 @@ def score(docs: DataFrame, held_out: Column, codec_file: str) -> DataFrame:
     own = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     slices = write_slices(own, codec_file, f"{work}/slices")
 
-    entries = slices.select("slice", F.posexplode(F.arrays_zip("words", "trained")).alias("place", "w")).select("slice", "place", "w.*")
-    known = entries.groupBy(F.col("words").alias("word")).agg(F.sum("trained").alias("c")).filter("c > 0")
+    # A word is one row a slice, so the most frequent one has as many rows as there are slices.
+    entries = slices.select("slice", F.posexplode(F.arrays_zip("words", "trained")).alias("place", "w"))
+    same = Window.partitionBy("w.words")
+    counted = entries.select(
+        "slice", "place", F.sum("w.trained").over(same).alias("c"), _kind(F.col("w.words")).alias("kind"), (F.min("slice").over(same) == F.col("slice")).alias("first")
+    )
+    ordered = F.sort_array(F.collect_list(F.struct("place", "c", "kind", "first")))
+    known = counted.repartition("slice").groupBy("slice").agg(ordered.alias("w")).select("slice", F.col("w.c").alias("known"), F.col("w.kind").alias("kinds"), F.col("w.first").alias("first"))
     known.write.parquet(f"{work}/known")
     known = spark.read.parquet(f"{work}/known")
-    kinds = {r.kind: (r.n, r.v) for r in known.groupBy(_kind(F.col("word")).alias("kind")).agg(F.sum("c").alias("n"), F.count("*").alias("v")).collect()}
-    n, v = (sum(x[i] for x in kinds.values()) for i in (0, 1))
-    room = np.array([sum(kinds.get(k, (0, 0))) + 1.0 for k in range(CLASSES)])
-    with_kinds = slices.withColumn("kinds", F.transform("words", _kind))
-    weights = fit(with_kinds.select("held_out", "counts", "kinds", "subwords", "tokens"), room / room.sum())
 
-    # A word is one row a slice, and a slice has at most as many words as its text.
-    found = entries.select("slice", "place", F.col("words").alias("word")).join(known, "word", "left")
-    found = found.groupBy("slice").agg(F.sort_array(F.collect_list(F.struct("place", F.coalesce("c", F.lit(0)).alias("c")))).getField("c").alias("known"))
+    distinct = known.select(F.explode(F.arrays_zip("known", "kinds", "first")).alias("w")).filter("w.first and w.known > 0")
+    sizes = {r.kind: (r.n, r.v) for r in distinct.groupBy(F.col("w.kinds").alias("kind")).agg(F.sum("w.known").alias("n"), F.count("*").alias("v")).collect()}
+    n, v = (sum(x[i] for x in sizes.values()) for i in (0, 1))
+    room = np.array([sum(sizes.get(k, (0, 0))) + 1.0 for k in range(CLASSES)])
+    weights = fit(slices.select("held_out", "counts", F.transform("words", _kind).alias("kinds"), "subwords", "tokens"), room / room.sum())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in _rows(batch)):
@@ -249,7 +277,7 @@ def score(docs: DataFrame, held_out: Column, codec_file: str) -> DataFrame:
                 }
             )
 
-    joined = with_kinds.drop("words", "trained").join(found, "slice").drop("slice")
+    joined = slices.drop("words", "trained").join(known.drop("first"), "slice").drop("slice")
     return joined.mapInArrow(run, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 
 

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from churnwise.llm import attention_score as A
@@ -52,11 +53,12 @@ def test_scores(spark):
 
 def test_windows_count_each_token_once():
     counts = np.array([1, 16, 17, 64, 65, 112, 113, 500])
-    slice_of = A.SliceTokens(np.zeros(counts.sum(), "<i4").tobytes(), np.zeros(2, "<i2").tobytes(), np.zeros(1, np.int64), counts)
-    owner, number, start = A.windows_of(counts)
-    real = slice_of.window(owner, number, start)[2]
-    places = (start[:, None] + np.arange(A.WINDOW))[real]
-    assert sorted(places.tolist()) == list(range(counts.sum()))
+    slice_of = A.SliceTokens(pa.compress(np.zeros(counts.sum(), "<i4"), "zstd", asbytes=True), np.zeros(2, "<i2").tobytes(), np.zeros(1, np.int64), counts)
+    for context in (0, A.CONTEXT):
+        windows = A.windows_of(counts, context)
+        real = slice_of.window(context, *windows)[2]
+        places = (windows[2][:, None] + np.arange(A.WINDOW))[real]
+        assert sorted(places.tolist()) == list(range(counts.sum()))
 
 
 def test_empty_table(spark):
