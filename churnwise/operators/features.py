@@ -110,7 +110,7 @@ def category_levels(features: DataFrame) -> DataFrame:
 def index_categories(features: DataFrame) -> DataFrame:
     """Add ``gender_index``, ``age_index`` and ``country_index`` (baseline 0, then byte order).
 
-    The level lists are read from :func:`category_levels`; they hold one row
+    A NULL value gets the index after the last level.  The level lists are read from :func:`category_levels`; they hold one row
     per distinct category value, so they are small enough to build Spark ML
     indexers from.
     """
@@ -119,8 +119,10 @@ def index_categories(features: DataFrame) -> DataFrame:
     levels = category_levels(features).collect()
     out = features
     source = {"gender": "gender", "age": "age", "country": "last_country"}
-    for attr, _ in CATEGORIES:
-        labels = [r.value for r in sorted((r for r in levels if r.attribute == attr), key=lambda r: r.level)]
+    for attr, base in CATEGORIES:
+        # The baseline is level 0 even where no row has it.
+        others = sorted((r for r in levels if r.attribute == attr and r.level and r.value is not None), key=lambda r: r.level)
+        labels = [base, *(r.value for r in others)]
         indexer = StringIndexerModel.from_labels(
             labels, inputCol=source[attr], outputCol=f"{attr}_index", handleInvalid="keep"
         )

@@ -174,7 +174,10 @@ def out_of_fold_scores(
 
 
 def fold_models_frame(spark, models: list[FoldModel]) -> DataFrame:
-    """The fitted models as rows: coefficients by predictor, intercept and fit facts."""
+    """The fitted models as rows: coefficients by predictor, intercept and fit facts.
+
+    ``converged`` is false where the solver used up its iterations, as it does when the classes separate.
+    """
     schema = T.StructType([
         T.StructField("fold", T.IntegerType()),
         T.StructField("train_rows", T.LongType()),
@@ -182,6 +185,7 @@ def fold_models_frame(spark, models: list[FoldModel]) -> DataFrame:
         T.StructField("coefficients", T.MapType(T.StringType(), T.DoubleType())),
         T.StructField("dropped_predictors", T.ArrayType(T.StringType())),
         T.StructField("iterations", T.IntegerType()),
+        T.StructField("converged", T.BooleanType()),
     ])
     rows = [
         (
@@ -191,6 +195,7 @@ def fold_models_frame(spark, models: list[FoldModel]) -> DataFrame:
             {p: float(c) for p, c in zip(fm.predictors, fm.model.coefficients.toArray())},
             fm.dropped,
             int(fm.model.summary.numIterations),
+            fm.model.summary.numIterations < fm.model.getMaxIter(),
         )
         for fm in models
     ]

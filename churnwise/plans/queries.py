@@ -300,6 +300,11 @@ def logged_out_viewing_share(spark: SparkSession, root: str) -> DataFrame:
 # -- features and model --------------------------------------------------------
 
 
+def feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every feature of each cohort row, with start_month and the indexes of its categories."""
+    return FT.index_categories(workspace(spark, root).features)
+
+
 def feature_changes(spark: SparkSession, root: str) -> DataFrame:
     return FT.feature_changes(workspace(spark, root).features)
 

@@ -49,6 +49,27 @@ def test_scores_match_numpy_logistic_regression(fitted):
         assert np.allclose(got, want, atol=1e-6)
 
 
+def test_scores_of_overlapping_classes(spark):
+    """Labels drawn at random from known probabilities: no fold separates, so every fold is compared."""
+    draw = np.random.default_rng(5)
+    x = draw.normal(size=(1500, len(PREDICTORS)))
+    churn = draw.random(1500) < 1 / (1 + np.exp(-x[:, 0] + 0.5 * x[:, 1]))
+    rows = [(f"u{i}", i % 10, int(churn[i]), 1, *map(float, x[i])) for i in range(1500)]
+    rows.append(("no value", 3, 1, 0, None, *map(float, x[0][1:])))
+    columns = ", ".join(f"`{p}` double" for p in PREDICTORS)
+    table = spark.createDataFrame(rows, f"user_id string, fold int, churn int, complete int, {columns}")
+    scores, models = M.out_of_fold_scores(table.selectExpr("*", "date'2016-01-01' as start_date").cache())
+    got = {r.user_id: r.prob_1 for r in scores.collect()}
+    assert len(got) == 1501 and got["no value"] is None
+    design, fold = np.column_stack([np.ones(1500), x]), np.arange(1500) % 10
+    for i in range(10):
+        b = _irls(design[fold != i], churn[fold != i].astype(float))
+        want = 1 / (1 + np.exp(-(design[fold == i] @ b)))
+        assert np.allclose([got[f"u{j}"] for j in np.flatnonzero(fold == i)], want, atol=1e-6)
+    facts = M.fold_models_frame(spark, models).collect()
+    assert len(facts) == 10 and all(r.converged for r in facts)
+
+
 def test_every_row_scored_once(fitted):
     table, scores, ws = fitted
     assert len(scores) == len(table)
