@@ -7,11 +7,13 @@ template; a line that has equal tokens in at least SIMILAR of all places
 belongs to it, and the places that differ are variable fields as well.  Any
 other line of the leaf is a template of its own.
 
-The first line of a template, in order of doc_id and place, stays, and its
-repetitions go, so copies of a document never wipe out each other's text.
+The first document with a template, by doc_id, keeps its lines, and those of
+later documents go, so copies of a document never wipe out each other's text.
 Lines of fewer than SHORTEST tokens have too few fixed places and stay.
 
-Everything here is DataFrame operations.
+Everything here is DataFrame operations.  Only numbers are written and dealt
+out for each line.  The tokens are needed again where a leaf holds different
+lines of several documents, and only those lines are cut from the texts anew.
 """
 
 from __future__ import annotations
@@ -24,75 +26,92 @@ from churnwise.session import new_work_dir
 LEAD = 3
 SHORTEST = 5
 SIMILAR = 0.7
-_SPACE = r"[ \t-\r]"
 _TOKEN = r"[^ \t-\r]"
 # A whole token with a digit in it; it can only begin where a token begins.
 _FIELD = rf"(?<!{_TOKEN})[^ \t-\r0-9]*+[0-9]{_TOKEN}*+"
+_OTHER_SPACE = r"[\t\x0B-\r]"
+
+
+def _split_lines(text: Column) -> Column:
+    """Lines of a text, with blanks as their only white space."""
+    return F.split(F.when(text.rlike(_OTHER_SPACE), F.regexp_replace(text, _OTHER_SPACE, " ")).otherwise(text), "\n")
 
 
 def _tokens(line: Column) -> Column:
     """Tokens of a line, variable fields replaced by a star."""
     masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, _FIELD, "<*>")).otherwise(line)
-    return F.array_remove(F.split(masked, f"{_SPACE}+"), "")
+    return F.array_remove(F.split(masked, " "), "")
 
 
-def _document_key() -> Column:
-    """Rows that agree in doc_id and text count as one document."""
+def _text_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _lines(docs: DataFrame, *more: str) -> DataFrame:
-    """doc_id, document, place and leaf of every line of SHORTEST tokens or more; also the ``line`` itself if asked for."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """document, text_key, place, leaf and own (the line's masked tokens) of every line of SHORTEST tokens or more.
+
+    Rows that share a doc_id count as one document; one without a doc_id is known by its text.
+    """
 
-    def leaf(line: Column) -> Column:
-        of = lambda tokens: F.when(F.size(tokens) >= SHORTEST, F.xxhash64(F.size(tokens), F.slice(tokens, 1, LEAD)))
-        return F.element_at(F.transform(F.array(_tokens(line)), of), 1)  # tokens are made once
+    def numbers(tokens: Column) -> Column:
+        leaf = F.xxhash64(F.size(tokens), F.slice(tokens, 1, LEAD)).alias("leaf")
+        return F.when(F.size(tokens) >= SHORTEST, F.struct(leaf, F.xxhash64(tokens).alias("own")))
 
     def entry(line: Column, place: Column) -> Column:
-        return F.struct(place.alias("place"), leaf(line).alias("leaf"), *(line.alias(name) for name in more))
+        return F.struct(place.alias("place"), F.element_at(F.transform(F.array(_tokens(line)), numbers), 1).alias("of"))  # tokens are made once
+
+    document = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text")).alias("document")
+    split = docs.select(document, _text_key().alias("text_key"), F.explode(F.transform(_split_lines(F.col("text")), entry)).alias("l"))
+    return split.filter("l.of is not null").select("document", "text_key", "l.place", "l.of.*")
+
 
-    split = docs.select("doc_id", _document_key().alias("document"), F.explode(F.transform(F.split("text", "\n"), entry)).alias("l"))
-    return split.select("doc_id", "document", "l.*").filter("leaf is not null")
+def _with_tokens(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The given lines with their tokens, cut from the texts."""
+    wanted = lines.groupBy("text_key").agg(F.collect_set(F.struct("document", "place", "leaf", "own")).alias("wanted"))
+    texts = docs.select(_text_key().alias("text_key"), "text").join(wanted, "text_key")
+    cut = lambda split: F.transform("wanted", lambda w: F.struct(w.alias("w"), F.get(split, w["place"]).alias("line")))
+    found = texts.select("text_key", F.explode(F.element_at(F.transform(F.array(_split_lines(F.col("text"))), cut), 1)).alias("l"))
+    return found.select("text_key", "l.w.*", _tokens(F.col("l.line")).alias("tokens"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Lines to leave out: document (key of doc_id and text), places (line numbers from 0)."""
+    """Lines to leave out: text_key (of doc_id and text), places (line numbers from 0)."""
     spark = docs.sparkSession
     work = new_work_dir(spark, "line-templates")
 
     def written(table: DataFrame, name: str) -> DataFrame:
+        """Cut here: a side of a join that is read from files can be split where a leaf or template is hot."""
         table.write.parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
 
-    several = F.min("document") < F.max("document")
-    leaves = written(_lines(docs).groupBy("leaf").agg(several.alias("several")).filter("several").select("leaf"), "leaves")
-    # Only lines of leaves that more than one document reaches are looked at further.
-    lines = _lines(docs, "line").join(leaves, "leaf").withColumn("tokens", _tokens(F.col("line"))).drop("line")
-    lines = written(lines.withColumn("own", F.xxhash64("tokens")), "lines")
-    commonest = lines.groupBy("leaf", "own").count().groupBy("leaf").agg(F.max(F.struct("count", "own")).getField("own").alias("own"))
-    template = lines.join(commonest, ["leaf", "own"]).groupBy("leaf").agg(F.max("tokens").alias("template"))
+    lines = written(_lines(docs), "lines")
+    several, varied = F.min("document") < F.max("document"), F.min("own") < F.max("own")
+    leaves = lines.groupBy("leaf").agg(several.alias("several"), varied.alias("varied")).filter("several").drop("several")
+    shared = written(lines.join(written(leaves, "leaves"), "leaf"), "shared")
+    tokens = written(_with_tokens(docs, shared.filter("varied").drop("varied")), "tokens")
+    of_own = tokens.groupBy("leaf", "own").agg(F.count("*").alias("n"), F.max("tokens").alias("template"))
+    template = written(of_own.groupBy("leaf").agg(F.max(F.struct("n", "own", "template")).getField("template").alias("template")), "leaf-templates")
     equal = F.aggregate(F.zip_with("tokens", "template", lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, x: n + x)
-    belongs = equal >= SIMILAR * F.size("tokens")
-    lines = written(
-        lines.join(template, "leaf").select("doc_id", "document", "place", F.when(belongs, F.col("leaf")).otherwise(F.col("own")).alias("template")),
-        "templates",
-    )
-    at = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "document", "place")
-    first = lines.groupBy("template").agg(several.alias("several"), F.min(at).alias("first")).filter("several")
-    again = lines.join(first, "template").filter((F.col("document") != F.col("first.document")) | (F.col("place") != F.col("first.place")))
-    return again.groupBy("document").agg(F.collect_set("place").alias("places"))
+    belongs = F.when(equal >= SIMILAR * F.size("tokens"), F.col("leaf")).otherwise(F.col("own")).alias("template")
+    place = ["document", "text_key", "place"]
+    same = shared.filter("not varied").select(*place, F.col("leaf").alias("template"))
+    placed = written(same.unionAll(tokens.join(template, "leaf").select(*place, belongs)), "templates")
+    first = placed.groupBy("template").agg(several.alias("several"), F.min("document").alias("first")).filter("several").drop("several")
+    again = placed.join(written(first, "first"), "template").filter(F.col("document") > F.col("first"))
+    return again.groupBy("text_key").agg(F.collect_set("place").alias("places"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """All documents with their columns, ``text`` without lines whose template came before in another place.
+    """All documents with their columns, ``text`` without lines whose template an earlier document has.
 
     ``docs`` has doc_id and text.  A null text stays null, an empty one empty; a document may lose all its lines and
-    then has an empty text.  A template that only one document has is left as it is.
+    then has an empty text.  A template that only one document has is left as it is, and so are repetitions within the
+    first document.
     """
-    drops = repeated_lines(docs).select(F.col("document").alias("__document"), F.col("places").alias("__places"))
+    drops = repeated_lines(docs).select(F.col("text_key").alias("__text_key"), F.col("places").alias("__places"))
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("__places", i))
     text = F.when(F.col("__places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    joined = docs.withColumn("__document", _document_key()).join(drops, "__document", "left")
+    joined = docs.withColumn("__text_key", _text_key()).join(drops, "__text_key", "left")
     return joined.withColumn("text", text).select(docs.columns)
 
 
