@@ -23,6 +23,7 @@ import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -175,7 +176,7 @@ class LibraryEncoder:
 
     def _encode_pieces(self, new: list[bytes]) -> Iterator[bytes]:
         made = self.library.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
-        return (np.array(one.ids, np.uint32).tobytes() for one in made)
+        return (array("I", one.ids).tobytes() for one in made)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and how many each text has."""
