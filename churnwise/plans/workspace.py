@@ -58,10 +58,10 @@ class Workspace:
         with self._guard:
             return self._locks.setdefault(name, threading.Lock())
 
-    def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def _stage(self, name: str, build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
         with self._lock(name):
             if name not in self._tables:
-                self._tables[name] = persist_stage(build(), self.path(name), self.run_id)
+                self._tables[name] = persist_stage(build(), self.path(name), self.run_id, partition_by)
             return self._tables[name]
 
     def _memo(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -134,6 +134,7 @@ class Workspace:
             lambda: E.daily_engagement(
                 s.contributions, s.community_log, s.message_threads, s.external_comments, s.user_profiles, day
             ),
+            partition_by="day",
         )
 
     @property
@@ -145,7 +146,9 @@ class Workspace:
     @property
     def daily_viewing(self) -> DataFrame:
         return self._stage(
-            "daily_viewing", lambda: V.daily_viewing(self.sources.video_sessions, self.device_owners, self.cfg.since)
+            "daily_viewing",
+            lambda: V.daily_viewing(self.sources.video_sessions, self.device_owners, self.cfg.since),
+            partition_by="date_d",
         )
 
     @property

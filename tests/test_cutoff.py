@@ -38,6 +38,18 @@ def test_latest_version_may_be_empty_and_is_always_finished(spark, tmp_path):
     assert read_latest(spark, path).count() == 5
 
 
+def test_days_are_folders_of_few_files(spark, tmp_path):
+    path = str(tmp_path / "daily")
+    rows = spark.range(0, 900, 1, 9).selectExpr("date_add(date'2016-06-01', int(id % 3)) AS day", "id")
+    persist_stage(rows.filter("id < 0"), path, "20160101T000000-a", "day")
+    assert read_latest(spark, path).collect() == [] and read_latest(spark, path).columns == ["day", "id"]
+    persist_stage(rows, path, "20160102T000000-b", "day")
+    table = read_latest(spark, path)
+    assert sorted(table.collect()) == sorted(rows.collect()) and len(table.inputFiles()) == 3
+    one_day = table.filter("day = date'2016-06-02'")
+    assert "PartitionFilters: [isnotnull(day" in one_day._jdf.queryExecution().executedPlan().toString() and one_day.count() == 300
+
+
 def test_viewing_is_credited_to_every_owner_of_a_device(spark):
     counters = [source for _, source in viewing.SUMS]
     schema = "date_d date, as_id string, user_id string, uuid string, app_id string, stream_quality string, " \
