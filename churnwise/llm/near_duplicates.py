@@ -8,13 +8,14 @@ similar (weighted Jaccard), and most elements of a long text cost a single
 hash, because only the first few darts are thrown at all.
 
 Equal bands of coordinates put texts into one bucket.  In each bucket all
-texts are compared with one leader only: the text that meets most others over
-all buckets, such as the original of many edited copies.  What does not match
-the leader is split by a second band, another one each round, and meets the
-leader of its part, until a round finds no further link.  A bucket of n texts
-so makes at most n pairs a round, even where a passage that thousands of unlike
-texts share has filled it.  Each link is checked exactly on the shingle sets,
-and linked texts form a class.
+texts are first compared with one leader: the text that meets most others over
+all buckets, such as the original of many edited copies.  That joins most
+copies at the cost of one pair a text.  Then every two texts of a bucket that
+are still in different classes are compared by their signatures, in blocks of
+bounded size, so a copy of a copy is found however far it is from the leader,
+and a passage that thousands of unlike texts share makes no pairs of them.
+Each link is checked exactly on the shingle sets, for each text the likeliest
+partners first, and linked texts form a class.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnwise.llm.batches import text_slices
@@ -36,6 +37,10 @@ THRESHOLD = 0.8
 # 24 bands of 4 coordinates: two texts of similarity 0.8 miss every band with odds of 3 in a million.
 BANDS, ROWS = 24, 4
 SIGNATURE = BANDS * ROWS
+# Texts of a bucket whose signatures meet those of another block at once.
+BLOCK = 1024
+# Partners of a text that are checked exactly at first; each further round takes this many times more.
+PARTNERS = 8
 _STEP, _PLACE = np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F)
 
 
@@ -88,15 +93,56 @@ def band_keys(signatures: np.ndarray, bands: int = BANDS) -> np.ndarray:
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """node and its band keys for every row; texts without words share one bucket."""
+    """node, its band keys and the low byte of each signature value for every row; texts without words share one bucket."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", 2 << 20):
-            keys = band_keys(dart_signatures(*shingles(batch.column("text"))))
+            signatures = dart_signatures(*shingles(batch.column("text")))
+            keys = band_keys(signatures)
             bounds = pa.array(np.arange(len(keys) + 1, dtype=np.int32) * BANDS)
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.ListArray.from_arrays(bounds, pa.array(keys.ravel()))], ["node", "bands"])
+            low = pa.array([x.tobytes() for x in signatures.astype(np.uint8)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.ListArray.from_arrays(bounds, pa.array(keys.ravel())), low], ["node", "bands", "low"])
 
-    return docs.mapInArrow(run, "node bigint, bands array<bigint>")
+    return docs.mapInArrow(run, "node bigint, bands array<bigint>, low binary")
+
+
+def least_equal(threshold: float) -> int:
+    """Equal signature values that two texts of similarity ``threshold`` have at least, but for odds of one in a million."""
+    odds, k = 0.0, 0
+    while k < SIGNATURE and (odds := odds + math.comb(SIGNATURE, k) * threshold**k * (1 - threshold) ** (SIGNATURE - k)) < 1e-6:
+        k += 1
+    return k
+
+
+def _alike(members: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b, equal) of members (bucket, node, component, low) of one bucket, but of different components, that may be similar."""
+    least = least_equal(threshold)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                sides = []
+                for block in batch.column("blocks")[i].values.field("members"):
+                    x = block.values
+                    low = np.frombuffer(b"".join(x.field("low").to_pylist()), np.uint8).reshape(-1, SIGNATURE)
+                    sides.append((x.field("node").to_numpy(), x.field("component").to_numpy(), low))
+                (node, own, low), (others, other, other_low) = sides[0], sides[-1]
+                for k in range(len(node)):
+                    at = np.flatnonzero(other[k + 1 :] != own[k]) + k + 1 if len(sides) == 1 else np.flatnonzero(other != own[k])
+                    if len(at):
+                        equal = np.count_nonzero(other_low[at] == low[k], axis=1)
+                        at, equal = at[equal >= least], equal[equal >= least]
+                        if len(at):
+                            a, b = np.full(len(at), node[k]), others[at]
+                            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.minimum(a, b), np.maximum(a, b), equal)], ["a", "b", "equal"])
+
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("n"), (F.min("component") < F.max("component")).alias("open"))
+    dealt = members.join(sizes.filter("open").drop("open"), "bucket").withColumn("block", F.pmod(F.xxhash64("node"), "n"))
+    blocks = dealt.groupBy("bucket", "n", "block").agg(F.collect_list(F.struct("node", "component", "low")).alias("members"))
+    # Every two blocks of a bucket meet in one row, and each block meets itself.
+    met = blocks.withColumn("with", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n") - 1)))
+    pair = [F.col("bucket"), F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j")]
+    return met.groupBy(*pair).agg(F.collect_list(F.struct("members")).alias("blocks")).select("blocks").mapInArrow(run, "a bigint, b bigint, equal bigint").distinct()
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -143,38 +189,34 @@ def classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     some = texts.join(reach.select("node"), "node", "left_semi").groupBy("node").agg(F.max("text").alias("text"))
     some = written(some, "texts")
 
-    def led(members: DataFrame, bucket: Column) -> DataFrame:
-        """Each member of a bucket beside the bucket's leader, the leader left out."""
-        members = members.withColumn("part", bucket)
-        leaders = members.groupBy("part").agg(F.max(F.struct("reach", "node")).getField("node").alias("leader"))
-        return members.join(leaders, "part").filter("node != leader")
-
-    def linked(led: DataFrame, turn: int) -> DataFrame:
-        pairs = led.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
-        return written(_similar(pairs, some, threshold), f"links-{turn}")
-
-    first = led(members, F.col("bucket"))
-    links = linked(first, 0)
+    leaders = members.groupBy("bucket").agg(F.max(F.struct("reach", "node")).getField("node").alias("leader"))
+    led = members.join(leaders, "bucket").filter("node != leader")
+    pairs = led.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+    links = written(_similar(pairs, some, threshold), "links")
     found = connected_components(links)
-    open_members = _apart(first, found).select("bucket", "band", "node", "reach")
-    keys = signed.join(open_members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.max("bands").alias("bands"))
-    open_members = written(open_members.join(keys, "node"), "open")
-    for turn in range(1, BANDS):
-        second = F.element_at("bands", ((F.col("band") + turn) % BANDS + 1).cast("int"))
-        new = linked(_apart(led(open_members, F.xxhash64("bucket", second)), found), turn)
-        if new.isEmpty():
-            break
-        links = links.unionAll(new)
-        found = connected_components(links)
+
+    low = signed.groupBy("node").agg(F.max("low").alias("low"))
+    own = members.select("bucket", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    pairs = written(_alike(own.join(low, "node"), threshold).join(pairs, ["a", "b"], "left_anti"), "alike")
+    # Each pair is on the list of one of its texts, by a checksum.
+    keeper = F.when(F.xxhash64("a", "b") % 2 == 0, F.col("a")).otherwise(F.col("b"))
+    order = Window.partitionBy(keeper).orderBy(F.desc("equal"), "a", "b")
+    pairs, turn, limit = written(pairs.withColumn("rank", F.row_number().over(order)), "ranked"), 0, PARTNERS
+    while not pairs.isEmpty():
+        new = written(_similar(pairs.filter(F.col("rank") <= limit).select("a", "b"), some, threshold), f"links-{turn}")
+        if not new.isEmpty():
+            links = links.unionAll(new)
+            found = connected_components(links)
+        pairs = written(_apart(pairs.filter(F.col("rank") > limit), found), f"open-{turn}")
+        turn, limit = turn + 1, limit * PARTNERS
     return found
 
 
-def _apart(led: DataFrame, found: DataFrame) -> DataFrame:
-    """Members that are not in their leader's class so far."""
-    own = found.select("node", F.col("component").alias("own"))
-    other = found.select(F.col("node").alias("leader"), F.col("component").alias("other"))
-    apart = led.join(own, "node", "left").join(other, "leader", "left").filter("own is null or other is null or own != other")
-    return apart.drop("own", "other")
+def _apart(pairs: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs that are not in one class so far."""
+    for name in "ab":
+        pairs = pairs.join(found.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}")), name, "left")
+    return pairs.filter("of_a is null or of_b is null or of_a != of_b").drop("of_a", "of_b")
 
 
 def text_key():

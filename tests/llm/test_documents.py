@@ -92,6 +92,23 @@ def test_near_duplicate_classes(spark):
     assert [r.doc_id for r in repeated.collect()] == [5]
 
 
+def test_copies_of_copies_join_a_large_class(spark):
+    draw = random.Random(6)
+    original = prose(draw, 200)
+    copies = [edited(draw, original, 2) for _ in range(300)]
+    texts = [original, *copies, *(edited(draw, text, 4) for text in copies[:60])]
+    sets = [shingle_set(t) for t in texts]
+    owner = list(range(len(texts)))
+    for i, x in enumerate(sets):
+        for j, y in enumerate(sets[:i]):
+            if owner[i] != owner[j] and len(x & y) >= 0.8 * len(x | y):
+                owner = [min(owner[i], owner[j]) if o in (owner[i], owner[j]) else o for o in owner]
+    far = [i for i, x in enumerate(sets) if len(x & sets[0]) < 0.8 * len(x | sets[0])]
+    assert len(far) > 20 and sum(owner[i] == 0 for i in far) > 10
+    rows = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(table(spark, texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == owner
+
+
 def test_benchmark_items_in_long_documents(spark):
     draw = random.Random(5)
     items = [prose(draw, n) for n in (20, 45, 90, 300)] + [None, ""]
