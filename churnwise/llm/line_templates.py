@@ -2,10 +2,10 @@
 
 Lines are sorted into a tree of fixed depth: by their number of tokens, then
 by their first LEAD tokens.  A token with a digit is a variable field there
-and counts as the same as any other.  The commonest line of a leaf is its
+and counts as the same as any other.  The commonest line of a leaf is a
 template; a line that has equal tokens in at least SIMILAR of all places
-belongs to it, and the places that differ are variable fields as well.  Any
-other line of the leaf is a template of its own.
+belongs to it, and the places that differ are variable fields as well.  The
+commonest line that is left is the next template, until every line has one.
 
 The first document with a template, by doc_id, keeps its lines, and those of
 later documents go, so copies of a document never wipe out each other's text.
@@ -18,7 +18,10 @@ lines of several documents, and only those lines are cut from the texts anew.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnwise.session import new_work_dir
@@ -26,6 +29,8 @@ from churnwise.session import new_work_dir
 LEAD = 3
 SHORTEST = 5
 SIMILAR = 0.7
+# Commonest lines of a leaf that become templates at once at first; each further round takes this many times more.
+AT_ONCE = 16
 _TOKEN = r"[^ \t-\r]"
 # A whole token with a digit in it; it can only begin where a token begins.
 _FIELD = rf"(?<!{_TOKEN})[^ \t-\r0-9]*+[0-9]{_TOKEN}*+"
@@ -74,6 +79,28 @@ def _with_tokens(docs: DataFrame, lines: DataFrame) -> DataFrame:
     return found.select("text_key", "l.w.*", _tokens(F.col("l.line")).alias("tokens"))
 
 
+def _alike(a: Column, b: Column) -> Column:
+    """Whether two lines of one length have equal tokens in enough places."""
+    equal = F.aggregate(F.zip_with(a, b, lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
+    return equal >= SIMILAR * F.size(a)
+
+
+def _templates(lines: DataFrame, written: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """own and template (the own of its template) of distinct lines: leaf, own, n, tokens."""
+    found, most, turn = [], AT_ONCE, 0
+    while not found or not lines.isEmpty():
+        rank = F.row_number().over(Window.partitionBy("leaf").orderBy(F.desc("n"), F.desc("own")))
+        top = lines.withColumn("rank", rank).filter(F.col("rank") <= most)
+        ordered = top.groupBy("leaf").agg(F.sort_array(F.collect_list(F.struct("rank", "own", "tokens"))).alias("top"))
+        add = lambda done, x: F.when(F.exists(done, lambda t: _alike(t["tokens"], x["tokens"])), done).otherwise(F.concat(done, F.array(x)))
+        chosen = ordered.select("leaf", F.aggregate("top", F.slice("top", 1, 1), add).alias("chosen"))
+        first = F.get(F.filter("chosen", lambda t: _alike(t["tokens"], F.col("tokens"))), F.lit(0))["own"]
+        placed = written(lines.join(written(chosen, f"chosen-{turn}"), "leaf").select(*lines.columns, first.alias("template")), f"placed-{turn}")
+        found.append(placed.filter("template is not null").select("own", "template"))
+        lines, most, turn = placed.filter("template is null").drop("template"), most * AT_ONCE, turn + 1
+    return reduce(DataFrame.unionAll, found)
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines to leave out: text_key (of doc_id and text), places (line numbers from 0)."""
     spark = docs.sparkSession
@@ -89,13 +116,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     leaves = lines.groupBy("leaf").agg(several.alias("several"), varied.alias("varied")).filter("several").drop("several")
     shared = written(lines.join(written(leaves, "leaves"), "leaf"), "shared")
     tokens = written(_with_tokens(docs, shared.filter("varied").drop("varied")), "tokens")
-    of_own = tokens.groupBy("leaf", "own").agg(F.count("*").alias("n"), F.max("tokens").alias("template"))
-    template = written(of_own.groupBy("leaf").agg(F.max(F.struct("n", "own", "template")).getField("template").alias("template")), "leaf-templates")
-    equal = F.aggregate(F.zip_with("tokens", "template", lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, x: n + x)
-    belongs = F.when(equal >= SIMILAR * F.size("tokens"), F.col("leaf")).otherwise(F.col("own")).alias("template")
+    of_own = tokens.groupBy("leaf", "own").agg(F.count("*").alias("n"), F.max("tokens").alias("tokens"))
+    template = written(_templates(written(of_own, "distinct"), written), "leaf-templates")
     place = ["document", "text_key", "place"]
     same = shared.filter("not varied").select(*place, F.col("leaf").alias("template"))
-    placed = written(same.unionAll(tokens.join(template, "leaf").select(*place, belongs)), "templates")
+    placed = written(same.unionAll(tokens.join(template, "own").select(*place, "template")), "templates")
     first = placed.groupBy("template").agg(several.alias("several"), F.min("document").alias("first")).filter("several").drop("several")
     again = placed.join(written(first, "first"), "template").filter(F.col("document") > F.col("first"))
     return again.groupBy("text_key").agg(F.collect_set("place").alias("places"))

@@ -65,6 +65,13 @@ def test_repeated_templates_go_and_the_first_stays(spark):
     assert [rows[i] for i in range(len(texts))] == expected and result.columns == table(spark, []).columns
 
 
+def test_every_template_of_a_common_opening_goes(spark):
+    kinds = ["This page was {} last by the team of editors", "This page was {} when our old server went away"]
+    texts = [kind.format(word) for kind in kinds for word in ("seen", "read", "kept")]
+    rows = {r.doc_id: r.text for r in line_templates.drop_repeated_lines(table(spark, texts)).collect()}
+    assert [bool(rows[i]) for i in range(6)] == [True, False, False] * 2
+
+
 def shingle_set(text):
     words = (text or "").lower().split()
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))}
