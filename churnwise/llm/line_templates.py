@@ -9,7 +9,11 @@ commonest line that is left is the next template, until every line has one.
 
 The first document with a template, by doc_id, keeps its lines, and those of
 later documents go, so copies of a document never wipe out each other's text.
-Lines of fewer than SHORTEST tokens have too few fixed places and stay.
+Lines of fewer than SHORTEST tokens have too few fixed places for variable
+fields, so each is a template of lines with just its tokens.  Ordinary short
+sentences also recur, so a short line counts only if COMMON documents have it
+and they are more than BEYOND times as many as its words would meet by chance.
+A line of one word always meets as often as its word, and stays.
 
 Everything here is DataFrame operations.  Only numbers are written and dealt
 out for each line.  The tokens are needed again where a leaf holds different
@@ -29,6 +33,7 @@ from churnwise.session import new_work_dir
 LEAD = 3
 SHORTEST = 5
 SIMILAR = 0.7
+COMMON, BEYOND = 5, 10
 # Commonest lines of a leaf that become templates at once at first; each further round takes this many times more.
 AT_ONCE = 16
 _TOKEN = r"[^ \t-\r]"
@@ -55,6 +60,8 @@ def _text_key() -> Column:
 def _lines(docs: DataFrame) -> DataFrame:
     """document, text_key, place, leaf and own (the line's masked tokens) of every line of SHORTEST tokens or more.
 
+    Lines of two tokens up to there have their exact tokens as ``short`` and neither leaf nor own.
+
     Rows that share a doc_id count as one document; one without a doc_id is known by its text.
     """
 
@@ -62,12 +69,28 @@ def _lines(docs: DataFrame) -> DataFrame:
         leaf = F.xxhash64(F.size(tokens), F.slice(tokens, 1, LEAD)).alias("leaf")
         return F.when(F.size(tokens) >= SHORTEST, F.struct(leaf, F.xxhash64(tokens).alias("own")))
 
+    def exact(line: Column, of: Column) -> Column:
+        tokens = F.array_remove(F.split(line, " "), "")
+        return F.when(of.isNull() & F.size(tokens).between(2, SHORTEST - 1), tokens)
+
     def entry(line: Column, place: Column) -> Column:
-        return F.struct(place.alias("place"), F.element_at(F.transform(F.array(_tokens(line)), numbers), 1).alias("of"))  # tokens are made once
+        of = F.element_at(F.transform(F.array(_tokens(line)), numbers), 1)  # tokens are made once
+        return F.element_at(F.transform(F.array(of), lambda of: F.struct(place.alias("place"), of.alias("of"), exact(line, of).alias("short"))), 1)
 
     document = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text")).alias("document")
     split = docs.select(document, _text_key().alias("text_key"), F.explode(F.transform(_split_lines(F.col("text")), entry)).alias("l"))
-    return split.filter("l.of is not null").select("document", "text_key", "l.place", "l.of.*")
+    return split.filter("l.of is not null or l.short is not null").select("document", "text_key", "l.place", "l.of.*", "l.short")
+
+
+def _common_short(lines: DataFrame) -> DataFrame:
+    """short of the short lines that more documents have than chance explains."""
+    found = lines.select("document", "short").distinct().groupBy("short").agg(F.count("*").alias("n"))
+    words = found.select("short", "n", F.size("short").alias("size"), F.posexplode("short").alias("at", "word"))
+    shares = words.groupBy("size", "at", "word").agg(F.sum("n").alias("with_word"))
+    totals = F.broadcast(found.groupBy(F.size("short").alias("size")).agg(F.sum("n").alias("total")))  # a row a length
+    common = words.filter(F.col("n") >= COMMON).join(shares, ["size", "at", "word"]).join(totals, "size")
+    chance = F.exp(F.sum(F.log(F.col("with_word") / F.col("total")))) * F.first("total")
+    return common.groupBy("short", "n").agg(chance.alias("chance")).filter(F.col("n") > BEYOND * F.col("chance")).select("short")
 
 
 def _with_tokens(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -111,7 +134,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         table.write.parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
 
-    lines = written(_lines(docs), "lines")
+    every = written(_lines(docs), "lines")
+    lines, short = every.filter("short is null").drop("short"), every.filter("short is not null")
     several, varied = F.min("document") < F.max("document"), F.min("own") < F.max("own")
     leaves = lines.groupBy("leaf").agg(several.alias("several"), varied.alias("varied")).filter("several").drop("several")
     shared = written(lines.join(written(leaves, "leaves"), "leaf"), "shared")
@@ -120,7 +144,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     template = written(_templates(written(of_own, "distinct"), written), "leaf-templates")
     place = ["document", "text_key", "place"]
     same = shared.filter("not varied").select(*place, F.col("leaf").alias("template"))
-    placed = written(same.unionAll(tokens.join(template, "own").select(*place, "template")), "templates")
+    common = short.join(written(_common_short(short), "common-short"), "short").select(*place, F.xxhash64("short").alias("template"))
+    placed = written(same.unionAll(common).unionAll(tokens.join(template, "own").select(*place, "template")), "templates")
     first = placed.groupBy("template").agg(several.alias("several"), F.min("document").alias("first")).filter("several").drop("several")
     again = placed.join(written(first, "first"), "template").filter(F.col("document") > F.col("first"))
     return again.groupBy("text_key").agg(F.collect_set("place").alias("places"))

@@ -72,6 +72,15 @@ def test_every_template_of_a_common_opening_goes(spark):
     assert [bool(rows[i]) for i in range(6)] == [True, False, False] * 2
 
 
+def test_short_boilerplate_goes_and_short_sentences_stay(spark):
+    draw = random.Random(7)
+    sentences = [" ".join(draw.choices(["We", "they", "came", "went", "home."], k=3)) for _ in range(400)]
+    texts = [s + "\nAll rights reserved." * (i % 20 == 0) for i, s in enumerate(sentences)]
+    assert max(map(sentences.count, sentences)) >= 5
+    rows = {r.doc_id: r.text for r in line_templates.drop_repeated_lines(table(spark, texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == [texts[0], *sentences[1:]]
+
+
 def shingle_set(text):
     words = (text or "").lower().split()
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))}
