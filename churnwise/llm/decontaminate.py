@@ -9,6 +9,8 @@ similarity at which one equal value among SIGNATURE MinHash values is all but
 certain.  The minima of large windows come from those of small ones, so each
 shingle is hashed once per value for all sizes.  Every candidate is then
 checked exactly: the share of the item's shingles that the document contains.
+Items of fewer than FEW shingles are too small a part of the smallest window;
+they are looked up by the shingles themselves.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from churnwise.llm.shingles import _multipliers, shingles
 # Values per signature; a miss at the lowest similarity of a true match, a fifth, has odds of 0.8 ** 64.
 SIGNATURE = 64
 SMALLEST = 16
+FEW = SMALLEST // 2
 THRESHOLD = 0.8
 # Item characters searched for at once: their shingles are sent to every task, about 60 MB at most.
 BLOCK_CHARS = 40_000_000
@@ -42,8 +45,12 @@ class ItemIndex:
         sizes = np.array([len(s) for s in self.sets], np.int64)
         levels = np.ceil(np.log2(np.maximum(sizes, SMALLEST) / SMALLEST)).astype(np.int64)
         self.classes = []  # (level, item numbers, sorted (value, item) for each signature position, filter)
-        for level in np.unique(levels[sizes > 0]):
-            items = np.flatnonzero((levels == level) & (sizes > 0))
+        few = np.flatnonzero((sizes > 0) & (sizes < FEW))
+        single = np.concatenate([np.zeros(0, np.uint64), *(self.sets[i] for i in few)])
+        order = np.argsort(single, kind="stable")
+        self.few = single[order], np.repeat(few, sizes[few])[order]  # sorted shingles of small items, and whose they are
+        for level in np.unique(levels[sizes >= FEW]):
+            items = np.flatnonzero((levels == level) & (sizes >= FEW))
             columns = []
             for factor in _multipliers(SIGNATURE):
                 low = np.array([_values(self.sets[i], factor).min() for i in items])
@@ -54,8 +61,12 @@ class ItemIndex:
             self.classes.append((int(level), columns))
 
     def candidates(self, values: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Distinct (text, item) pairs in which a window and an item share a MinHash value."""
-        found = []
+        """Distinct (text, item) pairs in which a window and an item share a MinHash value, or a small item a shingle."""
+        single, whose = self.few
+        first, last = (np.searchsorted(single, values, side) for side in ("left", "right"))
+        n = last - first
+        at = np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        found = [np.stack([np.repeat(np.repeat(np.arange(len(counts)), counts), n), whose[at]], 1)]
         levels = {level: columns for level, columns in self.classes}
         for position, factor in enumerate(_multipliers(SIGNATURE)):
             low, blocks = _block_minima(_values(values, factor), counts, SMALLEST)
@@ -73,7 +84,7 @@ class ItemIndex:
                     n = last - first
                     at = np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())
                     found.append(np.stack([np.repeat(owner[some], n), items[at]], 1))
-        return np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
+        return np.unique(np.concatenate(found), axis=0)
 
     def matches(self, texts: pa.Array, threshold: float) -> Iterator[tuple[int, int, float]]:
         """(text, item, share of the item's shingles in the text) from ``threshold`` on."""

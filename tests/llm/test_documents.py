@@ -3,6 +3,7 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,6 +145,14 @@ def test_benchmark_items_in_long_documents(spark):
     assert sorted(r.doc_id for r in clean.collect()) == [i for i in range(len(texts)) if all(i != d for d, _ in expected)]
 
 
+def test_short_benchmark_items_in_long_documents():
+    draw = random.Random(8)
+    items = [prose(draw, 5 + i % 3) for i in range(200)]
+    texts = [prose(draw, 300) + " " + item + " " + prose(draw, 300) for item in items]
+    found = {(text, item) for text, item, _ in decontaminate.ItemIndex(items).matches(pa.array(texts), 0.8)}
+    assert found == {(i, i) for i in range(200)}
+
+
 def test_personal_data_and_identifiers_by_context(spark):
     # Made-up addresses, numbers and keys.
     seeds = [f"please contact user{i}@mail{i}.example.com today" for i in range(8)]
