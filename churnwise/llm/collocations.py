@@ -33,6 +33,8 @@ MIN_COUNT = 30
 TOP = 2000
 # Suffixes that one task puts in order at once, and sampled suffixes that place the end of each such range.
 RANGE_WORDS, SAMPLES = 1 << 20, 32
+# Texts are cut into words in slices of about this many bytes.
+SLICE_BYTES = 3 << 20
 # Bits of the table of frequent words: 8 MB, whatever the vocabulary.
 TABLE_BITS = 1 << 26
 # Bytes of a word that are hashed eight at a time; longer words, which are few, one by one.
@@ -108,7 +110,7 @@ def word_counts(rows: DataFrame) -> DataFrame:
     """Every word of every language: symbol, lang, word, n."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             words = split_words(batch.column("text"), _language_hashes(batch))
             symbols, at, counts = np.unique(words.symbol, return_index=True, return_counts=True)
             sizes = words.ends[at] - words.starts[at]
@@ -182,7 +184,7 @@ def _limits(rows: DataFrame, table, n_words: int, range_words: int) -> np.ndarra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng(0)
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             found = suffixes(split_words(batch.column("text"), _language_hashes(batch)), table.value)
             found = found[:, random.random(found.shape[1]) < kept]
             yield pa.RecordBatch.from_arrays([pa.array([found.T.tobytes()], pa.binary())], ["found"])
@@ -200,7 +202,7 @@ def phrase_counts(rows: DataFrame, words: DataFrame, min_count: int = MIN_COUNT,
     limits = context.broadcast(_limits(rows, table, frequent.agg(F.sum("n")).first()[0] or 0, range_words))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             found = _in_order(suffixes(split_words(batch.column("text"), _language_hashes(batch)), table.value))
             heads = _heads(found, DEPTH)
             counted = np.vstack([found[:, heads], np.diff(np.append(heads, found.shape[1])).astype(np.uint64)])
