@@ -23,8 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnwise.llm.batches import TwoGenerationCache, gather_runs, text_slices
@@ -35,9 +34,10 @@ from churnwise.session import new_work_dir
 
 # Tokens of both lists that one piece of a merge has.
 PIECE = 64
-# Tokens of one side that a task works on at once.
-SLICE_TOKENS = 1 << 20
-TEXT_BYTES = 2 << 20
+# Texts are aligned in slices of about this many bytes.
+TEXT_BYTES = 1 << 20
+# Words that each of the two encoders remembers.
+CACHED = 100_000
 
 
 def common_ends(a: np.ndarray, b: np.ndarray, piece: int = PIECE) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +91,7 @@ class PieceEncoder:
         as_byte = lambda i, p: bytes([int(p[3:-1], 16)]) if self.library.is_byte(i) else p.replace("▁", " ").encode()
         self.vocabulary = Vocabulary([as_byte(i, p) for i, p in enumerate(pieces)])
         self.blank = self.library.piece_to_id("▁")
-        self.cache = TwoGenerationCache()
+        self.cache = TwoGenerationCache(CACHED)
 
     def _encode(self, new: list[bytes]) -> Iterator[bytes]:
         # The library puts back the blank that a word starts with, but not in an empty text.
@@ -121,6 +121,7 @@ class Aligner:
         self.a, self.b = LibraryEncoder(tokenizer_json), PieceEncoder(model)
         # Strings of special tokens in a text are plain text.
         self.a.library.encode_special_tokens, self.a.added = True, []
+        self.a.cache = TwoGenerationCache(CACHED)
         letters, known = byte_letters(), self.a.library.get_vocab()
         tokens = [b""] * (max(known.values()) + 1)
         for token, i in known.items():
@@ -177,40 +178,12 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, model_file: str) -> DataF
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, schema)
 
 
-def _aligned_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, dict[str, tuple[np.ndarray, np.ndarray]]]]:
-    """Record batches in bounded slices, each with the values and lengths of its four lists."""
-    for batch in batches:
-        lists = {name: batch.column(name) for name in ("a_ids", "b_ids", "a_sizes", "b_sizes")}
-        offsets = {name: x.offsets.to_numpy() for name, x in lists.items()}
-        ends, start = offsets["a_ids"] - offsets["a_ids"][0], 0
-        while start < batch.num_rows:
-            stop = max(start + 1, int(np.searchsorted(ends, ends[start] + SLICE_TOKENS, side="right")) - 1)
-            part = {}
-            for name, x in lists.items():
-                own = offsets[name][start : stop + 1]
-                part[name] = x.values.slice(own[0], own[-1] - own[0]).to_numpy().astype(np.int64), np.diff(own)
-            yield batch.slice(start, stop - start), part
-            start = stop
-
-
 def _links(part: dict[str, tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """The linked ids of every group as one number: the A id in the upper 32 bits, the B id in the lower."""
     (a, _), (b, _), (a_sizes, _), (b_sizes, _) = part.values()
     return (a[np.cumsum(a_sizes) - 1] << 32) | b[np.cumsum(b_sizes) - 1]
 
 
-def link_counts(aligned: DataFrame) -> DataFrame:
-    """How often each pair of ids is linked in all documents: a_id, b_id, links."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, part in _aligned_slices(batches):
-            pairs, counts = np.unique(_links(part), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "links"])
-
-    counted = aligned.mapInArrow(run, "pair bigint, links bigint").groupBy("pair").agg(F.sum("links").alias("links"))
-    return counted.select(F.shiftright("pair", 32).cast("int").alias("a_id"), F.col("pair").bitwiseAND(0xFFFFFFFF).cast("int").alias("b_id"), "links")
-
-
 def _group_texts(part: dict[str, tuple[np.ndarray, np.ndarray]]) -> Iterator[bytes]:
     """The groups of each document as text, such as ``5,7|9;12|3``."""
     (a, n_a), (b, n_b), (a_sizes, _), (b_sizes, _) = part.values()
@@ -233,37 +206,55 @@ def _spelling(codes: int) -> Vocabulary:
     return Vocabulary([b"%d%c" % (code // 3, b",|;"[code % 3]) for code in range(codes)])
 
 
-def alignment_digests(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per document of :func:`align_tokens`: doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256.
+def token_links(docs: DataFrame, tokenizer_file: str, model_file: str) -> DataFrame:
+    """Per document: doc_id, n_a, n_b, groups_sha256, links.
 
-    ``counts`` is :func:`link_counts` of the corpus.  ``n_best`` counts the links that no other link of their B id
-    outnumbers, ``count_sum`` adds up the counts of all links.
+    Documents are aligned as in :func:`align_tokens`, but groups are hashed where they are made, so only ``links``
+    travel: for every group the last A id in the upper and the last B id in the lower 32 bits.  Where there are no tokens
+    the hash is an empty string.
     """
-    # The vocabularies bound this table, see above.
-    table = counts.select((F.shiftleft(F.col("a_id").cast("bigint"), 32) + F.col("b_id")).alias("pair"), "links").orderBy("pair").toArrow()
-    pairs, links = (table.column(name).to_numpy().astype(np.int64) for name in ("pair", "links"))
-    most = np.zeros(int((pairs & 0xFFFFFFFF).max(initial=0)) + 1, np.int64)
-    np.maximum.at(most, pairs & 0xFFFFFFFF, links)
-    shared: Broadcast = aligned.sparkSession.sparkContext.broadcast((pairs, links, links == most[pairs & 0xFFFFFFFF]))
+    tokenizer, model = (share_file(docs.sparkSession, path) for path in (tokenizer_file, model_file))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts, best = shared.value
-        for batch, part in _aligned_slices(batches):
-            n_groups = part["a_sizes"][1]
-            at, ends = np.searchsorted(known, _links(part)), np.cumsum(n_groups)
-            per_text = lambda values: np.diff(np.append(0, np.cumsum(values))[ends], prepend=0)
-            digests = [hashlib.sha256(text).hexdigest() if text else "" for text in _group_texts(part)]
-            numbers = [part["a_ids"][1], part["b_ids"][1], n_groups, n_groups, per_text(best[at]), per_text(counts[at])]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in numbers), pa.array(digests, pa.string())], names)
+        aligner = _aligner(tokenizer.value, model.value)
+        for batch in text_slices(batches, "text", TEXT_BYTES):
+            made = aligner.align([t or "" for t in batch.column("text").to_pylist()])
+            digests = [hashlib.sha256(text).hexdigest() if text else "" for text in _group_texts(made)]
+            bounds = pa.array(np.append(0, np.cumsum(made["a_sizes"][1])), pa.int32())
+            values = [pa.array(made["a_ids"][1]), pa.array(made["b_ids"][1]), pa.array(digests), pa.ListArray.from_arrays(bounds, pa.array(_links(made)))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *values], ["doc_id", "n_a", "n_b", "groups_sha256", "links"])
+
+    schema = "doc_id bigint, n_a bigint, n_b bigint, groups_sha256 string, links array<bigint>"
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, schema)
+
 
-    names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
-    return aligned.mapInArrow(run, ", ".join(f"{name} bigint" for name in names[:-1]) + ", groups_sha256 string")
+def link_counts(linked: DataFrame) -> DataFrame:
+    """How often each link of :func:`token_links` occurs in all documents: link, times, best (no link of its B id has more)."""
+    counted = linked.select(F.explode("links").alias("link")).groupBy("link").agg(F.count("*").alias("times"))
+    most = F.max("times").over(Window.partitionBy(F.col("link").bitwiseAND(0xFFFFFFFF)))
+    return counted.select("link", "times", (F.col("times") == most).alias("best"))
+
+
+def alignment_digests(linked: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per document of :func:`token_links`: doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256.
+
+    ``counts`` is :func:`link_counts` of the corpus.  ``n_best`` counts a document's links that are the most frequent of
+    their B id, ``count_sum`` adds up the counts of all its links.
+    """
+    own = ["row", "doc_id", "n_a", "n_b", "groups_sha256"]
+    each = linked.withColumn("row", F.monotonically_increasing_id()).select(*own, F.explode_outer("links").alias("link"))
+    # The vocabularies bound this table, see above.
+    summed = each.join(F.broadcast(counts), "link", "left").groupBy(*own).agg(
+        F.count("link").alias("n_links"), F.count_if("best").alias("n_best"), F.coalesce(F.sum("times"), F.lit(0)).alias("count_sum")
+    )
+    return summed.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def document_alignments(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How the tokens of the byte-level and the sentencepiece vocabulary line up in every document."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    path = f"{new_work_dir(spark, 'alignment')}/tokens"
-    align_tokens(spark.read.parquet(f"{folder}/documents.parquet"), english_tokenizer(tokenizer_dir), model).write.parquet(path)
-    aligned = spark.read.parquet(path)
-    return alignment_digests(aligned, link_counts(aligned))
+    work = new_work_dir(spark, "alignment")
+    token_links(spark.read.parquet(f"{folder}/documents.parquet"), english_tokenizer(tokenizer_dir), model).write.parquet(f"{work}/links")
+    linked = spark.read.parquet(f"{work}/links")
+    link_counts(linked).write.parquet(f"{work}/counts")
+    return alignment_digests(linked, spark.read.parquet(f"{work}/counts"))

@@ -71,8 +71,8 @@ def plain(texts):
 def test_alignment_matches_plain_loops(spark):
     texts = [t for t in TEXTS if t is None or len(t) < 10_000] + ["word and number 12345 " * 100]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
-    aligned = A.align_tokens(docs, english_tokenizer(), MODEL).checkpoint()
-    got = sorted(map(tuple, A.alignment_digests(aligned, A.link_counts(aligned)).collect()))
+    linked = A.token_links(docs, english_tokenizer(), MODEL).checkpoint()
+    got = sorted(map(tuple, A.alignment_digests(linked, A.link_counts(linked)).collect()))
     assert got == plain(texts)
 
 
@@ -82,5 +82,5 @@ def test_long_texts_and_empty_tables(spark):
     for k, text in enumerate(TEXTS):
         assert sum(rows[k].a_sizes) == len(rows[k].a_ids) and sum(rows[k].b_sizes) == len(rows[k].b_ids)
         assert bool(rows[k].a_ids) == bool(text and text != "a▁b")
-    none = A.align_tokens(docs.limit(0), english_tokenizer(), MODEL)
+    none = A.token_links(docs.limit(0), english_tokenizer(), MODEL)
     assert A.alignment_digests(none, A.link_counts(none)).count() == 0
