@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -35,9 +36,9 @@ from churnwise.session import new_work_dir
 # Tokens of both lists that one piece of a merge has.
 PIECE = 64
 # Texts are aligned in slices of about this many bytes.
-TEXT_BYTES = 1 << 20
+TEXT_BYTES = 2 << 20
 # Words that each of the two encoders remembers.
-CACHED = 100_000
+CACHED = 200_000
 
 
 def common_ends(a: np.ndarray, b: np.ndarray, piece: int = PIECE) -> tuple[np.ndarray, np.ndarray]:
@@ -96,7 +97,7 @@ class PieceEncoder:
     def _encode(self, new: list[bytes]) -> Iterator[bytes]:
         # The library puts back the blank that a word starts with, but not in an empty text.
         made = self.library.encode([w[1:].decode() for w in new], num_threads=1)
-        return (np.array(ids or [self.blank], np.int32).tobytes() for ids in made)
+        return (array("i", ids or [self.blank]).tobytes() for ids in made)
 
     def encode(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of texts that lie one after another in ``data``, each starting with a blank, and how many each has."""
