@@ -20,7 +20,6 @@ from churnwise.operators.cohort import COHORT_PARTS
 from churnwise.operators.engagement import ENGAGEMENT_PARTS
 from churnwise.operators.periods import PERIOD_PARTS
 from churnwise.operators.sqltext import with_parts
-from churnwise.operators.viewing import VIEWING_PARTS
 
 # Days after the UTC end day that count as "after the period".
 AFTER_DAYS = 30
@@ -169,7 +168,32 @@ def weekly_activity_by_label(
     return out.withColumn("minutes_per_row", F.col("play_minutes") / F.col("cohort_rows")).select(*WEEKLY_COLUMNS)
 
 
+def show_churn_rates(cohort: DataFrame, daily_viewing: DataFrame, cfg: RetentionConfig = DEFAULT) -> DataFrame:
+    """Per show: cohort rows that watched it, those that churned, their rate, and the rate among viewers of other shows only.
+
+    Viewing counts on the days of the long look-back window that lie in the cohort row's own period (UTC days).  The other
+    rate comes from the totals of all rows that watched anything, so no row meets a show that it did not watch; it is NULL
+    where every such row watched the show.  A NULL show is one of its own.
+    """
+    watched = daily_viewing.filter(F.col("date_d").between(*map(F.lit, cfg.long_window))).select(
+        F.col("user_id").alias("_user"), "date_d", "container_id"
+    ).distinct()
+    rows = cohort.select("user_id", "rank", "churn", F.to_date("start_date").alias("_from"), F.to_date("end_date").alias("_to"))
+    in_period = (F.col("user_id") == F.col("_user")) & F.col("date_d").between(F.col("_from"), F.col("_to"))
+    pairs = rows.join(watched, in_period).select("user_id", "rank", "churn", "container_id").distinct()
+    totals = pairs.select("user_id", "rank", "churn").distinct().agg(
+        F.count("*").alias("_rows"), F.count_if(F.col("churn") == 1).alias("_churned")
+    )
+    shows = pairs.groupBy("container_id").agg(F.count("*").alias("watchers"), F.count_if(F.col("churn") == 1).alias("churned"))
+    others = F.try_divide((F.col("_churned") - F.col("churned")).cast("double"), F.col("_rows") - F.col("watchers"))
+    return shows.join(F.broadcast(totals)).select(
+        "container_id", "watchers", "churned", (F.col("churned") / F.col("watchers")).alias("churn_rate"), others.alias("other_churn_rate")
+    )
+
+
 # -- reference SQL ---------------------------------------------------------
+#
+# ``daily_viewing`` is a table here, as the job writes it.
 
 _ACTIVITY = ("after_end_activity", f"""
 SELECT user_id, date_d AS day, 1 AS viewed, sum(num_play_minutes) AS minutes, sum(num_video_played) AS videos,
@@ -179,7 +203,7 @@ UNION ALL
 SELECT user_id, day, 0, NULL, NULL, {' + '.join(ACTIONS)} FROM daily_engagement""")
 
 CHURNED_USER_ACTIVITY_SQL = with_parts(
-    *PERIOD_PARTS, *COHORT_PARTS, *VIEWING_PARTS[:2], *ENGAGEMENT_PARTS[:-1], _ACTIVITY, final=f"""
+    *PERIOD_PARTS, *COHORT_PARTS, *ENGAGEMENT_PARTS[:-1], _ACTIVITY, final=f"""
 SELECT c.user_id, c.plan_id, c.start_date, c.end_date, c.sub_method,
   count(*) FILTER (WHERE a.viewed = 1) AS viewing_days,
   CAST(coalesce(sum(a.minutes), 0) AS BIGINT) AS play_minutes,
@@ -206,7 +230,7 @@ FROM (
 ) t GROUP BY 1, 2""")
 
 WEEKLY_ACTIVITY_BY_LABEL_SQL = with_parts(
-    *PERIOD_PARTS, *COHORT_PARTS, *VIEWING_PARTS[:2], *ENGAGEMENT_PARTS[:-1], _WEEKLY, final="""
+    *PERIOD_PARTS, *COHORT_PARTS, *ENGAGEMENT_PARTS[:-1], _WEEKLY, final="""
 SELECT b.churn, wk.week_before, b.cohort_rows,
   CAST(coalesce(a.viewing_rows, 0) AS BIGINT) AS viewing_rows, CAST(coalesce(a.play_minutes, 0) AS BIGINT) AS play_minutes,
   CAST(coalesce(a.engaged_rows, 0) AS BIGINT) AS engaged_rows,
@@ -221,3 +245,16 @@ LEFT JOIN (
   FROM labelled_cohort c JOIN weekly_activity w ON c.user_id = w.user_id
   GROUP BY c.churn, w.week_before
 ) a ON a.churn = b.churn AND a.week_before = wk.week_before""")
+
+
+SHOW_CHURN_RATES_SQL = with_parts(*PERIOD_PARTS, *COHORT_PARTS, ("pairs", """
+SELECT DISTINCT c.user_id, c.rank, c.churn, v.container_id
+FROM labelled_cohort c JOIN daily_viewing v ON v.user_id = c.user_id
+  AND v.date_d BETWEEN DATE '2016-05-15' AND DATE '2016-06-15'
+  AND v.date_d BETWEEN CAST(c.start_date AS DATE) AND CAST(c.end_date AS DATE)"""), ("viewers", """
+SELECT user_id, rank, churn, list(container_id) AS shows, bool_or(container_id IS NULL) AS unnamed FROM pairs GROUP BY ALL"""), final="""
+SELECT s.container_id, count(*) FILTER (WHERE w.saw) AS watchers, count(*) FILTER (WHERE w.saw AND churn = 1) AS churned,
+  avg(churn) FILTER (WHERE w.saw) AS churn_rate, avg(churn) FILTER (WHERE NOT w.saw) AS other_churn_rate
+FROM (SELECT DISTINCT container_id FROM pairs) s CROSS JOIN viewers v,
+  LATERAL (SELECT CASE WHEN s.container_id IS NULL THEN v.unnamed ELSE list_contains(v.shows, s.container_id) END AS saw) w
+GROUP BY s.container_id""")

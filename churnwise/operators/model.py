@@ -80,7 +80,7 @@ def label_prevalence(features: DataFrame) -> DataFrame:
 
 @dataclass
 class FoldModel:
-    fold: int
+    fold: int | None  # None for a model of all rows
     train_rows: int
     predictors: list[str]
     dropped: list[str]
@@ -88,7 +88,12 @@ class FoldModel:
 
 
 def _fit_fold(data: DataFrame, fold: int, max_iter: int, tol: float) -> FoldModel | None:
-    train = data.filter((F.col("fold") != fold) & (F.col("complete") == 1))
+    return fit_rows(data.filter(F.col("fold") != fold), fold, max_iter, tol)
+
+
+def fit_rows(data: DataFrame, fold: int | None = None, max_iter: int = 25, tol: float = 1e-8) -> FoldModel | None:
+    """Fit the churn model on the complete rows of a model matrix; None where there is nothing to learn from."""
+    train = data.filter(F.col("complete") == 1)
     # Predictors constant in the training rows, or aliased with earlier
     # ones, carry no information and would make the normal equations
     # singular; they get no coefficient.

@@ -10,21 +10,28 @@ that needs it.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnwise.config import DEFAULT
+from churnwise.config import DEFAULT, RetentionConfig
 from churnwise.operators import cohort as C
 from churnwise.operators import diagnostics as D
 from churnwise.operators import engagement as E
 from churnwise.operators import features as FT
+from churnwise.operators import households as H
 from churnwise.operators import leavers as L
 from churnwise.operators import model as M
 from churnwise.operators import periods as P
+from churnwise.operators import retention as R
 from churnwise.operators import viewing as V
+from churnwise.plans.refresh import refresh_periods, write_periods
+from churnwise.plans.scoring import score_next_month
 from churnwise.plans.workspace import Workspace, run_retention_job
-from churnwise.session import new_work_dir
+from churnwise.session import checkpoint_root, new_work_dir
 from churnwise.sources.tables import source_row_counts as _source_row_counts
+from churnwise.sources.tables import table_path
+from churnwise.streaming.billing_status import read_billing_status, start_billing_status
 
 _WORKSPACES: dict[tuple[str, str], Workspace] = {}
 
@@ -37,6 +44,11 @@ def workspace(spark: SparkSession, root: str) -> Workspace:
     return _WORKSPACES[key]
 
 
+def _table_place(spark: SparkSession, root: str, name: str) -> str:
+    """Where the published table of a source folder stands, the same in every run with the same checkpoint folder."""
+    return f"{checkpoint_root(spark)}/churnwise/tables/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}/{name}"
+
+
 # -- sources -----------------------------------------------------------------
 
 
@@ -97,7 +109,32 @@ def period_rank(spark: SparkSession, root: str) -> DataFrame:
 
 
 def subscription_periods(spark: SparkSession, root: str) -> DataFrame:
-    return workspace(spark, root).periods
+    """Rebuild the period table from the logs as they are now, in place of the one that an earlier run wrote."""
+    return write_periods(spark, root, _table_place(spark, root, "subscription_periods"))
+
+
+def period_table_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Write the period table as of mid-June, replace it with that of all events, and list what changed."""
+    place = _table_place(spark, root, "refreshed_periods")
+    write_periods(spark, root, place, before=dt.datetime(2016, 6, 15))
+    return refresh_periods(spark, root, place)
+
+
+def current_billing_status(spark: SparkSession, root: str) -> DataFrame:
+    """Both billing logs read as streams until all their rows are in, and the status that results."""
+    work = new_work_dir(spark, "billing-status")
+    # Streams read folders and patterns; this pattern has one match, be the table a file or a folder.
+    logs = [table_path(root, f"{{{name}}}") for name in ("mobile_log", "payload_log")]
+    start_billing_status(spark, *logs, f"{work}/changes", f"{work}/checkpoint").awaitTermination()
+    return read_billing_status(spark, f"{work}/changes")
+
+
+def joining_month_retention(spark: SparkSession, root: str) -> DataFrame:
+    return R.joining_month_retention(workspace(spark, root).periods)
+
+
+def monthly_subscriber_movements(spark: SparkSession, root: str) -> DataFrame:
+    return R.monthly_subscriber_movements(workspace(spark, root).periods)
 
 
 def period_duration_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -202,6 +239,11 @@ def weekly_activity_by_label(spark: SparkSession, root: str) -> DataFrame:
     return L.weekly_activity_by_label(ws.cohort, ws.daily_viewing, ws.daily_engagement(), ws.cfg)
 
 
+def show_churn_rates(spark: SparkSession, root: str) -> DataFrame:
+    ws = workspace(spark, root)
+    return L.show_churn_rates(ws.cohort, ws.daily_viewing, ws.cfg)
+
+
 def active_subscribers_daily(spark: SparkSession, root: str) -> DataFrame:
     return C.active_subscribers_daily(workspace(spark, root).periods, dt.date(2016, 1, 1), dt.date(2016, 7, 31))
 
@@ -240,7 +282,7 @@ def engagement_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def engagement_activity_summary(spark: SparkSession, root: str) -> DataFrame:
-    return E.engagement_activity_summary(workspace(spark, root).daily_engagement(dt.date(2014, 1, 1)))
+    return E.engagement_activity_summary(workspace(spark, root).engagement_since(dt.date(2014, 1, 1)))
 
 
 def unmatched_comment_authors(spark: SparkSession, root: str) -> DataFrame:
@@ -289,6 +331,11 @@ def shared_devices(spark: SparkSession, root: str) -> DataFrame:
     return V.shared_devices(ws.device_owners, ws.sources.video_sessions, DEFAULT.since)
 
 
+def shared_device_households(spark: SparkSession, root: str) -> DataFrame:
+    ws = workspace(spark, root)
+    return H.shared_device_households(ws.sources.device_refs, ws.active_ids)
+
+
 def show_viewing_summary(spark: SparkSession, root: str) -> DataFrame:
     return V.show_viewing_summary(workspace(spark, root).sources.video_sessions)
 
@@ -365,6 +412,12 @@ def churn_report(spark: SparkSession, root: str) -> DataFrame:
     return workspace(spark, root).report
 
 
+def next_month_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The model of June's cohort applied to the subscribers running a month later."""
+    june = workspace(spark, root)
+    return score_next_month(june, june.at(RetentionConfig(as_of=dt.date(2016, 7, 15))))
+
+
 def retention_model_job(spark: SparkSession, root: str) -> DataFrame:
     """The whole job in a fresh output folder, independent of the shared workspace."""
     return run_retention_job(spark, root, new_work_dir(spark, "retention_model_job"))

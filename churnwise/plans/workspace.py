@@ -35,11 +35,16 @@ class Workspace:
     """Stage tables of one retention run over one set of sources."""
 
     def __init__(
-        self, spark: SparkSession, root: str | None, out_dir: str | None = None, cfg: RetentionConfig = DEFAULT
+        self,
+        spark: SparkSession,
+        root: str | None,
+        out_dir: str | None = None,
+        cfg: RetentionConfig = DEFAULT,
+        sources: Sources | None = None,
     ):
         self.spark = spark
         self.cfg = cfg
-        self.sources = Sources(spark, root)
+        self.sources = sources or Sources(spark, root)
         self.out_dir = (out_dir or new_work_dir(spark, "run")).rstrip("/")
         self.run_id = new_run_id()
         self._tables: dict[str, DataFrame] = {}
@@ -70,6 +75,12 @@ class Workspace:
                 self._tables[name] = build()
             return self._tables[name]
 
+    def at(self, cfg: RetentionConfig) -> Workspace:
+        """A workspace for another cut-off over the same sources, which shares the period table and show popularity."""
+        other = Workspace(self.spark, self.sources.root, new_work_dir(self.spark, "run"), cfg, self.sources)
+        other._tables = {"subscription_periods": self.periods, "show_popularity": self.show_popularity}
+        return other
+
     # -- stage 1: periods -------------------------------------------------
 
     @property
@@ -99,10 +110,10 @@ class Workspace:
     @property
     def periods(self) -> DataFrame:
         """The period table, assembled from the written mobile and web period tables."""
-        return self._stage(
-            "subscription_periods",
-            lambda: P.subscription_periods(self.mobile_periods, self.web_periods, self.sources.plans, self.cfg),
-        )
+        return self._stage("subscription_periods", self.assemble_periods)
+
+    def assemble_periods(self) -> DataFrame:
+        return P.subscription_periods(self.mobile_periods, self.web_periods, self.sources.plans, self.cfg)
 
     @property
     def payload_rejects(self) -> DataFrame:
@@ -126,17 +137,17 @@ class Workspace:
         """The labelled cohort with period rank, written for the feature jobs."""
         return self._stage("labelled_cohort", lambda: C.cohort_rows(self.periods, self.active_profiles, self.cfg))
 
-    def daily_engagement(self, since: dt.date | None = None) -> DataFrame:
-        day = since or self.cfg.since
+    def engagement_since(self, day: dt.date) -> DataFrame:
+        """Daily engagement from a day on, without writing it."""
         s = self.sources
-        return self._stage(
-            f"daily_engagement_{day:%Y%m%d}",
-            lambda: E.daily_engagement(
-                s.contributions, s.community_log, s.message_threads, s.external_comments, s.user_profiles, day
-            ),
-            partition_by="day",
+        return E.daily_engagement(
+            s.contributions, s.community_log, s.message_threads, s.external_comments, s.user_profiles, day
         )
 
+    def daily_engagement(self, since: dt.date | None = None) -> DataFrame:
+        day = since or self.cfg.since
+        return self._stage(f"daily_engagement_{day:%Y%m%d}", lambda: self.engagement_since(day), partition_by="day")
+
     @property
     def device_owners(self) -> DataFrame:
         return self._memo(
@@ -194,6 +205,10 @@ class Workspace:
         )
 
     def _fit(self) -> None:
+        with self._lock("out_of_fold_scores"):
+            self._fit_once()
+
+    def _fit_once(self) -> None:
         if "out_of_fold_scores" not in self._tables:
             # Each fold scans the model table several times (bounds,
             # correlations, solver passes); keep it cached for this stage only.

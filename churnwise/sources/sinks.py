@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,7 +16,7 @@ VERSION_COLUMN = "run"
 
 def new_run_id() -> str:
     """A run id that sorts by start time: UTC timestamp plus a random suffix."""
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
 def persist_stage(df: DataFrame, path: str, run_id: str, partition_by: str | None = None) -> DataFrame:
@@ -61,3 +62,14 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame:
     """The newest finished version of a stage table, an empty one included; a write that broke off is not seen."""
     latest = spark.read.parquet(_versions(path)).agg(F.max(F.struct(VERSION_COLUMN, "schema")).alias("latest")).first().latest
     return _read(spark, _version(path, latest[VERSION_COLUMN]), StructType.fromJson(json.loads(latest.schema)))
+
+
+def has_version(spark: SparkSession, path: str) -> bool:
+    """Whether a finished version of a stage table exists."""
+    try:
+        spark.read.parquet(_versions(path))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
