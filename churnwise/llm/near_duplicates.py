@@ -10,25 +10,27 @@ hash, because only the first few darts are thrown at all.
 Equal bands of coordinates put texts into one bucket.  In each bucket all
 texts are first compared with one leader: the text that meets most others over
 all buckets, such as the original of many edited copies.  That joins most
-copies at the cost of one pair a text.  Then every two texts of a bucket that
-are still in different classes are compared by their signatures, in blocks of
-bounded size, so a copy of a copy is found however far it is from the leader,
-and a passage that thousands of unlike texts share makes no pairs of them.
-Each link is checked exactly on the shingle sets, for each text the likeliest
-partners first, and linked texts form a class.
+copies at the cost of one pair a text, checked on the shingle sets.
+
+A copy of a copy may be too far from the leader.  So signatures of different
+classes are compared within each bucket, which connects classes into groups, and
+then all texts of a group that are in different classes are compared exactly.
+Both steps work in blocks of bounded size and write only the pairs that join two
+classes: thousands of texts just below the limit are compared, but their pairs
+are not written.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm.batches import text_slices
+from churnwise.llm.batches import gather_runs, text_slices
 from churnwise.operators.components import connected_components
 from churnwise.llm.shingles import mix, shingles
 from churnwise.session import new_work_dir
@@ -39,8 +41,8 @@ BANDS, ROWS = 24, 4
 SIGNATURE = BANDS * ROWS
 # Texts of a bucket whose signatures meet those of another block at once.
 BLOCK = 1024
-# Partners of a text that are checked exactly at first; each further round takes this many times more.
-PARTNERS = 8
+# Bytes of text in a block whose texts are compared exactly.
+BLOCK_BYTES = 4 << 20
 _STEP, _PLACE = np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F)
 
 
@@ -114,35 +116,110 @@ def least_equal(threshold: float) -> int:
     return k
 
 
-def _alike(members: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b, equal) of members (bucket, node, component, low) of one bucket, but of different components, that may be similar."""
+def spanning_pairs(component: np.ndarray, n_left: int, alike: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+    """Pairs of alike members, as (member, its partners), that are enough to join their components.
+
+    The first ``n_left`` members meet the others, or each other where there are no others.  ``alike`` tells which of some
+    members are like one.  Members that are in one component by now are not compared.
+    """
+    label, n = component.copy(), len(component)
+    for k in range(n_left):
+        first = k + 1 if n_left == n else n_left
+        at = first + np.flatnonzero(label[first:] != label[k])
+        at = at[alike(k, at)] if len(at) else at
+        if len(at):
+            joined, one = np.unique(label[at], return_index=True)
+            label[np.isin(label, joined)] = label[k]
+            yield k, at[one]
+
+
+def _met(members: DataFrame, group: str, blocks: DataFrame, columns: list[str]) -> DataFrame:
+    """One row for every two blocks of a group, and for each block alone, with ``columns`` of their members.
+
+    ``blocks`` tells into how many blocks (n) the members of a group are dealt.
+    """
+    dealt = members.join(blocks, group).withColumn("block", F.pmod(F.xxhash64("node"), "n"))
+    lists = dealt.groupBy(group, "n", "block").agg(F.collect_list(F.struct(*columns)).alias("members"))
+    met = lists.withColumn("with", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n") - 1)))
+    pair = [F.col(group), F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j")]
+    return met.groupBy(*pair).agg(F.collect_list(F.struct("members")).alias("blocks")).select("blocks")
+
+
+def _blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.StructArray, int]]:
+    """The members of each row of :func:`_met`, and how many of them the first block has."""
+    for batch in batches:
+        for row in batch.column("blocks"):
+            members = row.values.field("members")
+            yield members.flatten(), len(members[0])
+
+
+def _equal_values(members: pa.StructArray, least: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    low = np.frombuffer(b"".join(members.field("low").to_pylist()), np.uint8).reshape(-1, SIGNATURE)
+    return lambda k, at: np.count_nonzero(low[at] == low[k], axis=1) >= least
+
+
+def _near_groups(members: DataFrame, threshold: float) -> DataFrame:
+    """Components (node) that signatures connect, with the ``component`` that names their group.
+
+    ``members`` has bucket, node, component and low.  In each bucket only as many pairs are written as join its components.
+    """
     least = least_equal(threshold)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                sides = []
-                for block in batch.column("blocks")[i].values.field("members"):
-                    x = block.values
-                    low = np.frombuffer(b"".join(x.field("low").to_pylist()), np.uint8).reshape(-1, SIGNATURE)
-                    sides.append((x.field("node").to_numpy(), x.field("component").to_numpy(), low))
-                (node, own, low), (others, other, other_low) = sides[0], sides[-1]
-                for k in range(len(node)):
-                    at = np.flatnonzero(other[k + 1 :] != own[k]) + k + 1 if len(sides) == 1 else np.flatnonzero(other != own[k])
-                    if len(at):
-                        equal = np.count_nonzero(other_low[at] == low[k], axis=1)
-                        at, equal = at[equal >= least], equal[equal >= least]
-                        if len(at):
-                            a, b = np.full(len(at), node[k]), others[at]
-                            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.minimum(a, b), np.maximum(a, b), equal)], ["a", "b", "equal"])
+        for found, n_left in _blocks_of(batches):
+            component = found.field("component").to_numpy()
+            for k, at in spanning_pairs(component, n_left, _equal_values(found, least)):
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), component[k])), pa.array(component[at])], ["a", "b"])
 
     sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("n"), (F.min("component") < F.max("component")).alias("open"))
-    dealt = members.join(sizes.filter("open").drop("open"), "bucket").withColumn("block", F.pmod(F.xxhash64("node"), "n"))
-    blocks = dealt.groupBy("bucket", "n", "block").agg(F.collect_list(F.struct("node", "component", "low")).alias("members"))
-    # Every two blocks of a bucket meet in one row, and each block meets itself.
-    met = blocks.withColumn("with", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n") - 1)))
-    pair = [F.col("bucket"), F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j")]
-    return met.groupBy(*pair).agg(F.collect_list(F.struct("members")).alias("blocks")).select("blocks").mapInArrow(run, "a bigint, b bigint, equal bigint").distinct()
+    met = _met(members, "bucket", sizes.filter("open").drop("open"), ["node", "component", "low"])
+    return connected_components(met.mapInArrow(run, "a bigint, b bigint"))
+
+
+def _exactly_similar(texts: pa.Array, threshold: float) -> Callable[[int, np.ndarray], np.ndarray]:
+    """A test of which texts have a Jaccard similarity of ``threshold`` or more with one of them, on their sets of shingles."""
+    values, counts = shingles(texts)
+    ids = np.unique(values, return_inverse=True)[1]
+    owner = np.repeat(np.arange(len(counts)), counts)
+    sets = np.unique(owner * (len(ids) + 1) + ids)
+    owner, ids = sets // (len(ids) + 1), sets % (len(ids) + 1)
+    sizes = np.bincount(owner, minlength=len(counts))
+    starts = np.cumsum(sizes) - sizes
+    marked = np.zeros(int(ids.max(initial=-1)) + 1, bool)
+
+    def similar(k: int, at: np.ndarray) -> np.ndarray:
+        own = ids[starts[k] : starts[k] + sizes[k]]
+        marked[own] = True
+        hits = np.append(0, np.cumsum(marked[gather_runs(ids, starts[at], sizes[at])]))
+        marked[own] = False
+        common = np.diff(hits[np.cumsum(sizes[at])], prepend=0)
+        return common >= threshold * (sizes[k] + sizes[at] - common)
+
+    return similar
+
+
+def _links_within(grouped: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of similar texts that join the components of each group; ``grouped`` has group, node, component, low, text.
+
+    Each text is sent once for every block of its group, which has about BLOCK_BYTES of text.
+    """
+    least = least_equal(threshold)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found, n_left in _blocks_of(batches):
+            node, component = (found.field(name).to_numpy() for name in ("node", "component"))
+            near, similar = _equal_values(found, least), _exactly_similar(found.field("text"), threshold)
+
+            def alike(k: int, at: np.ndarray) -> np.ndarray:
+                keep = near(k, at)
+                keep[keep] = similar(k, at[keep])
+                return keep
+
+            for k, at in spanning_pairs(component, n_left, alike):
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), node[k])), pa.array(node[at])], ["a", "b"])
+
+    sizes = grouped.groupBy("group").agg(F.ceil((F.sum(F.octet_length("text")) + 1) / BLOCK_BYTES).alias("n"))
+    return _met(grouped, "group", sizes, ["node", "component", "low", "text"]).mapInArrow(run, "a bigint, b bigint")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -195,28 +272,14 @@ def classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     links = written(_similar(pairs, some, threshold), "links")
     found = connected_components(links)
 
+    # Two similar texts that are still apart meet again in a group of components that signatures connect.
     low = signed.groupBy("node").agg(F.max("low").alias("low"))
-    own = members.select("bucket", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    pairs = written(_alike(own.join(low, "node"), threshold).join(pairs, ["a", "b"], "left_anti"), "alike")
-    # Each pair is on the list of one of its texts, by a checksum.
-    keeper = F.when(F.xxhash64("a", "b") % 2 == 0, F.col("a")).otherwise(F.col("b"))
-    order = Window.partitionBy(keeper).orderBy(F.desc("equal"), "a", "b")
-    pairs, turn, limit = written(pairs.withColumn("rank", F.row_number().over(order)), "ranked"), 0, PARTNERS
-    while not pairs.isEmpty():
-        new = written(_similar(pairs.filter(F.col("rank") <= limit).select("a", "b"), some, threshold), f"links-{turn}")
-        if not new.isEmpty():
-            links = links.unionAll(new)
-            found = connected_components(links)
-        pairs = written(_apart(pairs.filter(F.col("rank") > limit), found), f"open-{turn}")
-        turn, limit = turn + 1, limit * PARTNERS
-    return found
-
-
-def _apart(pairs: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs that are not in one class so far."""
-    for name in "ab":
-        pairs = pairs.join(found.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}")), name, "left")
-    return pairs.filter("of_a is null or of_b is null or of_a != of_b").drop("of_a", "of_b")
+    component = F.coalesce("component", "node")
+    own = members.select("bucket", "node").join(found, "node", "left").withColumn("component", component).join(low, "node")
+    groups = written(_near_groups(own, threshold).select(F.col("node").alias("component"), F.col("component").alias("group")), "groups")
+    grouped = some.join(found, "node", "left").withColumn("component", component).join(groups, "component").join(low, "node")
+    more = written(_links_within(written(grouped, "grouped"), threshold), "more-links")
+    return found if more.isEmpty() else connected_components(links.unionAll(more))
 
 
 def text_key():

@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -126,6 +127,30 @@ def test_copies_of_copies_join_a_large_class(spark):
     assert [rows[i] for i in range(len(texts))] == owner
 
 
+def test_texts_just_below_the_limit_stay_apart_and_write_few_pairs(spark):
+    draw = random.Random(9)
+    original = prose(draw, 120)
+    texts = [edited(draw, original, 3) for _ in range(700)]
+    sets = [shingle_set(t) for t in texts]
+    owner, below = list(range(len(texts))), 0
+    for i, x in enumerate(sets):
+        for j, y in enumerate(sets[:i]):
+            alike = len(x & y) / len(x | y)
+            below += 0.6 < alike < 0.8
+            if owner[i] != owner[j] and alike >= 0.8:
+                owner = [min(owner[i], owner[j]) if o in (owner[i], owner[j]) else o for o in owner]
+    assert below > 50_000
+    rows = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(table(spark, texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == owner
+
+    alone = np.arange(3000)
+    one_group = list(near_duplicates.spanning_pairs(alone, 3000, lambda k, at: np.ones(len(at), bool)))
+    assert sum(len(at) for _, at in one_group) == 2999
+    two_blocks = list(near_duplicates.spanning_pairs(alone, 1000, lambda k, at: (at - k) % 2 == 0))
+    assert sum(len(at) for _, at in two_blocks) == 2998
+    assert not list(near_duplicates.spanning_pairs(alone, 3000, lambda k, at: np.zeros(len(at), bool)))
+
+
 def test_benchmark_items_in_long_documents(spark):
     draw = random.Random(5)
     items = [prose(draw, n) for n in (20, 45, 90, 300)] + [None, ""]
