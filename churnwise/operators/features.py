@@ -87,6 +87,29 @@ def model_matrix(features: DataFrame, extra: list[str] | None = None) -> DataFra
     return features.select("user_id", "start_date", "churn", *preds, complete.alias("complete"), *(extra or []))
 
 
+def feature_drift(trained: DataFrame, scored: DataFrame, names: tuple[str, str] = ("june", "july")) -> DataFrame:
+    """Per predictor: how its distribution moved between the model matrices of two months.
+
+    Non-NULL values and their mean in each month, and ``distance``: the greatest difference between the shares of values
+    that are at most x in the two months, over all x.  Equal values are counted before they are put in order.
+    """
+    pairs = F.explode(F.array(*(F.struct(F.lit(p).alias("predictor"), F.col(p).alias("value")) for p in PREDICTORS))).alias("p")
+    months = [matrix.select(pairs, F.lit(k).alias("month")).select("p.*", "month") for k, matrix in enumerate((trained, scored))]
+    sides = [F.count_if((F.col("month") == k) & F.col("value").isNotNull()).alias(f"n{k}") for k in (0, 1)]
+    # NULL values keep a predictor without any other in the result.  Adding zero makes -0.0 a plain zero.
+    counts = months[0].unionAll(months[1]).withColumn("value", F.col("value") + 0.0).groupBy("predictor", "value").agg(*sides)
+    totals = counts.groupBy("predictor").agg(
+        *(F.sum(f"n{k}").alias(f"{name}_rows") for k, name in enumerate(names)),
+        *(F.try_divide(F.sum(F.col(f"n{k}") * F.col("value")), F.sum(f"n{k}")).alias(f"{name}_mean") for k, name in enumerate(names)),
+    )
+    up_to = Window.partitionBy("predictor").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    shares = [F.try_divide(F.sum(f"n{k}").over(up_to), F.col(f"{name}_rows")) for k, name in enumerate(names)]
+    apart = counts.join(F.broadcast(totals), "predictor").select("predictor", F.abs(shares[0] - shares[1]).alias("apart"))
+    distance = apart.groupBy("predictor").agg(F.max("apart").alias("distance"))
+    columns = [f"{name}_{what}" for what in ("rows", "mean") for name in names]
+    return totals.join(distance, "predictor").select("predictor", *columns, "distance")
+
+
 def category_levels(features: DataFrame) -> DataFrame:
     """Level lists of gender, age band and country: baseline 0, then byte order from 1.
 

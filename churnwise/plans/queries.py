@@ -22,6 +22,7 @@ from churnwise.operators import features as FT
 from churnwise.operators import households as H
 from churnwise.operators import leavers as L
 from churnwise.operators import model as M
+from churnwise.operators import outcomes as O
 from churnwise.operators import periods as P
 from churnwise.operators import retention as R
 from churnwise.operators import viewing as V
@@ -137,6 +138,21 @@ def monthly_subscriber_movements(spark: SparkSession, root: str) -> DataFrame:
     return R.monthly_subscriber_movements(workspace(spark, root).periods)
 
 
+def churn_causes(spark: SparkSession, root: str) -> DataFrame:
+    s = workspace(spark, root).sources
+    return O.churn_causes(s.mobile_log, s.payload_log, s.legacy_log)
+
+
+def trial_conversion(spark: SparkSession, root: str) -> DataFrame:
+    s = workspace(spark, root).sources
+    return O.trial_conversion(s.mobile_log, s.payload_log)
+
+
+def paid_to_audit(spark: SparkSession, root: str) -> DataFrame:
+    ws = workspace(spark, root)
+    return O.paid_to_audit(ws.sources.subscriber_ends, ws.periods)
+
+
 def period_duration_summary(spark: SparkSession, root: str) -> DataFrame:
     return D.period_duration_summary(workspace(spark, root).periods)
 
@@ -412,10 +428,23 @@ def churn_report(spark: SparkSession, root: str) -> DataFrame:
     return workspace(spark, root).report
 
 
+def _month_after(june: Workspace) -> Workspace:
+    """The workspace of the next month's cut-off, kept beside June's."""
+    key = (june.spark.sparkContext.applicationId, f"{june.sources.root}, a month later")
+    if key not in _WORKSPACES:
+        _WORKSPACES[key] = june.at(RetentionConfig(as_of=dt.date(2016, 7, 15)))
+    return _WORKSPACES[key]
+
+
 def next_month_scores(spark: SparkSession, root: str) -> DataFrame:
     """The model of June's cohort applied to the subscribers running a month later."""
     june = workspace(spark, root)
-    return score_next_month(june, june.at(RetentionConfig(as_of=dt.date(2016, 7, 15))))
+    return score_next_month(june, _month_after(june))
+
+
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    june = workspace(spark, root)
+    return FT.feature_drift(*(FT.model_matrix(month.features) for month in (june, _month_after(june))))
 
 
 def retention_model_job(spark: SparkSession, root: str) -> DataFrame:

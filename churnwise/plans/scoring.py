@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from churnwise.operators import features as FT
 from churnwise.operators import model as M
 from churnwise.plans.workspace import Workspace
-from churnwise.sources.sinks import persist_stage
+from churnwise.sources.sinks import new_run_id, persist_stage
 
 SCORE_COLUMNS = ["user_id", "start_date", "end_date", "sub_method", "churn", "prob_1", "predicted"]
 
@@ -47,6 +47,7 @@ def score_cohort(features: DataFrame, path: str, threshold: float) -> DataFrame:
 
 def score_next_month(trained_on: Workspace, scored: Workspace) -> DataFrame:
     """Fit on one month, score another, and write the scores as a stage table of the second."""
-    path = f"{scored.out_dir}/churn_model"
+    run_id = new_run_id()
+    path = f"{scored.out_dir}/churn_model/run={run_id}"
     threshold = train_churn_model(trained_on, path)
-    return persist_stage(score_cohort(scored.features, path, threshold), scored.path("next_month_scores"), scored.run_id)
+    return persist_stage(score_cohort(scored.features, path, threshold), scored.path("next_month_scores"), run_id)

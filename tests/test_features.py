@@ -1,6 +1,10 @@
-"""Category indexes count from the baseline, whether or not a row has it."""
+"""Category indexes count from the baseline, and drift compares whole distributions."""
+
+import numpy as np
+from pyspark.sql import functions as F
 
 from churnwise.operators import features as FT
+from churnwise.operators.features import PREDICTORS, feature_drift
 
 
 def test_category_indexes(spark):
@@ -10,3 +14,26 @@ def test_category_indexes(spark):
     assert got["a"] == (2, 2, 0)
     assert got["b"] == (1, 0, 2)
     assert got["c"] == (3, 1, 1)  # no gender: after the last level
+
+
+def test_feature_drift_matches_sorted_samples(spark):
+    """Two months drawn at random: one predictor moved, one is the same everywhere, one has no value in July."""
+    draw = np.random.default_rng(4)
+    june, july = draw.integers(0, 9, (300, len(PREDICTORS))).astype(float), draw.integers(0, 9, (200, len(PREDICTORS))).astype(float)
+    july[:, 0] += 3
+    june[:, 1] = july[:, 1] = 0.0
+    july[:50, 1] = -0.0
+    schema = ", ".join(f"`{p}` double" for p in PREDICTORS)
+    tables = [spark.createDataFrame([tuple(map(float, row)) for row in month], schema) for month in (june, july)]
+    tables[1] = tables[1].withColumn(PREDICTORS[2], F.lit(None).cast("double"))
+    got = {r.predictor: r for r in feature_drift(*tables).collect()}
+    assert len(got) == len(PREDICTORS)
+    for i, name in enumerate(PREDICTORS):
+        row = got[name]
+        if i == 2:
+            assert (row.june_rows, row.july_rows, row.july_mean, row.distance) == (300, 0, None, None)
+            continue
+        share = lambda month, x: np.mean(month[:, i] <= x)
+        want = max(abs(share(june, x) - share(july, x)) for x in np.unique(np.concatenate([june[:, i], july[:, i]])))
+        assert np.allclose([row.june_mean, row.july_mean, row.distance], [june[:, i].mean(), july[:, i].mean(), want])
+        assert (row.june_rows, row.july_rows) == (300, 200)
