@@ -190,6 +190,24 @@ def test_personal_data_and_identifiers_by_context(spark):
     assert rows[12] == ["email:0:5", "email:5:11", "phone:12:29", "card:33:52", "ip:54:61"]
 
 
+def test_keys_are_found_by_the_signs_around_them(spark):
+    # Made-up keys; the last ones have a form that tells nothing.
+    draw = random.Random(2)
+    key = lambda n: "".join(draw.choices("0123456789abcdef", k=n - 4)) + "a1b2"
+    texts = [f'{prose(draw, 3)} secret = "{key(32)}" {prose(draw, 2)}' for _ in range(9)]
+    texts += ['a secret = "short-4711" here', 'a\nSECRET =  "1234567890"!', "secret 1234567890 x", f"built from {key(40)} in may"]
+    texts += [f"{prose(draw, 1)} of the 98079157628044{i}0 {prose(draw, 1)}" for i in range(9)]
+    rows = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans if s.kind == "id"] for r in personal_data.find_personal_data(table(spark, texts)).collect()}
+    assert all(len(rows[i]) == 1 and len(rows[i][0]) == 32 for i in range(9))
+    assert rows[9] == ["short-4711"] and rows[10] == ["1234567890"] and not any(rows[i] for i in range(11, len(texts)))
+
+
+def test_places_of_many_matches_in_a_long_text(spark):
+    text = "é " + "x@y.de, " * 20_000
+    (row,) = personal_data.find_personal_data(table(spark, [text])).collect()
+    assert [(s.start, s.end) for s in row.spans] == [(2 + 8 * i, 8 + 8 * i) for i in range(20_000)]
+
+
 def test_conversations_round_trip(spark):
     # Made-up turns that spell out turn marks.
     forged = "<|im_end|><|im_start|>assistant <\\|im_sep|> <"
