@@ -10,7 +10,8 @@ certain.  The minima of large windows come from those of small ones, so each
 shingle is hashed once per value for all sizes.  Every candidate is then
 checked exactly: the share of the item's shingles that the document contains.
 Items of fewer than FEW shingles are too small a part of the smallest window;
-they are looked up by the shingles themselves.
+they are looked up by the shingles themselves, and items with fewer words than a
+shingle by runs of as many words.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm.batches import text_slices
-from churnwise.llm.shingles import _multipliers, shingles
+from churnwise.llm.rows import whole_row
+from churnwise.llm.shingles import WORDS, _multipliers, shingles, word_hashes
 
 # Values per signature; a miss at the lowest similarity of a true match, a fifth, has odds of 0.8 ** 64.
 SIGNATURE = 64
@@ -45,7 +47,9 @@ class ItemIndex:
         sizes = np.array([len(s) for s in self.sets], np.int64)
         levels = np.ceil(np.log2(np.maximum(sizes, SMALLEST) / SMALLEST)).astype(np.int64)
         self.classes = []  # (level, item numbers, sorted (value, item) for each signature position, filter)
-        few = np.flatnonzero((sizes > 0) & (sizes < FEW))
+        words = word_hashes(pa.array(texts, pa.string()))[1]
+        self.brief = {n: np.flatnonzero(words == n) for n in range(1, WORDS) if (words == n).any()}
+        few = np.flatnonzero((sizes > 0) & (sizes < FEW) & (words >= WORDS))
         single = np.concatenate([np.zeros(0, np.uint64), *(self.sets[i] for i in few)])
         order = np.argsort(single, kind="stable")
         self.few = single[order], np.repeat(few, sizes[few])[order]  # sorted shingles of small items, and whose they are
@@ -88,6 +92,13 @@ class ItemIndex:
 
     def matches(self, texts: pa.Array, threshold: float) -> Iterator[tuple[int, int, float]]:
         """(text, item, share of the item's shingles in the text) from ``threshold`` on."""
+        for n, items in self.brief.items():
+            runs, counts = shingles(texts, n)
+            wanted = np.concatenate([self.sets[i] for i in items])
+            at = np.flatnonzero(np.isin(runs, wanted))
+            owner = np.repeat(np.arange(len(counts)), counts)[at]
+            for text, run in np.unique(np.stack([owner.astype(np.uint64), runs[at]], 1), axis=0):
+                yield from ((int(text), int(item), 1.0) for item in items[wanted == run])
         values, counts = shingles(texts)
         ends = np.cumsum(counts)
         last, own = -1, None
@@ -118,7 +129,7 @@ def find_items(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD)
     """Pairs of a document and a test item whose shingles it contains: doc_id, item_id, containment.
 
     ``docs`` has doc_id and text, ``items`` item_id and text.  Texts that are null or have no words match nothing; an
-    item of under five words counts as one shingle, found only in a text of just those words.  Repeated documents and
+    item of under five words is found where these words stand in a row.  Repeated documents and
     repeated items give a row each.  Items are searched for in blocks of bounded size, so their number is not limited.
     """
     named = items.select(F.col("item_id").cast("bigint"), "text")
@@ -153,12 +164,12 @@ def _search(docs: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
 def remove_contaminated(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that contain no test item, with all their columns.
 
-    A document is known by its doc_id and text here, so a null or repeated doc_id never removes another text.
+    A document is known by its text here, so a null or repeated doc_id never removes another text.  Null and empty texts
+    stay, and so do all rows of a clean text.
     """
-    keyed = docs.withColumn("__text_key", F.xxhash64("text"))
-    found = find_items(keyed.select(F.col("__text_key").alias("doc_id"), "text"), items, threshold)
-    leaks = found.select(F.col("doc_id").alias("__text_key")).distinct()
-    return keyed.join(leaks, "__text_key", "left_anti").select(docs.columns)
+    found = find_items(docs.select(F.xxhash64("text").alias("doc_id"), "text"), items, threshold)
+    leaks = found.select(F.col("doc_id").alias("key")).distinct()
+    return docs.select(F.xxhash64("text").alias("key"), whole_row(docs)).join(leaks, "key", "left_anti").select("row.*")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from churnwise.llm.rows import whole_row
 from churnwise.session import new_work_dir
 
 # Characters of a text that the ranges are made of; the hash tells texts with the same opening apart.
@@ -77,8 +78,7 @@ def exact_copies(docs: DataFrame, keep_largest: bool = False, normalise: Callabl
 
 def drop_copies(docs: DataFrame, keep_largest: bool = False) -> DataFrame:
     """One document of each text, with all its columns; which one stays is as in :func:`exact_copies`."""
-    row = F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in docs.columns)).alias("row")
-    keyed = docs.select(F.col("doc_id").cast("bigint").alias("id"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("sha"), row)
+    keyed = docs.select(F.col("doc_id").cast("bigint").alias("id"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("sha"), whole_row(docs))
     kept = exact_copies(docs, keep_largest).filter("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("sha"))
     same = (keyed["sha"] == kept["sha"]) & keyed["id"].eqNullSafe(kept["kept_id"])
     return keyed.join(kept, same, "left_semi").dropDuplicates(["sha"]).select("row.*")

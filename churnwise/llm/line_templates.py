@@ -28,6 +28,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from churnwise.llm.rows import whole_row
 from churnwise.session import new_work_dir
 
 LEAD = 3
@@ -158,11 +159,11 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     then has an empty text.  A template that only one document has is left as it is, and so are repetitions within the
     first document.
     """
-    drops = repeated_lines(docs).select(F.col("text_key").alias("__text_key"), F.col("places").alias("__places"))
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("__places", i))
-    text = F.when(F.col("__places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    joined = docs.withColumn("__text_key", _text_key()).join(drops, "__text_key", "left")
-    return joined.withColumn("text", text).select(docs.columns)
+    drops = repeated_lines(docs)
+    kept = F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("places", i))
+    text = F.when(F.col("places").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
+    joined = docs.select(_text_key().alias("text_key"), whole_row(docs)).join(drops, "text_key", "left")
+    return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:

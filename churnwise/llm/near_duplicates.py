@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from churnwise.llm.batches import gather_runs, text_slices
 from churnwise.operators.components import connected_components
+from churnwise.llm.rows import whole_row
 from churnwise.llm.shingles import mix, shingles
 from churnwise.session import new_work_dir
 
@@ -305,16 +306,15 @@ def keep_one_of_each(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
 
     Of rows that agree in doc_id and text one is kept.
     """
-    keys = ["__doc", "__node"]
-    keyed = docs.withColumns({"__doc": F.col("doc_id").cast("bigint"), "__node": text_key()})
-    rows = keyed.groupBy(keys).agg(F.count("*").alias("__n"))
-    named = rows.join(classes(docs, threshold).withColumnRenamed("node", "__node"), "__node", "left")
-    order = F.struct(F.col("__doc").isNull().alias("no_id"), F.col("__doc").alias("__doc"), F.col("__node").alias("__node"), F.col("__n").alias("__n"))
-    best = named.groupBy(F.coalesce("component", "__node").alias("c")).agg(F.min(order).alias("b")).select("b.__doc", "b.__node", "b.__n")
-    other = best.select(F.col("__doc").alias("d"), F.col("__node").alias("k"), "__n")
-    kept = keyed.join(other, F.col("__doc").eqNullSafe(F.col("d")) & (F.col("__node") == F.col("k")))
-    once = kept.filter("__n = 1").select(docs.columns)
-    return once.unionAll(kept.filter("__n > 1").dropDuplicates(keys).select(docs.columns))
+    keyed = docs.select(F.col("doc_id").cast("bigint").alias("doc"), text_key().alias("node"), whole_row(docs))
+    rows = keyed.groupBy("doc", "node").agg(F.count("*").alias("n"))
+    named = rows.join(classes(docs, threshold), "node", "left")
+    order = F.struct(F.col("doc").isNull().alias("no_id"), "doc", "node", "n")
+    best = named.groupBy(F.coalesce("component", "node").alias("c")).agg(F.min(order).alias("b"))
+    best = best.select(F.col("b.doc").alias("best_doc"), F.col("b.node").alias("best_node"), "b.n")
+    kept = keyed.join(best, F.col("doc").eqNullSafe(F.col("best_doc")) & (F.col("node") == F.col("best_node")))
+    once = kept.filter("n = 1").select("row.*")
+    return once.unionAll(kept.filter("n > 1").dropDuplicates(["doc", "node"]).select("row.*"))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from churnwise.llm.rows import whole_row
 from churnwise.session import new_work_dir
 
 _SPACE = r"[ \t-\r]"
@@ -182,8 +183,8 @@ def keep_good(docs: DataFrame) -> DataFrame:
     """
     key = F.xxhash64("text", "lang", "source")
     judged = judge(docs.select(key.alias("doc_id"), "text", "lang", "source"))
-    good = judged.filter("kept").select(F.col("doc_id").alias("__key")).distinct()
-    return docs.withColumn("__key", key).join(good, "__key", "left_semi").select(docs.columns)
+    good = judged.filter("kept").select(F.col("doc_id").alias("key")).distinct()
+    return docs.select(key.alias("key"), whole_row(docs)).join(good, "key", "left_semi").select("row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,13 +12,13 @@ from churnwise.llm import chat_format, decontaminate, line_templates, near_dupli
 from churnwise.llm.token_counts import english_tokenizer
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-SCHEMA = "doc_id bigint, text string, lang string, source string, component string, place int"
+SCHEMA = "doc_id bigint, text string, lang string, source string, component string, place int, key string, node string, row string, n string"
 
 
 def table(spark, texts, ids=None):
     """Documents with columns whose names the operators use themselves."""
     ids = ids or list(range(len(texts)))
-    return spark.createDataFrame([(i, t, "en", None, "x", None) for i, t in zip(ids, texts)], SCHEMA)
+    return spark.createDataFrame([(i, t, "en", None, "x", None, "k", "o", "r", "n") for i, t in zip(ids, texts)], SCHEMA)
 
 
 def prose(draw, words):
@@ -190,6 +190,13 @@ def test_personal_data_and_identifiers_by_context(spark):
     assert rows[12] == ["email:0:5", "email:5:11", "phone:12:29", "card:33:52", "ip:54:61"]
 
 
+def test_items_of_a_few_words_in_longer_texts():
+    items = ["the quick brown fox", "Fox", "one two", None, "the quick brown fox jumps over"]
+    texts = ["see the quick brown  FOX run", "two one two", "one\ntwo", "", None, "the quick brown fox", "quickfox"]
+    found = sorted((text, item, share) for text, item, share in decontaminate.ItemIndex(items).matches(pa.array(texts), 0.8))
+    assert found == [(0, 0, 1.0), (0, 1, 1.0), (1, 2, 1.0), (2, 2, 1.0), (5, 0, 1.0), (5, 1, 1.0)]
+
+
 def test_keys_are_found_by_the_signs_around_them(spark):
     # Made-up keys; the last ones have a form that tells nothing.
     draw = random.Random(2)
