@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnwise.llm.rows import whole_row
+from churnwise.operators.common import bounded_broadcast
 from churnwise.session import new_work_dir
 
 _SPACE = r"[ \t-\r]"
@@ -37,6 +38,8 @@ STEPS = 4
 BINS_PER_DOUBLING = 4
 # Squared distance, in units of the group's median one, from which a document is an outlier.
 MAX_DISTANCE = 80.0
+# So many groups of language and source at most have their estimates sent to every task; more are joined by a shuffle.
+GROUPS = 50_000
 
 
 def _let(value: Column, body) -> Column:
@@ -143,7 +146,7 @@ def robust_distances(vectors: DataFrame, keys: list[str], work: str) -> DataFram
         estimate.write.parquet(f"{work}/estimate-{step}")  # a row a group: later steps start from it
         estimate = spark.read.parquet(f"{work}/estimate-{step}")
         own = _distance([F.col(f"m{i}") for i in size], [[F.col(f"l{i}{j}") for j in range(i + 1)] for i in size], x)
-        far = vectors.join(estimate, keys).withColumn("d", own)
+        far = vectors.join(bounded_broadcast(estimate, GROUPS), keys).withColumn("d", own)
         bins = far.withColumn("bin", F.floor(F.log2(F.col("d") + 1e-6) * BINS_PER_DOUBLING)).groupBy(*keys, "bin").agg(*sums)
         bins = bins.withColumn("before", F.coalesce(F.sum("n").over(inner), F.lit(0)))
         bins = bins.withColumn("all", F.sum("n").over(Window.partitionBy(keys)))
@@ -152,7 +155,8 @@ def robust_distances(vectors: DataFrame, keys: list[str], work: str) -> DataFram
             estimate = _estimates(half.groupBy(keys).agg(*(F.sum(name).alias(name) for name in names)), keys)
     # The bin that completes the half holds the median distance.
     median = half.groupBy(keys).agg(F.pow(F.lit(2.0), (F.max("bin") + 1) / BINS_PER_DOUBLING).alias("median"))
-    return far.join(median, keys).withColumn("distance", F.col("d") / F.greatest("median", F.lit(1.0)))
+    median.write.parquet(f"{work}/median")
+    return far.join(bounded_broadcast(spark.read.parquet(f"{work}/median"), GROUPS), keys).withColumn("distance", F.col("d") / F.greatest("median", F.lit(1.0)))
 
 
 def judge(docs: DataFrame) -> DataFrame:
