@@ -6,7 +6,6 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from churnwise.llm import chat_format, decontaminate, line_templates, near_duplicates, personal_data, quality
 from churnwise.llm.token_counts import english_tokenizer
