@@ -1,11 +1,17 @@
-"""Language-model scores by a small causal self-attention model.
+"""Language-model scores by a small causal self-attention model over subword ids.
 
-The probability of a word is that of its class, given the words before it,
-times that of the word within its class.  Classes are predicted by one layer
-of masked self-attention in numpy over subword ids: a word enters as its first
-and last subword.  The words within a class are counted over all training
-documents by Spark.  A text is scored in windows that overlap by CONTEXT
-words, and each word is scored once.
+The probability of a word is that of its first subword, given the words before
+it, times that of the word among those with the same first subword.  One layer
+of masked self-attention in numpy predicts the first subword out of the whole
+vocabulary; a word before enters as its first and last subword.  The words with
+one first subword are counted over all training documents by Spark.  A text is
+scored in windows that overlap by CONTEXT words, and each word is scored once.
+
+A subword is predicted as a path of left and right turns through a binary tree
+in which frequent subwords have short paths, so a prediction takes some seven
+products instead of one for each of 50,000 subwords, and all probabilities
+still add up to 1.  Before the fit every turn has the probability that the
+counts give it; the fit adds what the context tells.
 
 Texts are split once and written in slices of about SLICE_BYTES: the distinct
 words of the slice, and for each token the number of its word.  What Spark
@@ -16,21 +22,23 @@ Weights are fitted by data-parallel rounds: every task starts from the same
 weights, takes its share of the windows of all its training documents, and the
 results are averaged by Spark.  These windows don't overlap, and each is used in
 one round, so every token is learnt from once.  So the fit
-grows with the corpus, and what reaches the driver is one set of weights,
-whatever the corpus.
+grows with the corpus, and what reaches the driver is one set of weights, whose
+size depends on the vocabulary only.
 """
 
 from __future__ import annotations
 
 import base64
+import heapq
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tiktoken import Encoding
 
@@ -38,17 +46,54 @@ from churnwise.llm.batches import TwoGenerationCache, text_slices
 from churnwise.llm.byte_bpe import share_file
 from churnwise.session import new_work_dir
 
-CLASSES, SUBWORDS, WIDTH, WINDOW, CONTEXT = 32, 1024, 16, 64, 16
-ROUNDS, RATE, BATCH = 2, 0.5, 16
+WIDTH, WINDOW, CONTEXT = 16, 64, 16
+ROUNDS, RATE, BATCH = 2, 0.1, 32
 SLICE_BYTES = 4 << 20
-SHAPES = {"first": (SUBWORDS, WIDTH), "last": (SUBWORDS, WIDTH), "place": (WINDOW, WIDTH), "q": (WIDTH, WIDTH), "k": (WIDTH, WIDTH), "v": (WIDTH, WIDTH), "out": (WIDTH, CLASSES), "bias": (CLASSES,)}
-_SLICE = "slice bigint, doc_ids array<bigint>, held_out array<boolean>, counts array<bigint>, words array<string>, trained array<bigint>, subwords binary, tokens binary"
-
-
-def initial_weights() -> dict[str, np.ndarray]:
-    draw = np.random.default_rng(0)
-    zero = ("out", "bias")
-    return {n: np.zeros(s, np.float32) if n in zero else draw.normal(0, 0.2, s).astype(np.float32) for n, s in SHAPES.items()}
+# All weights are rows of one matrix: places, the three attention maps, the start of a text, subwords, and turns of the
+# tree. Its columns are WIDTH weights, the bias of a turn, and the sum of the row's squared gradients.
+QUERY, KEY, VALUE, START = (WINDOW + i * WIDTH for i in range(4))
+COLUMNS = WIDTH + 2
+_SLICE = "slice bigint, doc_ids array<bigint>, held_out array<boolean>, counts array<bigint>, words array<string>, trained array<bigint>, first array<int>, last array<int>, tokens binary"
+
+
+class Tree(NamedTuple):
+    """Paths to all subwords, one after the other: rows of the turns, their directions (1 or -1), and where each path lies."""
+
+    rows: np.ndarray
+    turns: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+
+def initial_model(shares: np.ndarray) -> tuple[Tree, np.ndarray]:
+    """The tree with the shortest mean path for subwords of these shares, and weights that predict just the shares."""
+    n = len(shares)
+    heap, above, weight = [(s, i) for i, s in enumerate(shares.tolist())], np.zeros(2 * n - 1, np.int64), np.zeros(2 * n - 1)
+    heapq.heapify(heap)
+    turn = np.ones(2 * n - 1, np.float32)
+    weight[:n] = shares
+    for new in range(n, 2 * n - 1):
+        (a, left), (b, right) = heapq.heappop(heap), heapq.heappop(heap)
+        above[[left, right]], turn[left], weight[new] = new, -1, a + b
+        heapq.heappush(heap, (a + b, new))
+    paths, at = [], np.arange(n)
+    owner = at
+    while len(owner := owner[at < 2 * n - 2]):
+        at = at[at < 2 * n - 2]
+        paths.append((owner, above[at], turn[at]))
+        at = above[at]
+    owner, nodes, turns = (np.concatenate(x) for x in zip(*paths))
+    order, lengths = np.argsort(owner, kind="stable"), np.bincount(owner, minlength=n)
+    first_turn = START + 1 + n
+    tree = Tree((nodes[order] - n + first_turn).astype(np.int32), turns[order], np.cumsum(lengths) - lengths, lengths)
+
+    w = np.zeros((first_turn + n - 1, COLUMNS), np.float32)
+    w[:first_turn, :WIDTH] = np.random.default_rng(0).normal(0, 0.1, (first_turn, WIDTH))
+    w[QUERY:START] *= 2
+    right = np.flatnonzero(turn[:-1] > 0)
+    w[above[right] - n + first_turn, WIDTH] = np.log(weight[right] / (weight[above[right]] - weight[right]))
+    w[:, -1] = 1e-3
+    return tree, w
 
 
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -66,13 +111,13 @@ def subword_library(rank_file: bytes) -> tuple[Encoding, TwoGenerationCache]:
 
 
 def word_ends(words: list[str], library: Encoding, cache: TwoGenerationCache) -> np.ndarray:
-    """(first, last) subword id of each word, folded into SUBWORDS."""
+    """(first, last) subword id of each word."""
 
     def ends(word: str) -> int:
         ids = library.encode_ordinary(" " + word)
-        return ids[0] % SUBWORDS * SUBWORDS + ids[-1] % SUBWORDS
+        return ids[0] << 32 | ids[-1]
 
-    return np.stack(np.divmod(np.array(cache.get_all(words, lambda new: map(ends, new)), np.int64), SUBWORDS), 1)
+    return np.stack(np.divmod(np.array(cache.get_all(words, lambda new: map(ends, new)), np.int64), 1 << 32), 1)
 
 
 def write_slices(docs: DataFrame, codec_file: str, path: str) -> DataFrame:
@@ -84,6 +129,7 @@ def write_slices(docs: DataFrame, codec_file: str, path: str) -> DataFrame:
         for i, batch in enumerate(text_slices(batches, "text", SLICE_BYTES)):
             coded, counts = split_words(batch.column("text"))
             words, tokens = coded.dictionary.cast(pa.string()).to_pylist(), coded.indices.to_numpy().astype("<i4")
+            ends = word_ends(words, *library)
             learnt = ~np.repeat(batch.column("held_out").to_numpy(zero_copy_only=False), counts)
             values = {
                 "slice": (part << 32) + i,
@@ -92,7 +138,8 @@ def write_slices(docs: DataFrame, codec_file: str, path: str) -> DataFrame:
                 "counts": counts,
                 "words": words,
                 "trained": np.bincount(tokens[learnt], minlength=len(words)),
-                "subwords": word_ends(words, *library).astype("<i2").tobytes(),
+                "first": ends[:, 0],
+                "last": ends[:, 1],
                 "tokens": pa.compress(tokens, "zstd", asbytes=True),
             }
             yield pa.RecordBatch.from_pylist([values], _ARROW_SLICE)
@@ -103,22 +150,19 @@ def write_slices(docs: DataFrame, codec_file: str, path: str) -> DataFrame:
 
 _ARROW_SLICE = pa.schema(
     [("slice", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("counts", pa.list_(pa.int64()))]
-    + [("words", pa.list_(pa.string())), ("trained", pa.list_(pa.int64())), ("subwords", pa.binary()), ("tokens", pa.binary())]
+    + [("words", pa.list_(pa.string())), ("trained", pa.list_(pa.int64())), ("first", pa.list_(pa.int32())), ("last", pa.list_(pa.int32())), ("tokens", pa.binary())]
 )
 
 
-def forward(w: dict, pairs: np.ndarray) -> dict:
-    """Class probabilities at every place of windows of (first, last) ids of the words before."""
-    n = pairs.shape[1]
-    x = w["first"][pairs[..., 0]] + w["last"][pairs[..., 1]] + w["place"][:n]
-    q, k, v = x @ w["q"], x @ w["k"], x @ w["v"]
+def attend(w: np.ndarray, before: np.ndarray) -> dict[str, np.ndarray]:
+    """What the layer makes of windows of the rows of (first, last) subwords before each place."""
+    n = before.shape[1]
+    x = w[before[..., 0], :WIDTH] + w[before[..., 1], :WIDTH] + w[:n, :WIDTH]
+    q, k, v = (x @ w[i : i + WIDTH, :WIDTH] for i in (QUERY, KEY, VALUE))
     a = _exp((q * _SCALE) @ k.transpose(0, 2, 1))
     a *= _PAST[:n, :n]
     a /= a.sum(2, keepdims=True)
-    y = x + a @ v
-    p = _exp(y @ w["out"] + w["bias"])
-    p /= p.sum(2, keepdims=True)
-    return {"x": x, "q": q, "k": k, "v": v, "a": a, "y": y, "p": p}
+    return {"x": x, "q": q, "k": k, "v": v, "a": a, "y": x + a @ v}
 
 
 _SCALE = np.float32(WIDTH**-0.5)
@@ -130,27 +174,49 @@ def _exp(x: np.ndarray) -> np.ndarray:
     return np.exp(np.clip(x, -40, 40, out=x), out=x)
 
 
-def gradients(w: dict, pairs: np.ndarray, kinds: np.ndarray) -> dict[str, np.ndarray]:
-    """Gradients of the mean negative log probability of the classes; places with a class below 0 don't count."""
-    f, real = forward(w, pairs), kinds >= 0
-    d = f["p"]
-    d.reshape(-1, CLASSES)[np.arange(kinds.size), kinds.ravel()] -= 1
-    d *= (real / max(1, real.sum())).astype(d.dtype)[..., None]
-    dy = d @ w["out"].T
+def follow(w: np.ndarray, tree: Tree, y: np.ndarray, ids: np.ndarray) -> dict[str, np.ndarray]:
+    """The turns to subwords ``ids`` and their probabilities, from one row of ``y`` for each."""
+    lengths = tree.lengths[ids]
+    starts = np.cumsum(lengths) - lengths
+    at = np.arange(lengths.sum()) + np.repeat(tree.starts[ids] - starts, lengths)
+    rows, turns, y = tree.rows[at], tree.turns[at], np.repeat(y, lengths, axis=0)
+    weights = w[rows]
+    z = np.einsum("ij,ij->i", weights[:, :WIDTH], y) + weights[:, WIDTH]
+    return {"starts": starts, "rows": rows, "turns": turns, "y": y, "weights": weights, "p": 1 / (1 + _exp(-z * turns))}
+
+
+def gradients(w: np.ndarray, tree: Tree, before: np.ndarray, ids: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Rows of weights and gradients of the negative log probability of ``ids``; places with an id below 0 don't count.
+
+    A row that is used more than once is listed as often.
+    """
+    f, real = attend(w, before), np.flatnonzero(ids.ravel() >= 0)
+    t = follow(w, tree, f["y"].reshape(-1, WIDTH)[real], ids.ravel()[real])
+    error = ((t["p"] - 1) * t["turns"])[:, None]
+    dy = np.zeros_like(f["y"])
+    dy.reshape(-1, WIDTH)[real] = np.add.reduceat(t["weights"][:, :WIDTH] * error, t["starts"])
     dv = f["a"].transpose(0, 2, 1) @ dy
     ds = dy @ f["v"].transpose(0, 2, 1)
     ds -= (dy * (f["y"] - f["x"])).sum(2, keepdims=True)
     ds *= f["a"]
     dq, dk = ds @ f["k"] * _SCALE, ds.transpose(0, 2, 1) @ f["q"] * _SCALE
-    dx = dy + dq @ w["q"].T + dk @ w["k"].T + dv @ w["v"].T
-    product = lambda a, b: a.reshape(-1, a.shape[2]).T @ b.reshape(-1, b.shape[2])
-    g = {"q": product(f["x"], dq), "k": product(f["x"], dk), "v": product(f["x"], dv), "out": product(f["y"], d), "bias": d.sum((0, 1))}
-    g["place"] = np.zeros(SHAPES["place"], np.float32)
-    for i, name in enumerate(("first", "last")):
-        at = pairs[..., i, None] * WIDTH + np.arange(WIDTH)
-        g[name] = np.bincount(at.ravel(), dx.ravel(), SUBWORDS * WIDTH).reshape(SHAPES[name]).astype(np.float32)
-    g["place"][: dx.shape[1]] = dx.sum(0)
-    return g
+    found, dx = [(t["rows"], np.hstack([t["y"] * error, error]))], dy
+    for start, d in ((QUERY, dq), (KEY, dk), (VALUE, dv)):
+        found.append((np.arange(start, start + WIDTH), f["x"].reshape(-1, WIDTH).T @ d.reshape(-1, WIDTH)))
+        dx = dx + d @ w[start : start + WIDTH, :WIDTH].T
+    # Places after the last real one of a window have no gradient, as nothing later looks back at them.
+    used = dx.reshape(-1, WIDTH)[real]
+    return [*found, (np.arange(dx.shape[1]), dx.sum(0))] + [(before[..., i].ravel()[real], used) for i in (0, 1)]
+
+
+def learn(w: np.ndarray, rows: np.ndarray, g: np.ndarray) -> None:
+    """Take a step against the gradients; the more a row has learnt, the smaller its steps."""
+    order = np.argsort(rows, kind="stable")
+    rows = rows[order]
+    heads = np.flatnonzero(np.diff(rows, prepend=-1))
+    rows, g = rows[heads], np.add.reduceat(g[order], heads)
+    w[rows, -1] += np.einsum("ij,ij->i", g, g) / g.shape[1]
+    w[rows, : g.shape[1]] -= g * (RATE / np.sqrt(w[rows, -1]))[:, None]
 
 
 def windows_of(counts: np.ndarray, context: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -163,63 +229,65 @@ def windows_of(counts: np.ndarray, context: int) -> tuple[np.ndarray, np.ndarray
 
 
 class SliceTokens:
-    """The tokens of one slice: for each its word, the class, and the subwords of the word before it in the text."""
+    """The tokens of one slice: for each its word, its first subword, and the rows of the subwords of the word before it."""
 
-    def __init__(self, tokens: bytes, subwords: bytes, kinds: np.ndarray, counts: np.ndarray):
+    def __init__(self, tokens: bytes, first: np.ndarray, last: np.ndarray, counts: np.ndarray):
         self.counts, self.ends = counts, np.cumsum(counts)
         self.word = np.frombuffer(pa.decompress(tokens, 4 * int(counts.sum()), "zstd"), "<i4")
-        self.kind = kinds[self.word]
-        self.before = np.zeros((len(self.word), 2), np.int64)
-        self.before[1:] = np.frombuffer(subwords, "<i2").reshape(-1, 2)[self.word[:-1]]
-        self.before[self.ends - counts] = 0
+        self.first = first[self.word]
+        self.before = np.full((len(self.word), 2), START, np.int32)
+        self.before[1:] += np.stack([first, last], 1)[self.word[:-1]] + 1
+        self.before[self.ends - counts] = START
 
-    def window(self, context: int, owner: np.ndarray, number: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Subwords before, class, and whether it counts, for each place; a place counts in one window only."""
+    def window(self, context: int, owner: np.ndarray, number: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of the subwords before each place, and its own first subword, or -1 where another window has the place."""
         at = start[:, None] + np.arange(WINDOW)
         real = (at < self.ends[owner, None]) & ((np.arange(WINDOW) >= context) | (number[:, None] == 0))
         at = np.minimum(at, len(self.word) - 1)
-        return self.before[at], self.kind[at], real
+        return self.before[at], np.where(real, self.first[at], -1)
 
 
-def log_probabilities(w: dict, tokens: SliceTokens) -> np.ndarray:
-    """Sum over each text of log10 of the probability of its words' classes; each word is scored in one window."""
+def log_probabilities(w: np.ndarray, tree: Tree, tokens: SliceTokens) -> np.ndarray:
+    """Sum over each text of log10 of the probability of its words' first subwords; each word is scored in one window."""
     windows = windows_of(tokens.counts, CONTEXT)
     total = np.zeros(len(tokens.counts))
-    for i in range(0, len(windows[0]), 2 * BATCH):
-        some = [x[i : i + 2 * BATCH] for x in windows]
-        before, kinds, real = tokens.window(CONTEXT, *some)
-        p = np.take_along_axis(forward(w, before)["p"], kinds[..., None], 2)[..., 0]
-        total += np.bincount(some[0], (np.log10(p) * real).sum(1), len(total))
+    for i in range(0, len(windows[0]), BATCH):
+        some = [x[i : i + BATCH] for x in windows]
+        before, ids = tokens.window(CONTEXT, *some)
+        real = np.flatnonzero(ids.ravel() >= 0)
+        t = follow(w, tree, attend(w, before)["y"].reshape(-1, WIDTH)[real], ids.ravel()[real])
+        total += np.bincount(some[0][real // WINDOW], np.add.reduceat(np.log10(t["p"]), t["starts"]), len(total))
     return total
 
 
-def fit(slices: DataFrame, class_shares: np.ndarray) -> dict[str, np.ndarray]:
-    """Weights from all windows of the training documents, starting from the classes' shares of all words."""
-    weights = initial_weights()
-    weights["bias"] = np.log(class_shares).astype(np.float32)
-    sizes = [int(np.prod(s)) for s in SHAPES.values()]
+def fit(slices: DataFrame, shares: np.ndarray) -> tuple[Tree, np.ndarray]:
+    """The tree and the weights from all windows of the training documents, starting from the subwords' shares of all words."""
+    tree, weights = initial_model(shares)
+    names = [f"c{i}" for i in range(COLUMNS)]
     for turn in range(ROUNDS):
+        shared = slices.sparkSession.sparkContext.broadcast((tree, weights))  # its size depends on the vocabulary only
 
-        def run(batches: Iterator[pa.RecordBatch], turn=turn, start=weights) -> Iterator[pa.RecordBatch]:
-            w, seen = {n: x.copy() for n, x in start.items()}, 0
+        def run(batches: Iterator[pa.RecordBatch], turn=turn, shared=shared) -> Iterator[pa.RecordBatch]:
+            tree, start = shared.value
+            w = start.copy()
             for row in (row for batch in batches for row in _rows(batch)):
-                tokens = SliceTokens(row["tokens"], row["subwords"], row["kinds"], row["counts"])
+                tokens = SliceTokens(row["tokens"], row["first"], row["last"], row["counts"])
                 windows = windows_of(tokens.counts, 0)
                 own = np.flatnonzero(~row["held_out"][windows[0]] & (windows[1] % ROUNDS == turn))
                 for i in range(0, len(own), BATCH):
-                    before, kinds, real = tokens.window(0, *(x[own[i : i + BATCH]] for x in windows))
-                    for n, g in gradients(w, before, np.where(real, kinds, -1)).items():
-                        w[n] -= RATE * g
-                seen += len(own)
-            if seen:
-                flat = np.concatenate([w[n].ravel() for n in SHAPES]).astype(np.float64)
-                yield pa.RecordBatch.from_pydict({"i": np.arange(len(flat)), "value": flat * seen, "n": np.full(len(flat), seen)})
+                    for rows, g in gradients(w, tree, *tokens.window(0, *(x[own[i : i + BATCH]] for x in windows))):
+                        learn(w, rows, g)
+            learnt = w[:, -1] - start[:, -1]
+            rows = np.flatnonzero(learnt > 0)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (rows, learnt[rows], *w[rows].T)], ["row", "learnt", *names])
 
-        means = slices.mapInArrow(run, "i bigint, value double, n bigint").groupBy("i").agg((F.sum("value") / F.sum("n")).alias("value"))
-        if rows := means.orderBy("i").collect():  # one set of weights, of fixed size
-            parts = np.split(np.array([r.value for r in rows], np.float32), np.cumsum(sizes)[:-1])
-            weights = {n: x.reshape(s) for (n, s), x in zip(SHAPES.items(), parts)}
-    return weights
+        # A task counts for a row of weights by what it has learnt about it: most know nothing of a rare subword.
+        results = slices.mapInArrow(run, "row bigint, learnt float, " + ", ".join(f"{c} float" for c in names))
+        means = results.groupBy("row").agg(*((F.sum(F.col(c) * F.col("learnt").cast("double")) / F.sum("learnt")).cast("float").alias(c) for c in names))
+        found = means.toArrow()  # at most one set of weights
+        weights = weights.copy()
+        weights[found["row"].to_numpy()] = np.stack([found[c].to_numpy() for c in names], 1)
+    return tree, weights
 
 
 def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
@@ -229,10 +297,6 @@ def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
         yield {n: x.values.to_numpy(zero_copy_only=False) if isinstance(x, pa.ListScalar) and n != "doc_ids" else x.as_py() for n, x in row.items()}
 
 
-def _kind(word: Column) -> Column:
-    return (F.crc32(word.cast("binary")) % CLASSES).cast("int")
-
-
 def score(docs: DataFrame, held_out: Column, codec_file: str) -> DataFrame:
     """Per document: doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score (log10 probabilities).
 
@@ -244,26 +308,28 @@ def score(docs: DataFrame, held_out: Column, codec_file: str) -> DataFrame:
     own = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     slices = write_slices(own, codec_file, f"{work}/slices")
 
-    # A word is one row a slice, so the most frequent one has as many rows as there are slices.
-    entries = slices.select("slice", F.posexplode(F.arrays_zip("words", "trained")).alias("place", "w"))
-    same = Window.partitionBy("w.words")
-    counted = entries.select(
-        "slice", "place", F.sum("w.trained").over(same).alias("c"), _kind(F.col("w.words")).alias("kind"), (F.min("slice").over(same) == F.col("slice")).alias("first")
-    )
-    ordered = F.sort_array(F.collect_list(F.struct("place", "c", "kind", "first")))
-    known = counted.repartition("slice").groupBy("slice").agg(ordered.alias("w")).select("slice", F.col("w.c").alias("known"), F.col("w.kind").alias("kinds"), F.col("w.first").alias("first"))
-    known.write.parquet(f"{work}/known")
+    # A word is one row a slice. Counts are summed before the shuffle, and the join back may split a frequent word.
+    entries = slices.select("slice", F.posexplode(F.arrays_zip("words", "trained", "first")).alias("place", "w"))
+    entries = entries.select("slice", "place", F.col("w.words").alias("word"), F.col("w.trained").alias("trained"), F.col("w.first").alias("first"))
+    entries.filter("trained > 0").groupBy("word", "first").agg(F.sum("trained").alias("c")).write.parquet(f"{work}/counts")
+    totals = spark.read.parquet(f"{work}/counts")
+    ordered = F.sort_array(F.collect_list(F.struct("place", F.coalesce("c", F.lit(0)).alias("c"))))
+    joined = entries.select("slice", "place", "word").join(totals.select("word", "c"), "word", "left")
+    joined.groupBy("slice").agg(ordered["c"].alias("known")).write.parquet(f"{work}/known")
     known = spark.read.parquet(f"{work}/known")
 
-    distinct = known.select(F.explode(F.arrays_zip("known", "kinds", "first")).alias("w")).filter("w.first and w.known > 0")
-    sizes = {r.kind: (r.n, r.v) for r in distinct.groupBy(F.col("w.kinds").alias("kind")).agg(F.sum("w.known").alias("n"), F.count("*").alias("v")).collect()}
-    n, v = (sum(x[i] for x in sizes.values()) for i in (0, 1))
-    room = np.array([sum(sizes.get(k, (0, 0))) + 1.0 for k in range(CLASSES)])
-    weights = fit(slices.select("held_out", "counts", F.transform("words", _kind).alias("kinds"), "subwords", "tokens"), room / room.sum())
+    # One row a subword. Each has room for its words, one more count for each of them, and one for an unknown word.
+    sizes = totals.groupBy("first").agg(F.sum("c").alias("n"), F.count("*").alias("v")).toArrow()
+    n, v = (int(sizes[x].to_numpy().sum()) for x in ("n", "v"))
+    with open(codec_file, "rb") as file:
+        room = np.ones(subword_library(file.read())[0].n_vocab)
+    room[sizes["first"].to_numpy()] += sizes["n"].to_numpy() + sizes["v"].to_numpy()
+    model = spark.sparkContext.broadcast((*fit(slices.select("held_out", "counts", "first", "last", "tokens"), room), room))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, weights, room = model.value
         for row in (row for batch in batches for row in _rows(batch)):
-            tokens, c = SliceTokens(row["tokens"], row["subwords"], row["kinds"], row["counts"]), row["known"]
+            tokens, c = SliceTokens(row["tokens"], row["first"], row["last"], row["counts"]), row["known"]
             total = lambda per_word: np.add.reduceat(per_word[tokens.word], tokens.ends - tokens.counts)
             yield pa.RecordBatch.from_pydict(
                 {
@@ -273,11 +339,11 @@ def score(docs: DataFrame, held_out: Column, codec_file: str) -> DataFrame:
                     "n_known": total((c > 0).astype(np.int64)),
                     "train_tokens": np.full(len(tokens.counts), n),
                     "base_score": total(np.log10((c + 1) / (n + v + 1))),
-                    "score": log_probabilities(weights, tokens) + total(np.log10((c + 1) / room[row["kinds"]])),
+                    "score": log_probabilities(weights, tree, tokens) + total(np.log10((c + 1) / room[row["first"]])),
                 }
             )
 
-    joined = slices.drop("words", "trained").join(known.drop("first"), "slice").drop("slice")
+    joined = slices.drop("words", "trained").join(known, "slice").drop("slice")
     return joined.mapInArrow(run, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 
 

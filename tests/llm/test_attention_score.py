@@ -12,18 +12,44 @@ from churnwise.llm import attention_score as A
 from churnwise.llm.token_counts import english_tokenizer
 
 
+def small_model(draw):
+    tree, w = A.initial_model(np.array([5.0, 1, 9, 2, 2, 30]))
+    w = w.astype(np.float64)
+    w[:, :-1] += draw.normal(0, 0.3, w[:, :-1].shape)
+    return tree, w
+
+
 def test_gradients_match_differences():
     draw = np.random.default_rng(1)
-    w = {n: draw.normal(0, 0.3, s) for n, s in A.SHAPES.items()}
-    pairs, kinds = draw.integers(0, 9, (3, 7, 2)), draw.integers(-1, A.CLASSES, (3, 7))
-    loss = lambda: -np.log(np.take_along_axis(A.forward(w, pairs)["p"], np.maximum(kinds, 0)[..., None], 2)[..., 0])[kinds >= 0].mean()
-    for name, g in A.gradients(w, pairs, kinds).items():
-        at = np.unravel_index(np.abs(g).argmax(), g.shape)
-        w[name][at] += 1e-4
+    tree, w = small_model(draw)
+    before, ids = A.START + draw.integers(0, 7, (3, 7, 2)), draw.integers(0, 6, (3, 7))
+    ids[0, 4:] = ids[2, 1:] = -1
+    real = ids.ravel() >= 0
+
+    def loss():
+        y = A.attend(w, before)["y"].reshape(-1, A.WIDTH)[real]
+        return -np.log(A.follow(w, tree, y, ids.ravel()[real])["p"]).sum()
+
+    whole = np.zeros_like(w)
+    for rows, g in A.gradients(w, tree, before, ids):
+        np.add.at(whole[:, : g.shape[1]], rows, g)
+    for part in (slice(0, 7), *(slice(i, i + A.WIDTH) for i in (A.QUERY, A.KEY, A.VALUE)), slice(A.START, A.START + 7), slice(A.START + 7, None)):
+        at = np.unravel_index(np.abs(whole[part]).argmax(), whole[part].shape)
+        here = w[part]
+        here[at] += 1e-4
         up = loss()
-        w[name][at] -= 2e-4
-        assert abs((up - loss()) / 2e-4 - g[at]) < 1e-3 * max(1, abs(g[at]))
-        w[name][at] += 1e-4
+        here[at] -= 2e-4
+        assert abs((up - loss()) / 2e-4 - whole[part][at]) < 1e-3 * max(1, abs(whole[part][at]))
+        here[at] += 1e-4
+
+
+def test_probabilities_of_all_subwords_add_up_to_one():
+    shares = np.array([5.0, 1, 9, 2, 2, 30])
+    for (tree, w), y in ((A.initial_model(shares), np.zeros(A.WIDTH)), (small_model(np.random.default_rng(2)), np.ones(A.WIDTH))):
+        t = A.follow(w, tree, np.tile(y, (6, 1)), np.arange(6))
+        p = np.multiply.reduceat(t["p"], t["starts"])
+        assert math.isclose(p.sum(), 1, rel_tol=1e-5)
+        assert y.any() or np.allclose(p, shares / shares.sum())
 
 
 def test_scores(spark):
@@ -53,10 +79,11 @@ def test_scores(spark):
 
 def test_windows_count_each_token_once():
     counts = np.array([1, 16, 17, 64, 65, 112, 113, 500])
-    slice_of = A.SliceTokens(pa.compress(np.zeros(counts.sum(), "<i4"), "zstd", asbytes=True), np.zeros(2, "<i2").tobytes(), np.zeros(1, np.int64), counts)
+    none = np.zeros(1, np.int32)
+    slice_of = A.SliceTokens(pa.compress(np.zeros(counts.sum(), "<i4"), "zstd", asbytes=True), none, none, counts)
     for context in (0, A.CONTEXT):
         windows = A.windows_of(counts, context)
-        real = slice_of.window(context, *windows)[2]
+        real = slice_of.window(context, *windows)[1] >= 0
         places = (windows[2][:, None] + np.arange(A.WINDOW))[real]
         assert sorted(places.tolist()) == list(range(counts.sum()))
 
