@@ -24,10 +24,11 @@ from churnwise.operators import leavers as L
 from churnwise.operators import model as M
 from churnwise.operators import outcomes as O
 from churnwise.operators import periods as P
+from churnwise.operators import related_shows as RS
 from churnwise.operators import retention as R
 from churnwise.operators import viewing as V
 from churnwise.plans.refresh import refresh_periods, write_periods
-from churnwise.plans.scoring import score_next_month
+from churnwise.plans.scoring import contact_list, score_next_month
 from churnwise.plans.workspace import Workspace, run_retention_job
 from churnwise.session import checkpoint_root, new_work_dir
 from churnwise.sources.tables import source_row_counts as _source_row_counts
@@ -356,6 +357,10 @@ def show_viewing_summary(spark: SparkSession, root: str) -> DataFrame:
     return V.show_viewing_summary(workspace(spark, root).sources.video_sessions)
 
 
+def related_shows(spark: SparkSession, root: str) -> DataFrame:
+    return RS.related_shows(workspace(spark, root).sources.video_sessions)
+
+
 def logged_out_viewing_share(spark: SparkSession, root: str) -> DataFrame:
     return V.logged_out_viewing_share(workspace(spark, root).daily_viewing)
 
@@ -442,6 +447,12 @@ def next_month_scores(spark: SparkSession, root: str) -> DataFrame:
     return score_next_month(june, _month_after(june))
 
 
+def retention_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """July's likely leavers who accept the newsletter, with the reasons behind their scores."""
+    june = workspace(spark, root)
+    return contact_list(june, _month_after(june), june.sources.user_profiles)
+
+
 def feature_drift(spark: SparkSession, root: str) -> DataFrame:
     june = workspace(spark, root)
     return FT.feature_drift(*(FT.model_matrix(month.features) for month in (june, _month_after(june))))

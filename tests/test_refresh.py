@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from churnwise.operators.features import PREDICTORS
 from churnwise.plans import queries as Q
 from churnwise.plans.refresh import PERIOD_COLUMNS, period_changes, refresh_periods, write_periods
-from churnwise.plans.scoring import SCORE_COLUMNS, score_cohort, train_churn_model
+from churnwise.plans.scoring import SCORE_COLUMNS, reachable_leavers, score_cohort, score_reasons, train_churn_model
 from churnwise.sources.sinks import read_latest
 
 
@@ -84,3 +84,28 @@ def test_next_month_is_scored_without_its_labels(spark):
     assert {r.user_id: (r.prob_1, r.predicted) for r in other.collect()} == got
     missing = july.limit(1).withColumn(PREDICTORS[3], F.lit(None).cast("double"))
     assert [(r.prob_1, r.predicted) for r in score_cohort(missing, path, threshold).collect()] == [(None, None)]
+
+    means, predictors = x.mean(axis=0), np.delete(np.array(PREDICTORS), 5)
+    scored = score_cohort(july, path, threshold, score_reasons(path, june))
+    for r in scored.collect():
+        raised = b[1:] * np.delete(x2[int(r.user_id[1:])] - means, 5)
+        assert r.reasons == [predictors[i] for i in np.argsort(-raised)[:3] if raised[i] > 0]
+
+
+def test_contacts_are_leavers_who_accept_mail(spark):
+    """Addresses and scores are made up for the test."""
+    scores = spark.sql("""
+        SELECT user_id, prob_1, predicted, timestamp_ntz'2016-06-01' AS start_date, to_timestamp_ntz(ends) AS end_date, array(why) AS reasons
+        FROM VALUES ('a', 0.5D, 1, '2016-08-01', 'x'), ('a', 0.7D, 1, '2016-07-20', 'y'), ('a', 0.7D, 1, '2016-07-21', 'z'),
+            ('b', 0.1D, 0, '2016-08-01', 'x'), ('c', 0.9D, 1, '2016-08-01', 'x'), ('d', 0.9D, 1, '2016-08-01', 'x'),
+            ('e', 0.9D, 1, '2016-08-01', 'x'), ('f', 0.9D, 1, '2016-08-01', 'x'), (NULL, 0.9D, 1, '2016-08-01', 'x'),
+            ('g', NULL, NULL, '2016-08-01', 'x') AS t(user_id, prob_1, predicted, ends, why)""")
+    profiles = spark.sql("""
+        SELECT * FROM VALUES ('a', 'one@example.com', true, 'en'), ('b', 'b@example.com', true, 'en'), ('c', ' ', true, 'en'),
+            ('d', 'd@example.com', false, 'en'), ('e', 'one@example.com', true, NULL), ('f', NULL, true, 'en'),
+            ('g', 'g@example.com', true, 'en'), (NULL, 'n@example.com', true, 'en') AS t(id, email, email_newsletter, content_language)""")
+    found = {r.user_id: (r.email, r.content_language, str(r.end_date.date()), r.prob_1, r.reasons) for r in reachable_leavers(scores, profiles).collect()}
+    assert found == {
+        "a": ("one@example.com", "en", "2016-07-21", 0.7, ["z"]),
+        "e": ("one@example.com", None, "2016-08-01", 0.9, ["x"]),
+    }
