@@ -19,6 +19,7 @@ from churnwise.operators import cohort as C
 from churnwise.operators import diagnostics as D
 from churnwise.operators import engagement as E
 from churnwise.operators import features as FT
+from churnwise.operators import hazards as HZ
 from churnwise.operators import households as H
 from churnwise.operators import leavers as L
 from churnwise.operators import model as M
@@ -131,6 +132,11 @@ def current_billing_status(spark: SparkSession, root: str) -> DataFrame:
     return read_billing_status(spark, f"{work}/changes")
 
 
+def tenure_hazards(spark: SparkSession, root: str) -> DataFrame:
+    ws = workspace(spark, root)
+    return HZ.tenure_hazards(HZ.tenures(ws.periods, ws.sources.user_profiles))
+
+
 def joining_month_retention(spark: SparkSession, root: str) -> DataFrame:
     return R.joining_month_retention(workspace(spark, root).periods)
 
