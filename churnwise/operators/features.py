@@ -110,6 +110,19 @@ def feature_drift(trained: DataFrame, scored: DataFrame, names: tuple[str, str]
     return totals.join(distance, "predictor").select("predictor", *columns, "distance")
 
 
+# What a profile says about how its user joined, reads and wants to be written to.
+PROFILE_FEATURES = [
+    "registration_method", "content_language", "subtitle_language", "qc", "editor", "email_post", "email_video",
+    "email_message", "email_comment", "email_newsletter",
+]
+
+
+def with_account_columns(features: DataFrame, profiles: DataFrame, plans: DataFrame) -> DataFrame:
+    """Add the PROFILE_FEATURES of each row's user and the credit of its plan, NULL where there is no such profile or plan."""
+    credit = plans.select(F.col("id").alias("plan_id"), "credit")
+    return features.join(profiles.select("user_id", *PROFILE_FEATURES), "user_id", "left").join(credit, "plan_id", "left")
+
+
 def category_levels(features: DataFrame) -> DataFrame:
     """Level lists of gender, age band and country: baseline 0, then byte order from 1.
 

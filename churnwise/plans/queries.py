@@ -375,8 +375,9 @@ def logged_out_viewing_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
-    """Every feature of each cohort row, with start_month and the indexes of its categories."""
-    return FT.index_categories(workspace(spark, root).features)
+    """Every feature of each cohort row, with start_month, the indexes of its categories, account settings and plan credit."""
+    ws = workspace(spark, root)
+    return FT.with_account_columns(FT.index_categories(ws.features), ws.active_profiles, ws.sources.plans)
 
 
 def feature_changes(spark: SparkSession, root: str) -> DataFrame:

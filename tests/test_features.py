@@ -16,6 +16,18 @@ def test_category_indexes(spark):
     assert got["c"] == (3, 1, 1)  # no gender: after the last level
 
 
+def test_account_columns_keep_every_row(spark):
+    features = spark.createDataFrame([("a", "1p"), ("a", "1p"), ("b", None), (None, "2p")], "user_id string, plan_id string")
+    flags = ", ".join(f"true AS {c}" for c in FT.PROFILE_FEATURES[3:])
+    profiles = spark.sql(f"SELECT 'a' AS user_id, 'email' AS registration_method, 'en' AS content_language, 'fr' AS subtitle_language, {flags}")
+    plans = spark.createDataFrame([("1p", 5), ("3p", 7)], "id string, credit int")
+    got = FT.with_account_columns(features, profiles, plans)
+    assert sorted(map(str, [(r.user_id, r.registration_method, r.email_post, r.credit) for r in got.collect()])) == [
+        "('a', 'email', True, 5)", "('a', 'email', True, 5)", "('b', None, None, None)", "(None, None, None, None)"
+    ]
+    assert set(got.columns) == {"user_id", "plan_id", *FT.PROFILE_FEATURES, "credit"}
+
+
 def test_feature_drift_matches_sorted_samples(spark):
     """Two months drawn at random: one predictor moved, one is the same everywhere, one has no value in July."""
     draw = np.random.default_rng(4)
