@@ -144,10 +144,13 @@ def write_slices(docs: DataFrame, codec_file: str, path: str) -> DataFrame:
             }
             yield pa.RecordBatch.from_pylist([values], _ARROW_SLICE)
 
-    docs.mapInArrow(run, _SLICE).write.parquet(path)
+    docs.mapInArrow(run, _SLICE).write.options(**_ROW_GROUPS).parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
+# A reader holds a whole row group of such long rows, so a group ends after a few of them, however large the file is.
+_ROW_GROUPS = {"parquet.block.row.count.limit": "3"}
+
 _ARROW_SLICE = pa.schema(
     [("slice", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("counts", pa.list_(pa.int64()))]
     + [("words", pa.list_(pa.string())), ("trained", pa.list_(pa.int64())), ("first", pa.list_(pa.int32())), ("last", pa.list_(pa.int32())), ("tokens", pa.binary())]
@@ -313,10 +316,7 @@ def score(docs: DataFrame, held_out: Column, codec_file: str) -> DataFrame:
     entries = entries.select("slice", "place", F.col("w.words").alias("word"), F.col("w.trained").alias("trained"), F.col("w.first").alias("first"))
     entries.filter("trained > 0").groupBy("word", "first").agg(F.sum("trained").alias("c")).write.parquet(f"{work}/counts")
     totals = spark.read.parquet(f"{work}/counts")
-    ordered = F.sort_array(F.collect_list(F.struct("place", F.coalesce("c", F.lit(0)).alias("c"))))
-    joined = entries.select("slice", "place", "word").join(totals.select("word", "c"), "word", "left")
-    joined.groupBy("slice").agg(ordered["c"].alias("known")).write.parquet(f"{work}/known")
-    known = spark.read.parquet(f"{work}/known")
+    known = entries.select("slice", "place", "word").join(totals.select("word", "c"), "word").select(F.col("slice").alias("part_of"), "place", "c")
 
     # One row a subword. Each has room for its words, one more count for each of them, and one for an unknown word.
     sizes = totals.groupBy("first").agg(F.sum("c").alias("n"), F.count("*").alias("v")).toArrow()
@@ -326,25 +326,27 @@ def score(docs: DataFrame, held_out: Column, codec_file: str) -> DataFrame:
     room[sizes["first"].to_numpy()] += sizes["n"].to_numpy() + sizes["v"].to_numpy()
     model = spark.sparkContext.broadcast((*fit(slices.select("held_out", "counts", "first", "last", "tokens"), room), room))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(texts: pa.Table, known: pa.Table) -> pa.Table:
         tree, weights, room = model.value
-        for row in (row for batch in batches for row in _rows(batch)):
-            tokens, c = SliceTokens(row["tokens"], row["first"], row["last"], row["counts"]), row["known"]
-            total = lambda per_word: np.add.reduceat(per_word[tokens.word], tokens.ends - tokens.counts)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "doc_id": pa.array(row["doc_ids"], pa.int64()),
-                    "held_out": row["held_out"],
-                    "n_tokens": tokens.counts,
-                    "n_known": total((c > 0).astype(np.int64)),
-                    "train_tokens": np.full(len(tokens.counts), n),
-                    "base_score": total(np.log10((c + 1) / (n + v + 1))),
-                    "score": log_probabilities(weights, tree, tokens) + total(np.log10((c + 1) / room[row["first"]])),
-                }
-            )
-
-    joined = slices.drop("words", "trained").join(known, "slice").drop("slice")
-    return joined.mapInArrow(run, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
+        row = next(_rows(texts.combine_chunks().to_batches()[0]))
+        tokens, c = SliceTokens(row["tokens"], row["first"], row["last"], row["counts"]), np.zeros(len(row["first"]), np.int64)
+        c[known["place"].to_numpy()] = known["c"].to_numpy()
+        total = lambda per_word: np.add.reduceat(per_word[tokens.word], tokens.ends - tokens.counts)
+        return pa.table(
+            {
+                "doc_id": pa.array(row["doc_ids"], pa.int64()),
+                "held_out": row["held_out"],
+                "n_tokens": tokens.counts,
+                "n_known": total((c > 0).astype(np.int64)),
+                "train_tokens": np.full(len(tokens.counts), n),
+                "base_score": total(np.log10((c + 1) / (n + v + 1))),
+                "score": log_probabilities(weights, tree, tokens) + total(np.log10((c + 1) / room[row["first"]])),
+            }
+        )
+
+    # Spark sorts both sides by slice, on disk if need be, and a task holds one slice at a time.
+    pairs = slices.drop("words", "trained").groupBy("slice").cogroup(known.groupBy("part_of"))
+    return pairs.applyInArrow(run, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

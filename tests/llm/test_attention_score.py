@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from churnwise.llm import attention_score as A
@@ -77,6 +78,16 @@ def test_scores(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)  # it has learnt what follows what
 
 
+def test_a_reader_holds_few_slices_at_a_time(spark, tmp_path):
+    draw = np.random.default_rng(3)
+    rows = [(i, " ".join(map(str, draw.integers(0, 100_000, 700_000))), False) for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, held_out boolean").coalesce(1)
+    slices = A.write_slices(docs, english_tokenizer().replace(".json", ".tiktoken"), str(tmp_path / "slices"))
+    files = [pq.ParquetFile(f).metadata for f in (tmp_path / "slices").glob("*.parquet")]
+    assert slices.count() == 6
+    assert max(f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)) <= 3
+
+
 def test_windows_count_each_token_once():
     counts = np.array([1, 16, 17, 64, 65, 112, 113, 500])
     none = np.zeros(1, np.int32)
