@@ -50,6 +50,12 @@ def test_no_single_partition_step(spark, data_root, name):
     assert "SinglePartition" not in plan
 
 
+def test_distinct_viewers_are_counted_on_summed_visits(spark, data_root):
+    # Distinct counts multiply the rows they read, so these must have been summed and dealt out before.
+    plan = _plan(Q.show_viewing_summary(spark, os.path.join(data_root, "sf0.001")))
+    assert "Exchange" in plan.split("Expand")[-1]
+
+
 def test_partitioned_jdbc_read_needs_bounds(spark):
     from churnwise.sources.jdbc import scan_jdbc
 
