@@ -201,7 +201,7 @@ class Workspace:
         """Model matrix with folds and the period rank, written once for the k fits."""
         return self._stage(
             "model_table",
-            lambda: FT.model_matrix(M.contiguous_folds(self.features, self.cfg.folds), extra=["rank", "fold"]),
+            lambda: M.contiguous_folds(FT.model_matrix(self.features, extra=["rank"]), self.cfg.folds),
         )
 
     def _fit(self) -> None:

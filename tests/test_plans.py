@@ -5,7 +5,10 @@ import tempfile
 
 import pytest
 
+from churnwise.operators import model as M
+from churnwise.operators.features import PREDICTORS
 from churnwise.plans import queries as Q
+from churnwise.plans.workspace import Workspace
 from churnwise.sources.tables import SchemaMismatch, read_table
 
 
@@ -56,6 +59,14 @@ def test_distinct_viewers_are_counted_on_summed_visits(spark, data_root):
     assert "Exchange" in plan.split("Expand")[-1]
 
 
+def test_folds_are_dealt_from_the_model_columns_only(spark, data_root, monkeypatch):
+    seen, deal = [], M.contiguous_folds
+    monkeypatch.setattr(M, "contiguous_folds", lambda df, k: seen.append(df.columns) or deal(df, k))
+    table = Workspace(spark, os.path.join(data_root, "sf0.001")).model_table
+    assert seen == [["user_id", "start_date", "churn", *PREDICTORS, "complete", "rank"]]
+    assert table.columns == [*seen[0], "fold"]
+
+
 def test_partitioned_jdbc_read_needs_bounds(spark):
     from churnwise.sources.jdbc import scan_jdbc
 
