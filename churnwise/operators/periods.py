@@ -161,7 +161,13 @@ def payload_time_text(payload, key: str):
     and turns the ISO ``T`` into a blank.  A payload without the key is left
     as it is, so ``'{}'`` stays ``'{}'``.
     """
-    no_prefix = F.regexp_replace(payload, f"(?s)^.*{key}.{{4}}", "")
+    # Looking for the last key is much cheaper than a pattern that starts anywhere; only a key near the end needs the pattern.
+    after = F.substring_index(payload, key, -1)
+    no_prefix = (
+        F.when(~F.contains(payload, F.lit(key)), payload)
+        .when(F.length(after) >= 4, F.substring(after, 5, 2**31 - 1))
+        .otherwise(F.regexp_replace(payload, f"(?s)^.*{key}.{{4}}", ""))
+    )
     no_suffix = F.regexp_replace(no_prefix, r"(?s).[0-9]{3}Z.*", "")
     return F.translate(no_suffix, "T", " ")
 

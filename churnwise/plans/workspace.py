@@ -191,10 +191,11 @@ class Workspace:
 
     @property
     def features(self) -> DataFrame:
-        return self._stage(
-            "feature_table",
-            lambda: FT.feature_table(self.cohort, self.viewing_long, self.viewing_short, self.engagement, self.cfg),
-        )
+        def build() -> DataFrame:
+            self.build_inputs()
+            return FT.feature_table(self.cohort, self.viewing_long, self.viewing_short, self.engagement, self.cfg)
+
+        return self._stage("feature_table", build)
 
     @property
     def model_table(self) -> DataFrame:
@@ -245,24 +246,23 @@ class Workspace:
     def report(self) -> DataFrame:
         return M.churn_report(self.classified)
 
-    def build_all(self, parallelism: int = 4) -> None:
-        """Write every stage table: periods, cohort, daily tables, features, scores.
+    def build_inputs(self, parallelism: int = 4) -> None:
+        """Write the stage tables that the features are made of, as far as they are missing.
 
-        The first stages read disjoint sources (mobile log, web logs, viewing
-        log, community logs), so they are submitted as concurrent Spark jobs
-        that share the cluster; the later stages depend on all of them and
-        run in order.
+        They read disjoint sources (mobile log, web logs, viewing log,
+        community logs), so they are submitted as concurrent Spark jobs that
+        share the cluster.
         """
-        first = [
-            lambda: self.mobile_boundaries,
-            lambda: self.web_periods,
-            lambda: self.daily_viewing,
-            lambda: self.show_popularity,
-            self.daily_engagement,
-        ]
+        first = [lambda: self.daily_viewing, lambda: self.show_popularity, self.daily_engagement]
+        if "subscription_periods" not in self._tables:
+            first = [lambda: self.mobile_boundaries, lambda: self.web_periods, *first]
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             for done in [pool.submit(step) for step in first]:
                 done.result()
+
+    def build_all(self, parallelism: int = 4) -> None:
+        """Write every stage table: periods, cohort, daily tables, features, scores."""
+        self.build_inputs(parallelism)
         for name in ("periods", "cohort", "features", "scores"):
             getattr(self, name)
 

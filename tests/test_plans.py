@@ -1,12 +1,16 @@
 """Plans stay in the JVM, scans are pruned and filtered, and schemas are enforced."""
 
 import os
+import re
 import tempfile
+import threading
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnwise.operators import model as M
 from churnwise.operators.features import PREDICTORS
+from churnwise.operators.periods import payload_time_text
 from churnwise.plans import queries as Q
 from churnwise.plans.workspace import Workspace
 from churnwise.sources.tables import SchemaMismatch, read_table
@@ -67,6 +71,29 @@ def test_folds_are_dealt_from_the_model_columns_only(spark, data_root, monkeypat
     assert table.columns == [*seen[0], "fold"]
 
 
+def test_inputs_of_the_features_are_written_at_the_same_time(spark, data_root):
+    meeting = threading.Barrier(2, timeout=60)
+
+    class Meeting(Workspace):
+        def _stage(self, name, build, partition_by=None):
+            if name in ("web_period_candidates", "daily_viewing") and name not in self._tables:
+                meeting.wait()  # breaks if the other table is only begun later
+            return super()._stage(name, build, partition_by)
+
+    assert Meeting(spark, os.path.join(data_root, "sf0.001")).features.count() > 0
+
+
+def test_payload_times_follow_the_last_key(spark):
+    # Payloads made up for the test, most of them damaged.
+    end = '"end_date": "2014-08-05T11:52:23.898Z"'
+    texts = ["{}", "", None, "{" + end + "}", end + ", " + end.replace("08", "09") + "}", end + " end_date", end + " end_date: 1",
+             end + "\n end_date\n: é", "end_date", "end_date1234", "xend_dateéééé5.123Z", "2014-08-05T11:52:23.898Z"]
+    rows = spark.createDataFrame([(t,) for t in texts], "p string").select("p", payload_time_text(F.col("p"), "end_date").alias("t"))
+    for p, t in rows.collect():
+        cut = p if p is None else re.sub(r"(?s).[0-9]{3}Z.*", "", re.sub(r"(?s)^.*end_date.{4}", "", p))
+        assert t == (cut and cut.replace("T", " ")), p
+
+
 def test_partitioned_jdbc_read_needs_bounds(spark):
     from churnwise.sources.jdbc import scan_jdbc
 
