@@ -15,8 +15,9 @@ counts give it; the fit adds what the context tells.
 
 Texts are split once and written in slices of about SLICE_BYTES: the distinct
 words of the slice, and for each token the number of its word.  What Spark
-counts, shuffles and joins is the distinct words of slices, so a frequent word
-is one row a slice, however often it occurs.
+counts is the distinct words of slices, so a frequent word is one row a slice,
+however often it occurs.  Texts are scored where they lie: tasks know the counts
+of frequent words, and only the other words are joined with theirs.
 
 Weights are fitted by data-parallel rounds: every task starts from the same
 weights, takes its share of the windows of all its training documents, and the
@@ -30,10 +31,11 @@ from __future__ import annotations
 
 import base64
 import heapq
+import math
 import os
 from collections.abc import Iterator
-from functools import lru_cache
-from typing import NamedTuple
+from dataclasses import dataclass, replace
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +51,9 @@ from churnwise.session import new_work_dir
 WIDTH, WINDOW, CONTEXT = 16, 64, 16
 ROUNDS, RATE, BATCH = 2, 0.1, 32
 SLICE_BYTES = 4 << 20
+MAIN_TURNS = 64
+# Every task holds the counts of so many words; those of others are joined.
+FREQUENT = 1 << 19
 # All weights are rows of one matrix: places, the three attention maps, the start of a text, subwords, and turns of the
 # tree. Its columns are WIDTH weights, the bias of a turn, and the sum of the row's squared gradients.
 QUERY, KEY, VALUE, START = (WINDOW + i * WIDTH for i in range(4))
@@ -56,14 +61,32 @@ COLUMNS = WIDTH + 2
 _SLICE = "slice bigint, doc_ids array<bigint>, held_out array<boolean>, counts array<bigint>, words array<string>, trained array<bigint>, first array<int>, last array<int>, tokens binary"
 
 
-class Tree(NamedTuple):
-    """Paths to all subwords, one after the other: rows of the turns, their directions (1 or -1), and where each path lies."""
+@dataclass(frozen=True)
+class Tree:
+    """Paths to all subwords, one after the other: rows of the turns, their directions (1 or -1), and where each path lies.
+
+    A path leads from the subword up to the root, so its most used turns come last.
+    """
 
     rows: np.ndarray
     turns: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
 
+    @cached_property
+    def main(self) -> np.ndarray:
+        """For each subword its directions at the MAIN_TURNS most used turns, which have the last rows; 0 off its path."""
+        last, owner = int(self.rows.max()), np.repeat(np.arange(len(self.lengths)), self.lengths)
+        main = np.zeros((len(self.lengths), min(MAIN_TURNS, len(self.lengths) - 1)), np.int8)
+        found = self.rows > last - main.shape[1]
+        main[owner[found], self.rows[found] - last - 1] = self.turns[found]
+        return main
+
+    @cached_property
+    def side(self) -> Tree:
+        """The paths without their main turns; many are empty."""
+        return replace(self, lengths=self.lengths - np.count_nonzero(self.main, axis=1))
+
 
 def initial_model(shares: np.ndarray) -> tuple[Tree, np.ndarray]:
     """The tree with the shortest mean path for subwords of these shares, and weights that predict just the shares."""
@@ -160,8 +183,8 @@ _ARROW_SLICE = pa.schema(
 def attend(w: np.ndarray, before: np.ndarray) -> dict[str, np.ndarray]:
     """What the layer makes of windows of the rows of (first, last) subwords before each place."""
     n = before.shape[1]
-    x = w[before[..., 0], :WIDTH] + w[before[..., 1], :WIDTH] + w[:n, :WIDTH]
-    q, k, v = (x @ w[i : i + WIDTH, :WIDTH] for i in (QUERY, KEY, VALUE))
+    x = w.take(before[..., 0], 0)[..., :WIDTH] + w.take(before[..., 1], 0)[..., :WIDTH] + w[:n, :WIDTH]
+    q, k, v = ((x.reshape(-1, WIDTH) @ w[i : i + WIDTH, :WIDTH]).reshape(x.shape) for i in (QUERY, KEY, VALUE))
     a = _exp((q * _SCALE) @ k.transpose(0, 2, 1))
     a *= _PAST[:n, :n]
     a /= a.sum(2, keepdims=True)
@@ -188,36 +211,69 @@ def follow(w: np.ndarray, tree: Tree, y: np.ndarray, ids: np.ndarray) -> dict[st
     return {"starts": starts, "rows": rows, "turns": turns, "y": y, "weights": weights, "p": 1 / (1 + _exp(-z * turns))}
 
 
+def follow_main(w: np.ndarray, tree: Tree, y: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Directions of subwords ``ids`` at the main turns and their probabilities, one row for each; those off the path don't count.
+
+    Nearly every turn is one of these few, so a product with all of them is faster than looking up those of each path.
+    """
+    turns = tree.main[ids].astype(y.dtype)
+    main = w[-turns.shape[1] :]
+    z = y @ main[:, :WIDTH].T
+    z += main[:, WIDTH]
+    z *= -turns
+    return turns, 1 / (1 + _exp(z))
+
+
+def log_subwords(w: np.ndarray, tree: Tree, y: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """log10 of the probability of each of the subwords ``ids``."""
+    turns, p = follow_main(w, tree, y, ids)
+    scores = np.log10(p, out=np.zeros_like(p), where=turns != 0).sum(1)
+    if len(some := np.flatnonzero(tree.side.lengths[ids])):
+        t = follow(w, tree.side, y[some], ids[some])
+        scores[some] += np.add.reduceat(np.log10(t["p"]), t["starts"])
+    return scores
+
+
 def gradients(w: np.ndarray, tree: Tree, before: np.ndarray, ids: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """Rows of weights and gradients of the negative log probability of ``ids``; places with an id below 0 don't count.
 
     A row that is used more than once is listed as often.
     """
     f, real = attend(w, before), np.flatnonzero(ids.ravel() >= 0)
-    t = follow(w, tree, f["y"].reshape(-1, WIDTH)[real], ids.ravel()[real])
-    error = ((t["p"] - 1) * t["turns"])[:, None]
+    y, ids = f["y"].reshape(-1, WIDTH)[real], ids.ravel()[real]
+    turns, p = follow_main(w, tree, y, ids)
+    errors, main = (p - 1) * turns, np.arange(len(w) - turns.shape[1], len(w))
+    found, back = [(main, np.hstack([errors.T @ y, errors.sum(0)[:, None]]))], errors @ w[main, :WIDTH]
+    if len(some := np.flatnonzero(tree.side.lengths[ids])):
+        t = follow(w, tree.side, y[some], ids[some])
+        error = ((t["p"] - 1) * t["turns"])[:, None]
+        back[some] += np.add.reduceat(t["weights"][:, :WIDTH] * error, t["starts"])
+        found.append((t["rows"], np.hstack([t["y"] * error, error])))
     dy = np.zeros_like(f["y"])
-    dy.reshape(-1, WIDTH)[real] = np.add.reduceat(t["weights"][:, :WIDTH] * error, t["starts"])
+    dy.reshape(-1, WIDTH)[real] = back
     dv = f["a"].transpose(0, 2, 1) @ dy
     ds = dy @ f["v"].transpose(0, 2, 1)
     ds -= (dy * (f["y"] - f["x"])).sum(2, keepdims=True)
     ds *= f["a"]
     dq, dk = ds @ f["k"] * _SCALE, ds.transpose(0, 2, 1) @ f["q"] * _SCALE
-    found, dx = [(t["rows"], np.hstack([t["y"] * error, error]))], dy
+    x, dx = f["x"].reshape(-1, WIDTH), dy.reshape(-1, WIDTH)
     for start, d in ((QUERY, dq), (KEY, dk), (VALUE, dv)):
-        found.append((np.arange(start, start + WIDTH), f["x"].reshape(-1, WIDTH).T @ d.reshape(-1, WIDTH)))
+        d = d.reshape(-1, WIDTH)
+        found.append((np.arange(start, start + WIDTH), x.T @ d))
         dx = dx + d @ w[start : start + WIDTH, :WIDTH].T
     # Places after the last real one of a window have no gradient, as nothing later looks back at them.
-    used = dx.reshape(-1, WIDTH)[real]
-    return [*found, (np.arange(dx.shape[1]), dx.sum(0))] + [(before[..., i].ravel()[real], used) for i in (0, 1)]
+    used = dx[real]
+    return [*found, (np.arange(before.shape[1]), dx.reshape(dy.shape).sum(0))] + [(before[..., i].ravel()[real], used) for i in (0, 1)]
 
 
 def learn(w: np.ndarray, rows: np.ndarray, g: np.ndarray) -> None:
     """Take a step against the gradients; the more a row has learnt, the smaller its steps."""
-    order = np.argsort(rows, kind="stable")
+    low = rows.min()
+    # Numpy sorts numbers of 16 bits much faster.
+    order = np.argsort((rows - low).astype(np.uint16 if rows.max() - low < 1 << 16 else np.int64), kind="stable")
     rows = rows[order]
     heads = np.flatnonzero(np.diff(rows, prepend=-1))
-    rows, g = rows[heads], np.add.reduceat(g[order], heads)
+    rows, g = rows[heads], np.add.reduceat(g.take(order, 0), heads)
     w[rows, -1] += np.einsum("ij,ij->i", g, g) / g.shape[1]
     w[rows, : g.shape[1]] -= g * (RATE / np.sqrt(w[rows, -1]))[:, None]
 
@@ -258,8 +314,8 @@ def log_probabilities(w: np.ndarray, tree: Tree, tokens: SliceTokens) -> np.ndar
         some = [x[i : i + BATCH] for x in windows]
         before, ids = tokens.window(CONTEXT, *some)
         real = np.flatnonzero(ids.ravel() >= 0)
-        t = follow(w, tree, attend(w, before)["y"].reshape(-1, WIDTH)[real], ids.ravel()[real])
-        total += np.bincount(some[0][real // WINDOW], np.add.reduceat(np.log10(t["p"]), t["starts"]), len(total))
+        scores = log_subwords(w, tree, attend(w, before)["y"].reshape(-1, WIDTH)[real], ids.ravel()[real])
+        total += np.bincount(some[0][real // WINDOW], scores, len(total))
     return total
 
 
@@ -311,12 +367,10 @@ def score(docs: DataFrame, held_out: Column, codec_file: str) -> DataFrame:
     own = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     slices = write_slices(own, codec_file, f"{work}/slices")
 
-    # A word is one row a slice. Counts are summed before the shuffle, and the join back may split a frequent word.
-    entries = slices.select("slice", F.posexplode(F.arrays_zip("words", "trained", "first")).alias("place", "w"))
-    entries = entries.select("slice", "place", F.col("w.words").alias("word"), F.col("w.trained").alias("trained"), F.col("w.first").alias("first"))
-    entries.filter("trained > 0").groupBy("word", "first").agg(F.sum("trained").alias("c")).write.parquet(f"{work}/counts")
+    # A word is one row a slice, and counts are summed before the shuffle.
+    entries = slices.select(F.explode(F.arrays_zip("words", "trained", "first")).alias("w")).select("w.*").filter("trained > 0")
+    entries.groupBy(F.col("words").alias("word"), "first").agg(F.sum("trained").alias("c")).write.parquet(f"{work}/counts")
     totals = spark.read.parquet(f"{work}/counts")
-    known = entries.select("slice", "place", "word").join(totals.select("word", "c"), "word").select(F.col("slice").alias("part_of"), "place", "c")
 
     # One row a subword. Each has room for its words, one more count for each of them, and one for an unknown word.
     sizes = totals.groupBy("first").agg(F.sum("c").alias("n"), F.count("*").alias("v")).toArrow()
@@ -324,29 +378,61 @@ def score(docs: DataFrame, held_out: Column, codec_file: str) -> DataFrame:
     with open(codec_file, "rb") as file:
         room = np.ones(subword_library(file.read())[0].n_vocab)
     room[sizes["first"].to_numpy()] += sizes["n"].to_numpy() + sizes["v"].to_numpy()
-    model = spark.sparkContext.broadcast((*fit(slices.select("held_out", "counts", "first", "last", "tokens"), room), room))
-
-    def run(texts: pa.Table, known: pa.Table) -> pa.Table:
-        tree, weights, room = model.value
-        row = next(_rows(texts.combine_chunks().to_batches()[0]))
-        tokens, c = SliceTokens(row["tokens"], row["first"], row["last"], row["counts"]), np.zeros(len(row["first"]), np.int64)
-        c[known["place"].to_numpy()] = known["c"].to_numpy()
-        total = lambda per_word: np.add.reduceat(per_word[tokens.word], tokens.ends - tokens.counts)
-        return pa.table(
-            {
+    frequent = frequent_words(totals)
+    model = spark.sparkContext.broadcast((*fit(slices.select("held_out", "counts", "first", "last", "tokens"), room), np.log10(room), frequent))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, weights, log_room, frequent = model.value
+        for row in (row for batch in batches for row in _rows(batch)):
+            tokens = SliceTokens(row["tokens"], row["first"], row["last"], row["counts"])
+            c = np.array([frequent.get(word, 0) for word in row["words"]], np.int64)
+            total = lambda per_word: np.add.reduceat(per_word[tokens.word], tokens.ends - tokens.counts)
+            known, others = total((c > 0).astype(np.int64)), tokens.word[c[tokens.word] == 0]
+            values = {
+                "slice": np.full(len(known), row["slice"]),
+                "place": np.arange(len(known)),
                 "doc_id": pa.array(row["doc_ids"], pa.int64()),
                 "held_out": row["held_out"],
                 "n_tokens": tokens.counts,
-                "n_known": total((c > 0).astype(np.int64)),
-                "train_tokens": np.full(len(tokens.counts), n),
-                "base_score": total(np.log10((c + 1) / (n + v + 1))),
-                "score": log_probabilities(weights, tree, tokens) + total(np.log10((c + 1) / room[row["first"]])),
+                "n_frequent": known,
+                "log_counts": total(np.log10(c + 1)),
+                "log_shares": log_probabilities(weights, tree, tokens) - total(log_room[row["first"]]),
+                "others": pa.ListArray.from_arrays(np.append(0, np.cumsum(tokens.counts - known)).astype(np.int32), pa.array(row["words"][others], pa.string())),
             }
-        )
-
-    # Spark sorts both sides by slice, on disk if need be, and a task holds one slice at a time.
-    pairs = slices.drop("words", "trained").groupBy("slice").cogroup(known.groupBy("part_of"))
-    return pairs.applyInArrow(run, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
+            yield pa.RecordBatch.from_pydict(values)
+
+    # Texts stay where they are: only words that are not frequent are sent to their counts, and a sum for each text comes back.
+    slices.drop("trained").mapInArrow(run, _SCORED).write.parquet(f"{work}/scored")
+    scored, text = spark.read.parquet(f"{work}/scored"), ["slice", "place"]
+    found = scored.select(*text, F.explode("others").alias("word")).join(totals.select("word", "c"), "word")
+    found = found.groupBy(*text).agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("c") + 1)).alias("log_found"))
+    log_counts = F.col("log_counts") + F.coalesce("log_found", F.lit(0.0))
+    return scored.join(found, text, "left").select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        (F.col("n_frequent") + F.coalesce("n_found", F.lit(0))).alias("n_known"),
+        F.lit(n).cast("bigint").alias("train_tokens"),
+        (log_counts - F.col("n_tokens") * math.log10(n + v + 1)).alias("base_score"),
+        (log_counts + F.col("log_shares")).alias("score"),
+    )
+
+
+_SCORED = "slice bigint, place bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_frequent bigint, log_counts double, log_shares double, others array<string>"
+
+
+def frequent_words(totals: DataFrame) -> dict[str, int]:
+    """Counts of the most frequent words, FREQUENT at most; words of about the same count are in it together or not at all."""
+    level = F.floor(F.log2("c") * 8)
+    least, words = None, 0
+    for row in totals.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():  # eight rows for each doubling
+        if (words := words + row["count"]) > FREQUENT:
+            break
+        least = row["level"]
+    if least is None:
+        return {}
+    found = totals.filter(level >= least).select("word", "c").toArrow()
+    return dict(zip(found["word"].to_pylist(), found["c"].to_pylist()))
 
 
 def document_scores(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -53,6 +54,35 @@ def test_probabilities_of_all_subwords_add_up_to_one():
         assert y.any() or np.allclose(p, shares / shares.sum())
 
 
+def test_main_turns_and_the_rest_make_the_whole_path(monkeypatch):
+    monkeypatch.setattr(A, "MAIN_TURNS", 3)
+    tree, w = small_model(np.random.default_rng(4))
+    y, ids = np.random.default_rng(5).normal(0, 1, (6, A.WIDTH)), np.arange(6)
+    t = A.follow(w, tree, y, ids)
+    assert 0 < tree.side.lengths.sum() < tree.lengths.sum()
+    assert np.allclose(A.log_subwords(w, tree, y, ids), np.add.reduceat(np.log10(t["p"]), t["starts"]))
+
+
+def test_scores_do_not_depend_on_which_words_are_frequent(spark, monkeypatch):
+    texts = [" ".join("abcdefgh"[: 1 + i % 8]) + f" only{i} pair{i // 2}" for i in range(60)] + [None, "Unseen unseen a"]
+    table = spark.createDataFrame([(i % 61, t) for i, t in enumerate(texts)], "doc_id bigint, text string").coalesce(1)
+    path = english_tokenizer().replace(".json", ".tiktoken")
+    found = []
+    for frequent in (1 << 19, 5, 0):
+        monkeypatch.setattr(A, "FREQUENT", frequent)
+        found.append(sorted(A.score(table, F.col("doc_id") % 7 == 2, path).collect()))
+    assert len(found[0]) == len(texts)
+    for rows in found[1:]:
+        for one, other in zip(found[0], rows, strict=True):
+            assert one[:5] == other[:5] and np.allclose(one[5:], other[5:])
+
+
+def test_texts_are_not_shuffled(spark):
+    table = spark.createDataFrame([(i, "a b c") for i in range(20)], "doc_id bigint, text string")
+    plan = A.score(table, F.col("doc_id") % 7 == 2, english_tokenizer().replace(".json", ".tiktoken"))._jdf.queryExecution().toString()
+    assert not re.search(r"(?<!_)tokens#|CoGroup", plan)
+
+
 def test_scores(spark):
     draw = random.Random(6)
     follow = {w: draw.sample("abcdefghijklmnop", 2) for w in "abcdefghijklmnop"}
