@@ -1,5 +1,6 @@
 """Plans stay in the JVM, scans are pruned and filtered, and schemas are enforced."""
 
+import datetime as dt
 import os
 import re
 import tempfile
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnwise.operators import model as M
+from churnwise.operators import viewing as V
 from churnwise.operators.features import PREDICTORS
 from churnwise.operators.periods import payload_time_text
 from churnwise.plans import queries as Q
@@ -63,6 +65,24 @@ def test_distinct_viewers_are_counted_on_summed_visits(spark, data_root):
     assert "Exchange" in plan.split("Expand")[-1]
 
 
+def test_viewing_summary_shuffles_each_id_without_the_others(spark, data_root):
+    plan = _plan(Q.show_viewing_summary(spark, os.path.join(data_root, "sf0.001")))
+    keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\), ENSURE", plan)
+    assert "Expand" not in plan
+    assert sorted(len(k.split(", ")) for k in keys) == [2, 3, 3, 3]
+
+
+def test_viewing_summary_of_odd_rows(spark):
+    # Made up for the test: a row that comes twice, missing shows, ids and minutes, an empty login.
+    day = dt.date(2016, 5, 1)
+    rows = [("a", day, "s1", "d1", "u1", 3)] * 2 + [("a", day, "s1", "d2", "", None), ("a", day, None, None, None, 4),
+            (None, day, "s2", "d1", None, None), (None, None, "s2", "d1", "u1", None), (None, day, "s3", "d1", "u2", None)]
+    schema = "container_id string, date_d date, as_id string, uuid string, user_id string, minute_view_cnt bigint"
+    assert {tuple(r) for r in V.show_viewing_summary(spark.createDataFrame(rows, schema)).collect()} == {
+        ("a", day, 4, 1, 2, 1, 10), (None, day, 2, 2, 1, 1, None), (None, None, 1, 1, 1, 1, None)}
+    assert V.show_viewing_summary(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_folds_are_dealt_from_the_model_columns_only(spark, data_root, monkeypatch):
     seen, deal = [], M.contiguous_folds
     monkeypatch.setattr(M, "contiguous_folds", lambda df, k: seen.append(df.columns) or deal(df, k))
