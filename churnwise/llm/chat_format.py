op5_chat_format: encode each distinct piece of the conversations once

Symptom: op5_chat_format spent far more CPU in Python than formatting chats needs.
Evidence: Of 6.1 CPU seconds for 1,000 conversations, 3.0 went to the tokenizer library, which met the same words again and again, and 2.4 to turning tokens, offsets and masks into Python objects and back.
Fix: The library encodes each distinct piece once and its ids and character offsets are put in place wherever the piece stands; tokens of the assistant texts are still found by searching their spans among the offsets. Ids and masks stay arrays between the steps.
Effect: at 0.6 GB of input CPU 507 -> 352 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 40 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3529 -> 1418 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 306 -> 135 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 457 -> 330 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 38 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -6,14 +6,19 @@ of the text's span among the token spans.  The turn marks are special tokens,
 so no token reaches over the edge of a text.  A text cannot forge a mark:
 after every ``<`` that a bar follows, with or without backslashes between,
 one more backslash is written, and reading takes it away again.
+
+Words come back all the time, so the tokenizer library encodes each distinct
+piece of the texts once and its tokens are put in place wherever it stands.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from churnwise.llm.batches import TwoGenerationCache, gather_runs, text_slices
+from churnwise.llm.pretokens import pieces
 from churnwise.llm.token_counts import english_tokenizer
 
 START, TEXT, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
+_MARK = re.compile("(" + "|".join(map(re.escape, (START, TEXT, END))) + ")")
+# Rendered conversations are encoded together up to about this many bytes.
+_SLICE_BYTES = 1 << 20
 _TURN = re.compile(rf"{re.escape(START)}(.*?){re.escape(TEXT)}(.*?){re.escape(END)}", re.DOTALL)
 
 
@@ -59,6 +69,50 @@ def _library(tokenizer_json: str) -> Tokenizer:
     return library
 
 
+class OffsetEncoder:
+    """Ids and character offsets as the tokenizer library gives them; equal pieces of texts are encoded once."""
+
+    def __init__(self, tokenizer_json: str):
+        self.library = _library(tokenizer_json)
+        added = [START, TEXT, END, *(t["content"] for t in json.loads(tokenizer_json)["added_tokens"])]
+        self.added = re.compile("|".join(map(re.escape, added)))
+        self.cache = TwoGenerationCache()
+
+    def _encode(self, new: list[bytes]) -> Iterator[bytes]:
+        """Id, start and end of the tokens of each piece."""
+        made = [self.library.encode(piece.decode(), add_special_tokens=False) for piece in new]
+        ends = np.cumsum([len(one) for one in made], dtype=np.int64) * 12
+        ids = np.fromiter(chain.from_iterable(one.ids for one in made), np.int32)
+        offsets = np.array([*chain.from_iterable(one.offsets for one in made)], np.int32).reshape(-1, 2)
+        data = np.column_stack([ids, offsets]).tobytes()
+        return (data[a:b] for a, b in zip([0, *ends], ends))
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all tokens, and where each starts and ends in the joined texts."""
+        parts = [part for text in texts for part in _MARK.split(text) if part]
+        # Marks and texts that spell out another added token are the library's to split: they go there whole.
+        whole = {i: part.encode() for i, part in enumerate(parts) if self.added.search(part)}
+        found, per_part = pieces(["" if i in whole else part for i, part in enumerate(parts)])
+        coded = found.dictionary_encode()
+        place = {part: k for k, part in enumerate(dict.fromkeys(whole.values()), len(coded.dictionary))}
+        known = [*self.cache.get_all(coded.dictionary.to_pylist(), self._encode), *self._encode([*place])]
+        which = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+        before = np.append(0, np.cumsum(per_part))[np.fromiter(whole, np.int64)]
+        which = np.insert(which, before, [place[part] for part in whole.values()])
+
+        tokens = np.frombuffer(b"".join(known), np.int32).reshape(-1, 3)
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 12
+        ends = np.cumsum(sizes)
+        width = tokens[ends - 1, 2].astype(np.int64)[which]
+        made = gather_runs(tokens, (ends - sizes)[which], sizes[which])
+        return made[:, 0], made[:, 1:] + np.repeat(np.cumsum(width) - width, sizes[which])[:, None]
+
+
+@lru_cache(maxsize=2)
+def _encoder(tokenizer_json: str) -> OffsetEncoder:
+    return OffsetEncoder(tokenizer_json)
+
+
 def mask(offsets: np.ndarray, spans: np.ndarray) -> np.ndarray:
     """Whether each token lies in one of the spans; both are sorted and spans do not overlap."""
     first = np.searchsorted(offsets[:, 1], spans[:, 0], side="right")
@@ -81,18 +135,27 @@ def format_conversations(turns: DataFrame, tokenizer_file: str) -> DataFrame:
     turn = F.struct(F.col("turn").cast("bigint"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     whole = turns.groupBy(F.col("conv_id").cast("bigint").alias("conv_id")).agg(F.array_sort(F.collect_list(turn)).alias("turns"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = _library(shared.value)
+    def rendered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, 256) for b in batches for i in range(0, b.num_rows, 256)):
             made = [render([(t["role"], t["text"]) for t in turns]) for turns in batch.column("turns").to_pylist()]
-            coded = [library.encode(text, add_special_tokens=False) for text, _ in made]
-            masks = [mask(np.array(c.offsets, np.int64).reshape(-1, 2), spans) for c, (_, spans) in zip(coded, made)]
+            texts, spans = pa.array([text for text, _ in made], pa.string()), pa.array([s.ravel() for _, s in made], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("conv_id"), texts, spans], names=["conv_id", "formatted", "spans"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(shared.value)
+        for batch in text_slices(rendered(batches), "formatted", _SLICE_BYTES):
+            texts, spans = batch.column("formatted").to_pylist(), batch.column("spans")
+            ends = np.cumsum([len(text) for text in texts])
+            ids, offsets = encoder.encode(texts)
+            shift = np.repeat(np.append(0, ends[:-1]), spans.value_lengths().to_numpy() // 2)
+            learnt = mask(offsets, spans.flatten().to_numpy().reshape(-1, 2) + shift[:, None])
+            bounds = pa.array(np.append(0, np.searchsorted(offsets[:, 1], ends, side="right")), pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("conv_id"),
-                    pa.array([text for text, _ in made], pa.string()),
-                    pa.array([c.ids for c in coded], pa.list_(pa.int32())),
-                    pa.array([m.tolist() for m in masks], pa.list_(pa.bool_())),
+                    batch.column("formatted"),
+                    pa.ListArray.from_arrays(bounds, pa.array(ids)),
+                    pa.ListArray.from_arrays(bounds, pa.array(learnt)),
                 ],
                 names=["conv_id", "formatted", "ids", "loss_mask"],
             )
@@ -114,13 +177,14 @@ def read_conversations(formatted: DataFrame, tokenizer_file: str) -> DataFrame:
         library = _library(shared.value)
         for batch in batches:
             rows = []
-            for row in batch.to_pylist():
-                turns, flags = parse(row["formatted"]), np.array([False, *row["loss_mask"], False])
+            for conv_id, text, ids, learn in zip(*(batch.column(c) for c in ("conv_id", "formatted", "ids", "loss_mask"))):
+                ids, text = ids.values.to_numpy(), text.as_py()
+                turns, flags = parse(text), np.concatenate([[False], learn.values.to_numpy(zero_copy_only=False), [False]])
                 edges = np.flatnonzero(flags[1:] != flags[:-1]).reshape(-1, 2)
-                texts = [library.decode(row["ids"][a:b], skip_special_tokens=False) for a, b in edges]
+                texts = [library.decode(ids[a:b].tolist(), skip_special_tokens=False) for a, b in edges]
                 learnt = "".join(map(unescape, texts))
                 told = "".join(f"{role}\n{text}\n" for role, text in turns)
-                rows.append((row["conv_id"], len(turns), sha256(told), len(learnt), sha256(learnt), len(row["formatted"])))
+                rows.append((conv_id.as_py(), len(turns), sha256(told), len(learnt), sha256(learnt), len(text)))
             names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
             kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
             columns = zip(*rows) if rows else [()] * len(names)

@@ -224,6 +224,30 @@ def test_conversations_round_trip(spark):
     assert [read[k].loss_chars for k in (1, 2, None)] == [len(" \n " + forged), 6, 0]
 
 
+def test_conversation_tokens_equal_the_library_and_pieces_are_encoded_once(monkeypatch):
+    # Made-up turns with marks, added tokens, blanks and characters of several bytes.
+    draw, letters = random.Random(5), ["a", "b", "é", "中", "😀", "  ", "\n", " ", "'s", "<", "|", "\\", "<|endoftext|>", "\0", "1"]
+    turns = lambda: [(draw.choice(["user", "assistant", ""]), "".join(draw.choices(letters, k=draw.randint(0, 25)))) for _ in range(draw.randint(1, 5))]
+    texts = ["", "x<|endoftext|> y <|im_end|>", *(chat_format.render(turns())[0] for _ in range(200))]
+    with open(english_tokenizer(), encoding="utf-8") as file:
+        encoder = chat_format.OffsetEncoder(file.read())
+    ids, offsets = encoder.encode(texts)
+    expected = [encoder.library.encode(text, add_special_tokens=False) for text in texts]
+    starts = [sum(map(len, texts[:i])) for i in range(len(texts))]
+    assert ids.tolist() == [i for one in expected for i in one.ids]
+    assert offsets.tolist() == [[a + at, b + at] for one, at in zip(expected, starts) for a, b in one.offsets]
+
+    asked, encode = [], encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda new: asked.extend(new) or encode(new))
+    assert encoder.encode(texts * 2)[0].tolist() == ids.tolist() * 2
+    assert sorted(asked) == sorted(t.encode() for t in (chat_format.START, chat_format.TEXT, chat_format.END, "x<|endoftext|> y "))
+
+
+def test_no_conversations(spark):
+    none = spark.createDataFrame([], "conv_id bigint, turn bigint, role string, text string")
+    assert chat_format.conversation_digests(none).count() == 0
+
+
 @pytest.mark.parametrize(
     "operator", [quality.keep_good, line_templates.drop_repeated_lines, near_duplicates.keep_one_of_each, personal_data.find_personal_data]
 )
